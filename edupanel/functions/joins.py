@@ -1,0 +1,43 @@
+"""Join helpers with an explicit size check before anything is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups and derived key sets at or below this many rows are broadcast.
+# Above it the join falls back to a shuffle join, which adaptive execution
+# may still turn into a broadcast from exact runtime sizes.
+BROADCAST_MAX_ROWS = 200_000
+# A side whose optimizer size estimate is at most this many bytes is broadcast
+# without running anything (the estimate of a scan never undercounts its input).
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None if unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast only when its size is proven small.
+
+    First the optimizer's estimate (free, from file sizes); if that is not small enough,
+    ``limit(max_rows + 1).count()`` counts the rows, stopping once the bound is passed.
+    Beyond the bound the frame is returned unhinted so that the planner picks a shuffle
+    join.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def one_row(df: DataFrame) -> DataFrame:
+    """Broadcast a frame that has exactly one row by construction (a global aggregate)."""
+    return F.broadcast(df)
