@@ -50,3 +50,90 @@ def build_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coverage_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries per coverage status, with their sorted codes."""
     return panel_ops.coverage_status_summary(build_coverage(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the feed queries, over views named after the landed tables.
+
+# Distinct current lines: newest snapshot per fingerprint, one row per cell, latest landing.
+CURRENT_LINES_SQL = r"""
+feed_parts AS (
+  SELECT *,
+    regexp_extract(file_name, '__([0-9a-fA-F]+)__([0-9]{8}T[0-9]{4})\.csv$', 1) AS fingerprint,
+    regexp_extract(file_name, '__([0-9a-fA-F]+)__([0-9]{8}T[0-9]{4})\.csv$', 2) AS stamp
+  FROM feed_rows),
+feed_newest AS (SELECT fingerprint, max(stamp) AS stamp FROM feed_parts GROUP BY fingerprint),
+feed_snap AS (SELECT p.*, strptime(p.stamp, '%Y%m%dT%H%M') AS snapshot_at
+              FROM feed_parts p JOIN feed_newest n ON p.fingerprint = n.fingerprint AND p.stamp = n.stamp),
+feed_current AS (
+  SELECT fingerprint, stamp, snapshot_at, isced11, iscedf13, sex, geo, time_period,
+    arg_max(freq, (landed_at, file_id)) AS freq, arg_max(unit, (landed_at, file_id)) AS unit,
+    arg_max(obs_value, (landed_at, file_id)) AS obs_value, arg_max(obs_flag, (landed_at, file_id)) AS obs_flag
+  FROM feed_snap GROUP BY ALL),
+feed_obs AS (
+  SELECT geo, CAST(time_period AS INTEGER) AS year, isced11 AS isced_level, iscedf13, sex,
+    CASE WHEN regexp_matches(trim(obs_value), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(obs_value) AS DOUBLE) END
+      AS graduates,
+    obs_flag AS flag, fingerprint, snapshot_at
+  FROM feed_current)
+"""
+
+FEED_OBSERVATIONS_SQL = "WITH " + CURRENT_LINES_SQL + "SELECT * FROM feed_obs"
+
+SLICE_FEED_SQL = "WITH " + CURRENT_LINES_SQL + """
+SELECT * FROM feed_obs WHERE isced_level IN ('ED6', 'ED7', 'ED8') AND sex = 'T' AND year >= 2014"""
+
+FIELD_CODE_LEVELS_SQL = "WITH " + CURRENT_LINES_SQL + r"""
+SELECT iscedf13,
+  CASE WHEN regexp_matches(iscedf13, '^F[0-9]{3}$') THEN 'narrow'
+       WHEN regexp_matches(iscedf13, '^F[0-9]{2}$') THEN 'broad' ELSE 'otro' END AS code_level,
+  count(*) AS lines
+FROM feed_obs GROUP BY iscedf13"""
+
+UNMAPPED_GEOS_SQL = "WITH " + CURRENT_LINES_SQL + """
+SELECT geo, count(*) AS lines, count(graduates) AS valued_lines
+FROM feed_obs
+WHERE isced_level IN ('ED6', 'ED7', 'ED8') AND sex = 'T' AND year >= 2014 AND length(geo) = 2
+  AND geo NOT IN (SELECT geo FROM geo_codes)
+GROUP BY geo"""
+
+LATEST_FEED_SNAPSHOT_SQL = "WITH " + CURRENT_LINES_SQL + """,
+stamps AS (SELECT fingerprint, stamp, count(DISTINCT file_id) AS landings, min(landed_at) AS first_landed_at
+           FROM feed_parts GROUP BY fingerprint, stamp),
+per_query AS (SELECT fingerprint, max(stamp) AS stamp, count(*) - 1 AS older_snapshots FROM stamps GROUP BY fingerprint),
+line_counts AS (SELECT fingerprint, count(*) AS lines FROM feed_current GROUP BY fingerprint)
+SELECT q.fingerprint, strptime(q.stamp, '%Y%m%dT%H%M') AS snapshot_at, s.landings, l.lines,
+       q.older_snapshots, s.first_landed_at
+FROM per_query q JOIN stamps s USING (fingerprint, stamp) JOIN line_counts l USING (fingerprint)"""
+
+# Current lines in the panel's scope, with iso3 and the parsed value.
+FEED_SCOPE_SQL = CURRENT_LINES_SQL + r""",
+feed_scope AS (
+  SELECT c.*, g.iso3, CAST(c.time_period AS INTEGER) AS year,
+    CASE WHEN regexp_matches(trim(c.obs_value), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(c.obs_value) AS DOUBLE) END
+      AS graduates
+  FROM feed_current c JOIN geo_codes g ON c.geo = g.geo
+  WHERE c.freq = 'A' AND c.unit = 'NR' AND c.isced11 IN ('ED6', 'ED7', 'ED8') AND c.sex = 'T'
+    AND CAST(c.time_period AS INTEGER) >= 2014)
+"""
+
+BUILD_COVERAGE_SQL = "WITH " + FEED_SCOPE_SQL + r""",
+lv AS (SELECT iso3, year, graduates,
+         CASE WHEN regexp_matches(iscedf13, '^F[0-9]{3}$') THEN 'narrow'
+              WHEN regexp_matches(iscedf13, '^F[0-9]{2}$') THEN 'broad' ELSE 'otro' END AS lvl
+       FROM feed_scope),
+cov AS (
+  SELECT iso3,
+    count(graduates) FILTER (WHERE lvl = 'broad') AS celdas_broad,
+    count(graduates) FILTER (WHERE lvl = 'narrow') AS celdas_narrow,
+    count(graduates) FILTER (WHERE lvl = 'otro') AS celdas_otro,
+    count(DISTINCT year) FILTER (WHERE lvl = 'broad' AND graduates IS NOT NULL) AS anios_broad,
+    count(DISTINCT year) FILTER (WHERE lvl = 'narrow' AND graduates IS NOT NULL) AS anios_narrow,
+    count(DISTINCT year) FILTER (WHERE lvl = 'otro' AND graduates IS NOT NULL) AS anios_otro
+  FROM lv GROUP BY iso3)
+SELECT *, CASE WHEN celdas_narrow > 0 THEN 'narrow' WHEN celdas_broad > 0 THEN 'solo_broad' ELSE 'sin_datos' END
+  AS cobertura
+FROM cov"""
+
+COVERAGE_STATUS_SUMMARY_SQL = "WITH c AS (" + BUILD_COVERAGE_SQL + """)
+SELECT cobertura, count(*) AS countries, string_agg(iso3, ',' ORDER BY iso3) AS iso3_list
+FROM c GROUP BY cobertura"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from edupanel.functions.expr import is_narrow
 from edupanel.operators import enrich, quality
 from edupanel.plans import inputs
+from edupanel.plans.feed import FEED_SCOPE_SQL
+from edupanel.plans.register import REGISTER_LEVEL_CTES_SQL
 from edupanel.sources import indicators as indicator_source
 
 
@@ -84,3 +86,128 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entity_completeness(spark: SparkSession, tables_dir: str, country: str = inputs.FOCUS_ISO3) -> DataFrame:
     """Levels a country lacks or has beyond ED6, ED7 and ED8."""
     return quality.entity_completeness(spark, inputs.panel(spark, tables_dir), country)
+
+
+# Reference SQL (DuckDB) for the panel queries, over views named after the landed tables.
+
+
+# The harmonised panel: current feed cells (newest snapshot wins, negatives clamped) plus
+# the register by field under its country code.
+PANEL_CTES_SQL = FEED_SCOPE_SQL + "," + REGISTER_LEVEL_CTES_SQL + r""",
+feed_cells AS (
+  SELECT iso3, year, isced11 AS isced_level, iscedf13 AS iscedf_narrow,
+    arg_max(graduates, (snapshot_at, fingerprint)) AS reported
+  FROM feed_scope
+  WHERE graduates IS NOT NULL AND regexp_matches(iscedf13, '^F[0-9]{3}$')
+  GROUP BY ALL),
+panel AS (
+  SELECT iso3, year, isced_level, iscedf_narrow, CASE WHEN reported < 0 THEN 0.0 ELSE reported END AS graduates,
+    'feed' AS source
+  FROM feed_cells
+  UNION ALL
+  SELECT 'MIW', CAST(year AS INTEGER), isced_level, iscedf_narrow, CAST(graduates AS DOUBLE), 'register' FROM reg_fields)
+"""
+
+BUILD_PANEL_SQL = "WITH " + PANEL_CTES_SQL + "SELECT * FROM panel"
+
+CLAMPED_NEGATIVES_SQL = "WITH " + PANEL_CTES_SQL + """
+SELECT iso3, year, isced_level, iscedf_narrow, reported FROM feed_cells WHERE reported < 0"""
+
+# Current page per indicator, parsed to long values (quarantined pages yield nothing).
+INDICATOR_CTES_SQL = r"""
+pages AS (
+  SELECT *, strptime(regexp_extract(file_name, '__([0-9]{8})\.json$', 1), '%Y%m%d')::DATE AS file_date,
+    CAST(json_extract(body, '$[0].pages') AS BIGINT) AS n_pages
+  FROM indicator_pages),
+chosen AS (SELECT indicator, arg_max(page_id, (file_date, landed_at, page_id)) AS page_id FROM pages GROUP BY indicator),
+records AS (
+  SELECT p.indicator, unnest(from_json(json_extract(p.body, '$[1]'),
+    '[{"countryiso3code": "VARCHAR", "date": "VARCHAR", "value": "DOUBLE"}]')) AS r
+  FROM pages p JOIN chosen c ON p.indicator = c.indicator AND p.page_id = c.page_id
+  WHERE p.n_pages <= 1),
+ind_values AS (
+  SELECT indicator, r.countryiso3code AS iso3, CAST(r.date AS INTEGER) AS year, CAST(r.value AS DOUBLE) AS value
+  FROM records WHERE length(r.countryiso3code) = 3),
+hdi AS (
+  SELECT iso3, CAST(substr(col, 5) AS INTEGER) AS year, CAST(trim(raw) AS DOUBLE) AS hdi
+  FROM (UNPIVOT (SELECT iso3, COLUMNS('^hdi_[0-9]+$') FROM hdi_wide) ON COLUMNS('^hdi_[0-9]+$') INTO NAME col VALUE raw)
+  WHERE regexp_matches(trim(raw), '^-?[0-9]+(\.[0-9]+)?$'))
+"""
+
+INDICATOR_VALUES_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM ind_values"
+
+HDI_LONG_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM hdi"
+
+# Indicators on the grid of the panel's countries and its year range.
+INDICATORS_CTES_SQL = PANEL_CTES_SQL + "," + INDICATOR_CTES_SQL + """,
+grid AS (
+  SELECT c.iso3, unnest(range(b.lo, b.hi + 1)) AS year
+  FROM (SELECT DISTINCT iso3 FROM panel) c, (SELECT min(year) AS lo, max(year) AS hi FROM panel) b),
+ind_wide AS (
+  SELECT iso3, year,
+    max(value) FILTER (WHERE indicator = 'POP.TOTL.X') AS population,
+    max(value) FILTER (WHERE indicator = 'GDPPC.CUR.X') AS gdp_pc_usd,
+    max(value) FILTER (WHERE indicator = 'GDPPC.PPP.X') AS gdp_pc_ppp
+  FROM ind_values GROUP BY iso3, year),
+indicators AS (
+  SELECT g.iso3, CAST(g.year AS INTEGER) AS year, w.population, w.gdp_pc_usd, w.gdp_pc_ppp, h.hdi
+  FROM grid g LEFT JOIN ind_wide w ON g.iso3 = w.iso3 AND g.year = w.year
+  LEFT JOIN hdi h ON g.iso3 = h.iso3 AND g.year = h.year),
+enriched AS (
+  SELECT p.*, i.population, i.gdp_pc_usd, i.gdp_pc_ppp, i.hdi,
+    p.graduates / nullif(i.population, 0) * 1000 AS grad_per_1000
+  FROM panel p LEFT JOIN indicators i ON p.iso3 = i.iso3 AND p.year = i.year)
+"""
+
+BUILD_INDICATORS_SQL = "WITH " + INDICATORS_CTES_SQL + "SELECT * FROM indicators"
+
+BUILD_ENRICHED_PANEL_SQL = "WITH " + INDICATORS_CTES_SQL + "SELECT * FROM enriched"
+
+INDICATOR_GAPS_SQL = "WITH " + INDICATORS_CTES_SQL + """,
+g AS (SELECT iso3,
+        count(*) FILTER (WHERE population IS NULL) AS population,
+        count(*) FILTER (WHERE gdp_pc_usd IS NULL) AS gdp_pc_usd,
+        count(*) FILTER (WHERE gdp_pc_ppp IS NULL) AS gdp_pc_ppp,
+        count(*) FILTER (WHERE hdi IS NULL) AS hdi
+      FROM indicators GROUP BY iso3)
+SELECT * FROM g WHERE population + gdp_pc_usd + gdp_pc_ppp + hdi > 0"""
+
+PANEL_OVERVIEW_SQL = "WITH " + PANEL_CTES_SQL + r"""
+SELECT count(*) AS rows, count(DISTINCT iso3) AS countries, count(DISTINCT iscedf_narrow) AS fields,
+  min(year) AS first_year, max(year) AS last_year,
+  string_agg(DISTINCT isced_level, ',' ORDER BY isced_level) AS levels,
+  count(*) FILTER (WHERE regexp_matches(iscedf_narrow, '^F[0-9]{3}$')) AS narrow_rows
+FROM panel"""
+
+PANEL_HEAD_SQL = "WITH " + PANEL_CTES_SQL + """
+SELECT * FROM panel ORDER BY iso3, year, isced_level, iscedf_narrow, source LIMIT 10"""
+
+PANEL_INVARIANTS_SQL = "WITH " + PANEL_CTES_SQL + """,
+c AS (SELECT count(*) FILTER (WHERE graduates < 0) AS neg,
+        count(*) FILTER (WHERE iso3 IS NULL) AS n_iso3, count(*) FILTER (WHERE year IS NULL) AS n_year,
+        count(*) FILTER (WHERE isced_level IS NULL) AS n_level, count(*) FILTER (WHERE iscedf_narrow IS NULL) AS n_field,
+        count(*) FILTER (WHERE graduates IS NULL) AS n_grad, count(*) FILTER (WHERE source IS NULL) AS n_source
+      FROM panel),
+f AS (
+  SELECT 'negative' AS "check", 'graduates' AS detail, neg AS rows FROM c
+  UNION ALL SELECT 'null', 'iso3', n_iso3 FROM c UNION ALL SELECT 'null', 'year', n_year FROM c
+  UNION ALL SELECT 'null', 'isced_level', n_level FROM c UNION ALL SELECT 'null', 'iscedf_narrow', n_field FROM c
+  UNION ALL SELECT 'null', 'graduates', n_grad FROM c UNION ALL SELECT 'null', 'source', n_source FROM c
+  UNION ALL
+  SELECT 'duplicate_key', concat_ws('|', iso3, CAST(year AS VARCHAR), isced_level, iscedf_narrow), count(*)
+  FROM panel GROUP BY iso3, year, isced_level, iscedf_narrow HAVING count(*) > 1)
+SELECT * FROM f WHERE rows > 0"""
+
+ORPHAN_KEYS_SQL = "WITH " + INDICATORS_CTES_SQL + """
+SELECT DISTINCT 'field' AS kind, iscedf_narrow, CAST(NULL AS VARCHAR) AS iso3, CAST(NULL AS INTEGER) AS year FROM panel
+WHERE iscedf_narrow NOT IN (SELECT iscedf_narrow FROM field_codes)
+UNION ALL
+SELECT DISTINCT 'country_year', CAST(NULL AS VARCHAR), p.iso3, p.year FROM panel p
+WHERE NOT EXISTS (SELECT 1 FROM indicators i WHERE i.iso3 = p.iso3 AND i.year = p.year)"""
+
+ENTITY_COMPLETENESS_SQL = "WITH " + PANEL_CTES_SQL + """,
+present AS (SELECT DISTINCT isced_level FROM panel WHERE iso3 = 'MIW'),
+wanted AS (SELECT unnest(['ED6', 'ED7', 'ED8']) AS isced_level)
+SELECT isced_level, 'missing' AS status FROM wanted WHERE isced_level NOT IN (SELECT isced_level FROM present)
+UNION ALL
+SELECT isced_level, 'unexpected' FROM present WHERE isced_level NOT IN (SELECT isced_level FROM wanted)"""

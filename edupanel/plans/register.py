@@ -129,3 +129,156 @@ def register_source_fallback(spark: SparkSession, tables_dir: str, tidy_path: st
 
         df = register.by_level(lower_register(df))
     return df.select("spu_disciplina", "year", "isced_level", "graduates", F.lit(kind).alias("input_kind"))
+
+
+# Reference SQL (DuckDB) for the register queries, over views named after the landed tables.
+
+LEVEL_CASE_SQL = """CASE
+    WHEN nivel_academ = 'Grado' AND of_academ = 'Otros' THEN 'ED6'
+    WHEN nivel_academ = 'Posgrado' AND of_academ = 'Maestría' THEN 'ED7'
+    WHEN nivel_academ = 'Posgrado' AND of_academ = 'Especialidad' THEN 'ED7'
+    WHEN nivel_academ = 'Posgrado' AND of_academ = 'Doctorado' THEN 'ED8' END"""
+
+# Graduates per discipline, year and level, then per narrow field through the crosswalk.
+REGISTER_LEVEL_CTES_SQL = f"""
+reg_level AS (
+  SELECT discip_especif AS spu_disciplina, anio AS year, isced_level, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS graduates
+  FROM (SELECT *, {LEVEL_CASE_SQL} AS isced_level FROM register_rows WHERE tipo_alumno = 'EGRESADOS')
+  WHERE isced_level IS NOT NULL GROUP BY ALL),
+reg_fields AS (
+  SELECT r.year, r.isced_level, m.iscedf_narrow, CAST(sum(r.graduates) AS BIGINT) AS graduates
+  FROM reg_level r JOIN discipline_map m ON r.spu_disciplina = m.spu_disciplina GROUP BY ALL)
+"""
+
+GRADUATE_ROWS_SQL = """
+grads AS (
+  SELECT anio, tipo_univ, nivel_academ, of_academ, discip_ocde, discip_especif, tipo_alumno, valor
+  FROM register_rows WHERE tipo_alumno = 'EGRESADOS' AND nivel_academ IS DISTINCT FROM 'Pregrado')
+"""
+
+REGISTER_GRADUATES_SQL = "WITH " + GRADUATE_ROWS_SQL + "SELECT * FROM grads"
+
+REGISTER_BY_LEVEL_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + "SELECT * FROM reg_level"
+
+REGISTER_TO_FIELDS_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + "SELECT * FROM reg_fields"
+
+REGISTER_TO_FIELDS_MIN_CONFIDENCE_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + """
+SELECT r.year, r.isced_level, m.iscedf_narrow, CAST(sum(r.graduates) AS BIGINT) AS graduates
+FROM reg_level r JOIN discipline_map m ON r.spu_disciplina = m.spu_disciplina
+WHERE m.confianza IN ('media', 'alta') GROUP BY ALL"""
+
+REGISTER_EXCLUSIONS_SQL = f"""
+SELECT nivel_academ, of_academ, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS graduates
+FROM register_rows
+WHERE tipo_alumno = 'EGRESADOS' AND ({LEVEL_CASE_SQL}) IS NULL
+  AND nivel_academ IS NOT NULL AND of_academ IS NOT NULL
+GROUP BY ALL"""
+
+REGISTER_CONTROL_TOTALS_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + "," + GRADUATE_ROWS_SQL + """
+SELECT isced_level AS label, CAST(sum(graduates) AS BIGINT) AS graduates FROM reg_level GROUP BY isced_level
+UNION ALL SELECT 'mapped_total', CAST(coalesce(sum(graduates), 0) AS BIGINT) FROM reg_level
+UNION ALL SELECT 'native_total', CAST(coalesce(sum(coalesce(valor, 0)), 0) AS BIGINT) FROM grads"""
+
+UNMAPPED_DISCIPLINES_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + """
+SELECT DISTINCT spu_disciplina FROM reg_level
+WHERE spu_disciplina NOT IN (SELECT spu_disciplina FROM discipline_map WHERE spu_disciplina IS NOT NULL)"""
+
+PERIOD_BOUNDS_SQL = "SELECT min(anio) AS first_year, max(anio) AS last_year FROM register_rows"
+
+CATEGORY_DETAIL_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, tipo_univ AS categoria, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS egresados
+      FROM grads WHERE tipo_univ IS NOT NULL GROUP BY ALL)
+SELECT anio, categoria, egresados,
+  round_even(CAST(egresados AS DOUBLE) / nullif(arg_min(egresados, anio) OVER (PARTITION BY categoria), 0) * 100 * 10, 0) / 10
+    AS indice,
+  round_even(CAST(egresados AS DOUBLE) / nullif(sum(egresados) OVER (PARTITION BY anio), 0) * 100 * 100, 0) / 100
+    AS participacion
+FROM s"""
+
+LATEST_COMPOSITION_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, tipo_univ AS categoria, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS egresados
+      FROM grads WHERE tipo_univ IS NOT NULL GROUP BY ALL),
+l AS (SELECT * FROM s WHERE anio = (SELECT max(anio) FROM s))
+SELECT categoria, egresados,
+  round_even(CAST(egresados AS DOUBLE) / nullif(sum(egresados) OVER (), 0) * 100 * 100, 0) / 100 AS participacion,
+  CAST(row_number() OVER (ORDER BY egresados DESC, categoria) AS INTEGER) AS position
+FROM l"""
+
+CATEGORY_YEAR_PIVOT_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, tipo_univ AS categoria, sum(coalesce(valor, 0)) AS egresados
+      FROM grads WHERE tipo_univ IS NOT NULL GROUP BY ALL),
+grid AS (SELECT a.anio, c.categoria FROM (SELECT DISTINCT anio FROM s) a, (SELECT DISTINCT categoria FROM s) c),
+f AS (SELECT g.anio, g.categoria, coalesce(s.egresados, 0) AS egresados
+      FROM grid g LEFT JOIN s ON g.anio = s.anio AND g.categoria = s.categoria),
+t AS (SELECT categoria, sum(egresados) AS total FROM f GROUP BY categoria)
+SELECT f.anio, f.categoria, CAST(f.egresados AS DOUBLE) / 1000 AS miles,
+  CAST(dense_rank() OVER (ORDER BY t.total DESC, f.categoria) AS INTEGER) AS column_order
+FROM f JOIN t USING (categoria)"""
+
+DISCIPLINE_RANK_BY_YEAR_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, discip_especif, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS egresados FROM grads GROUP BY ALL)
+SELECT anio, discip_especif, egresados,
+  round_even(CAST(egresados AS DOUBLE) / nullif(sum(egresados) OVER (PARTITION BY anio), 0) * 100 * 100, 0) / 100
+    AS participacion,
+  CAST(rank() OVER (PARTITION BY anio ORDER BY egresados DESC) AS INTEGER) AS rank
+FROM s"""
+
+TOP_DISCIPLINES_PER_YEAR_SQL = "WITH r AS (" + DISCIPLINE_RANK_BY_YEAR_SQL + """),
+p AS (SELECT *, row_number() OVER (PARTITION BY anio ORDER BY rank, discip_especif) AS position FROM r)
+SELECT anio, CAST(position AS INTEGER) AS position, discip_especif, egresados, rank FROM p WHERE position <= 10"""
+
+DISCIPLINE_YEAR_MATRIX_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, discip_especif, sum(coalesce(valor, 0)) AS egresados FROM grads GROUP BY ALL),
+grid AS (SELECT d.discip_especif, a.anio FROM (SELECT DISTINCT discip_especif FROM s) d, (SELECT DISTINCT anio FROM s) a),
+f AS (SELECT g.discip_especif, g.anio, coalesce(s.egresados, 0) AS egresados
+      FROM grid g LEFT JOIN s ON g.anio = s.anio AND g.discip_especif = s.discip_especif),
+t AS (SELECT discip_especif, sum(egresados) AS total FROM f GROUP BY discip_especif)
+SELECT f.discip_especif, f.anio, CAST(f.egresados AS BIGINT) AS egresados, CAST(t.total AS BIGINT) AS total,
+  CAST(dense_rank() OVER (ORDER BY t.total DESC, f.discip_especif) AS INTEGER) AS row_order
+FROM f JOIN t USING (discip_especif)"""
+
+DISCIPLINE_PAIR_RATIO_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+y AS (SELECT anio,
+        sum(coalesce(valor, 0)) FILTER (WHERE discip_especif = 'Psicología') AS n,
+        sum(coalesce(valor, 0)) FILTER (WHERE discip_especif = 'Ingeniería Civil') AS d,
+        count(*) FILTER (WHERE discip_especif = 'Psicología') AS num_rows
+      FROM grads GROUP BY anio),
+rows_ AS (
+  SELECT anio AS year, false AS is_total, coalesce(n, 0) AS n, coalesce(d, 0) AS d FROM y WHERE num_rows > 0
+  UNION ALL
+  SELECT NULL, true, coalesce(sum(n), 0), coalesce(sum(d), 0) FROM y HAVING count(*) > 0)
+SELECT CAST(year AS INTEGER) AS year, is_total, CAST(n AS BIGINT) AS numerator, CAST(d AS BIGINT) AS denominator,
+  round_even(CAST(n AS DOUBLE) / nullif(d, 0) * 1000, 0) / 1000 AS ratio
+FROM rows_"""
+
+GRADUATES_PER_STUDENT_SQL = """
+WITH b AS (SELECT anio, tipo_alumno, valor FROM register_rows
+           WHERE tipo_alumno IN ('EGRESADOS', 'ESTUDIANTES') AND nivel_academ IS DISTINCT FROM 'Pregrado'),
+s AS (SELECT anio,
+        CAST(sum(coalesce(valor, 0)) FILTER (WHERE tipo_alumno = 'EGRESADOS') AS BIGINT) AS egresados,
+        CAST(sum(coalesce(valor, 0)) FILTER (WHERE tipo_alumno = 'ESTUDIANTES') AS BIGINT) AS estudiantes
+      FROM b GROUP BY anio)
+SELECT anio, egresados, estudiantes,
+  round_even(CAST(egresados AS DOUBLE) / nullif(estudiantes, 0) * 100 * 100, 0) / 100 AS ratio
+FROM s"""
+
+COMPARE_PERIOD_TOP_SQL = "WITH " + GRADUATE_ROWS_SQL + """,
+yrs AS (SELECT anio, dense_rank() OVER (ORDER BY anio) <= 3 AS early, dense_rank() OVER (ORDER BY anio DESC) <= 3 AS late
+        FROM (SELECT DISTINCT anio FROM grads WHERE anio IS NOT NULL)),
+s AS (SELECT discip_especif,
+        sum(coalesce(valor, 0)) FILTER (WHERE early) AS early_sum,
+        sum(coalesce(valor, 0)) FILTER (WHERE late) AS late_sum
+      FROM grads JOIN yrs USING (anio) GROUP BY discip_especif),
+r AS (SELECT *,
+        CASE WHEN early_sum IS NOT NULL THEN row_number() OVER (ORDER BY early_sum DESC NULLS LAST, discip_especif) END AS re,
+        CASE WHEN late_sum IS NOT NULL THEN row_number() OVER (ORDER BY late_sum DESC NULLS LAST, discip_especif) END AS rl
+      FROM s),
+k AS (SELECT discip_especif, CAST(coalesce(early_sum, 0) AS BIGINT) AS early_sum, CAST(coalesce(late_sum, 0) AS BIGINT) AS late_sum
+      FROM r WHERE re <= 10 OR rl <= 10)
+SELECT *, CAST(row_number() OVER (ORDER BY late_sum DESC, early_sum DESC, discip_especif) AS INTEGER) AS position FROM k"""
+
+INGEST_REGISTER_SQL = """
+SELECT anio AS "ANIO", tipo_univ AS "TIPO_UNIV", nivel_academ AS "NIVEL_ACADEM", of_academ AS "OF_ACADEM",
+  discip_ocde AS "DISCIP_OCDE", discip_especif AS "DISCIP_ESPECIF", tipo_alumno AS "TIPO_ALUMNO", u_med AS "U_MED",
+  valor AS "VALOR"
+FROM register_rows"""
