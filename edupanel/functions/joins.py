@@ -26,16 +26,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Return ``df`` marked for broadcast only when its size is proven small.
 
-    First the optimizer's estimate (free, from file sizes); if that is not small enough,
-    ``limit(max_rows + 1).count()`` counts the rows, stopping once the bound is passed.
-    Beyond the bound the frame is returned unhinted so that the planner picks a shuffle
-    join.
+    First the optimizer's estimate (free, from file sizes). If that is not small enough,
+    at most ``max_rows + 1`` rows are fetched: within the bound they become a small local
+    frame, so the side is computed only once; beyond it the frame is returned unhinted so
+    that the planner picks a shuffle join (which adaptive execution may still turn into a
+    broadcast from exact runtime sizes).
     """
     size = estimated_bytes(df)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        # Computed once here; the join then reads the small local copy.
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return df
 
 
 def one_row(df: DataFrame) -> DataFrame:

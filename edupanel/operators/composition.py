@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import broad_of, safe_div
-from edupanel.functions.joins import bounded_broadcast, one_row
+from edupanel.functions.joins import bounded_broadcast
 
 
 def latest_common_year(panel: DataFrame, countries: list[str] | None = None) -> DataFrame:
@@ -17,31 +17,18 @@ def latest_common_year(panel: DataFrame, countries: list[str] | None = None) ->
     return last.agg(F.min("last_year").cast("int").alias("year"))
 
 
-def distinct_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
-    """Sorted distinct values of a low-cardinality column (bounded; used as pivot values)."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values; cannot pivot")
-    return sorted(r[0] for r in rows)
+def zero_filled_long(sums: DataFrame, row_key: str, column_key: str, value: str) -> DataFrame:
+    """Every ``row_key`` with every ``column_key`` present in ``sums``; absent pairs get 0.
 
-
-def zero_filled_long(sums: DataFrame, row_key: str, column_key: str, value: str, columns: list) -> DataFrame:
-    """Pivot ``sums`` to ``columns`` with zeros for absent pairs, then back to long form.
-
-    ``columns`` are the (bounded) values of ``column_key``; each row of ``row_key`` gets
-    one output row per value.
+    The column values present are one collected set (a scalar subquery over the distinct
+    values, bounded by the column's domain), exploded per row key and left-joined back
+    on the full pair key, so no cross join and no driver round trip is involved.
     """
-    if not columns:
-        return sums.select(row_key, column_key, value).where(F.lit(False))
-    wide = sums.groupBy(row_key).pivot(column_key, columns).agg(F.first(value)).fillna(0, subset=[str(c) for c in columns])
-    names = [str(c) for c in columns]
-    stacked = wide.select(
-        row_key,
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias(column_key), F.col(f"`{n}`").alias(value)) for c, n in zip(columns, names)
-        ])),
+    present = sums.select(F.collect_set(column_key)).scalar()
+    grid = sums.select(row_key).distinct().select(row_key, F.explode(present).alias(column_key))
+    return grid.join(sums.select(row_key, column_key, value), [row_key, column_key], "left").select(
+        row_key, column_key, F.coalesce(F.col(value), F.lit(0)).alias(value)
     )
-    return stacked
 
 
 def broad_composition(panel: DataFrame, countries: list[str] | None = None, level: str = "ED6") -> DataFrame:
@@ -50,12 +37,11 @@ def broad_composition(panel: DataFrame, countries: list[str] | None = None, leve
     The year is the latest common year. Every country with rows that year gets every
     broad field present that year, zero-filled; a country total of 0 gives NULL shares.
     """
-    scope = panel.where(F.col("isced_level") == F.lit(level)).join(
-        one_row(latest_common_year(panel, countries)), "year", "left_semi"
+    scope = panel.where(
+        (F.col("isced_level") == F.lit(level)) & (F.col("year") == latest_common_year(panel, countries).scalar())
     )
     sums = scope.groupBy("iso3", broad_of("iscedf_narrow").alias("broad")).agg(F.sum("graduates").alias("graduates"))
-    broads = distinct_values(sums, "broad")
-    filled = zero_filled_long(sums, "iso3", "broad", "graduates", broads)
+    filled = zero_filled_long(sums, "iso3", "broad", "graduates")
     total = F.sum("graduates").over(Window.partitionBy("iso3"))
     return filled.select("iso3", "broad", (safe_div("graduates", total) * F.lit(100.0)).alias("share"))
 

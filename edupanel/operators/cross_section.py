@@ -1,4 +1,9 @@
-"""Per-capita cross-sections of countries against development indicators."""
+"""Per-capita cross-sections of countries against development indicators.
+
+Joins between the aggregated panel and the indicator grid are left to the planner:
+both sides are small aggregates, and adaptive execution broadcasts the indicator side
+from its runtime size.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +17,7 @@ from edupanel.functions.joins import bounded_broadcast
 def country_totals(panel_year: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per country and year: all graduates (residual codes included) per 1,000 inhabitants."""
     sums = panel_year.groupBy("iso3", "year").agg(F.sum("graduates").alias("graduates"))
-    ind = bounded_broadcast(indicators.select("iso3", "year", "population", "gdp_pc_ppp", "hdi"))
+    ind = indicators.select("iso3", "year", "population", "gdp_pc_ppp", "hdi")
     return sums.join(ind, ["iso3", "year"], "left").withColumn(
         "per_1000", safe_div("graduates", "population") * F.lit(1000.0)
     )
@@ -45,7 +50,7 @@ def field_cross_sections(panel_year: DataFrame, indicators: DataFrame, field_cod
     )
     supported = sums.withColumn("countries", F.count(F.lit(1)).over(Window.partitionBy("iscedf_narrow"))) \
         .where(F.col("countries") >= F.lit(int(min_countries)))
-    ind = bounded_broadcast(indicators.select("iso3", "year", "population", "gdp_pc_ppp", "hdi"))
+    ind = indicators.select("iso3", "year", "population", "gdp_pc_ppp", "hdi")
     return supported.join(ind, ["iso3", "year"], "left").select(
         "iscedf_narrow", "iso3", F.col("graduates").cast("double").alias("graduates"),
         (safe_div("graduates", "population") * F.lit(1000.0)).alias("per_1000"),
@@ -57,7 +62,7 @@ def field_trend(panel: DataFrame, indicators: DataFrame, field_codes: DataFrame,
     """One country's defined fields per year, per 1,000 inhabitants, ordered by volume."""
     rows = defined_fields(panel.where(F.col("iso3") == F.lit(country)), field_codes)
     sums = rows.groupBy("iscedf_narrow", "iso3", "year").agg(F.sum("graduates").alias("graduates"))
-    ind = bounded_broadcast(indicators.select("iso3", "year", "population"))
+    ind = indicators.select("iso3", "year", "population")
     rates = sums.join(ind, ["iso3", "year"], "left").withColumn(
         "per_1000", safe_div("graduates", "population") * F.lit(1000.0)
     ).where(F.col("per_1000").isNotNull())

@@ -63,10 +63,17 @@ def apply(tidy: DataFrame, crosswalk: DataFrame, min_confidence: str | None = No
     modes. With ``min_confidence`` ('media' or 'alta') only mappings at or
     above it are used, and disciplines without one drop silently.
     """
+    findings = []
     if branches is not None:
-        fail_if_any(validate(crosswalk, branches), "crosswalk fails validation")
+        findings.append(validate(crosswalk, branches))
+    if min_confidence is None:
+        findings.append(unmapped(tidy, crosswalk).select("spu_disciplina", F.lit("unmapped_discipline").alias("rule")))
+    if findings:
+        combined = findings[0]
+        for f in findings[1:]:
+            combined = combined.unionByName(f)
+        fail_if_any(combined, "crosswalk check failed")
     if min_confidence is None:
-        fail_if_any(unmapped(tidy, crosswalk), "disciplines missing from the crosswalk")
         mapping = crosswalk
     else:
         if min_confidence not in ("media", "alta"):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import safe_div
-from edupanel.functions.joins import bounded_broadcast
 from edupanel.sources.indicators import INDICATOR_COLUMNS
 
 INDICATOR_NAMES = ["population", "gdp_pc_usd", "gdp_pc_ppp", "hdi"]
@@ -71,10 +70,10 @@ def assemble(grid: DataFrame, wide: DataFrame) -> DataFrame:
 def per_capita(panel: DataFrame, indicators: DataFrame) -> DataFrame:
     """The panel with the indicators and graduates per 1,000 inhabitants (unrounded).
 
-    The indicator table has one row per country and year, so it is broadcast when its
-    row count is within the bound and shuffle-joined otherwise.
+    Both sides are aggregates keyed by country and year; adaptive execution broadcasts
+    the indicator side when its runtime size is under the broadcast threshold.
     """
-    ind = bounded_broadcast(indicators.select("iso3", "year", *INDICATOR_NAMES))
+    ind = indicators.select("iso3", "year", *INDICATOR_NAMES)
     return panel.join(ind, ["iso3", "year"], "left").withColumn(
         "grad_per_1000", safe_div("graduates", "population") * F.lit(1000.0)
     )

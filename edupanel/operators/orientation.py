@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import DENOMINATOR_BROAD, NUMERATOR_BROAD, broad_of, rnd, safe_div, sum_when
-from edupanel.functions.joins import one_row
 
 
 def side_flags(code: str | Column) -> dict[str, Column]:
@@ -38,7 +37,7 @@ def in_year(panel: DataFrame, year: int | None, focus: str) -> DataFrame:
     """Panel rows of ``year``, or of the focus country's last year when ``year`` is None."""
     if year is not None:
         return panel.where(F.col("year") == F.lit(int(year)))
-    return panel.join(one_row(focus_last_year(panel, focus)), "year", "left_semi")
+    return panel.where(F.col("year") == focus_last_year(panel, focus).scalar())
 
 
 def ratio_ranking(panel_year: DataFrame, digits: int = 3) -> DataFrame:

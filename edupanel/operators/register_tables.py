@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edupanel.functions.expr import rnd, safe_div, sum_or_zero, sum_when
 from edupanel.functions.joins import bounded_broadcast
-from edupanel.operators.composition import distinct_values, zero_filled_long
+from edupanel.operators.composition import zero_filled_long
 
 CATEGORIES = ("tipo_univ", "nivel_academ")
 
@@ -51,8 +51,7 @@ def category_detail(graduates: DataFrame, category: str = "tipo_univ") -> DataFr
 def latest_composition(graduates: DataFrame, category: str = "tipo_univ") -> DataFrame:
     """Category shares in the last year of the (category-bearing) graduate rows."""
     sums = by_year_and_category(graduates, category)
-    last = sums.agg(F.max("anio").alias("anio"))
-    latest = sums.join(F.broadcast(last), "anio", "left_semi")
+    latest = sums.where(F.col("anio") == sums.agg(F.max("anio")).scalar())
     shares = share_of_period(latest, "anio", "egresados").withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("egresados"), F.asc("categoria"))).cast("int")
     )
@@ -62,8 +61,7 @@ def latest_composition(graduates: DataFrame, category: str = "tipo_univ") -> Dat
 def category_year_pivot(graduates: DataFrame, category: str = "tipo_univ") -> DataFrame:
     """Thousands of graduates per year and category, zero-filled, with a column order."""
     sums = by_year_and_category(graduates, category)
-    cats = distinct_values(sums, "categoria")
-    filled = zero_filled_long(sums, "anio", "categoria", "egresados", cats)
+    filled = zero_filled_long(sums, "anio", "categoria", "egresados")
     total = F.sum("egresados").over(Window.partitionBy("categoria"))
     with_total = filled.withColumn("total", total)
     order = F.dense_rank().over(Window.orderBy(F.desc("total"), F.asc("categoria")))
@@ -93,8 +91,7 @@ def top_n_per_period(ranked: DataFrame, n: int = 10) -> DataFrame:
 def matrix_with_total(graduates: DataFrame) -> DataFrame:
     """Discipline x year graduates, zero-filled, with the discipline's total and row order."""
     sums = by_year_and_discipline(graduates)
-    years = distinct_values(sums, "anio")
-    filled = zero_filled_long(sums, "discip_especif", "anio", "egresados", years)
+    filled = zero_filled_long(sums, "discip_especif", "anio", "egresados")
     with_total = filled.withColumn("total", F.sum("egresados").over(Window.partitionBy("discip_especif")).cast("bigint"))
     order = F.dense_rank().over(Window.orderBy(F.desc("total"), F.asc("discip_especif")))
     return with_total.select(

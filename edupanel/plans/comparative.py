@@ -96,3 +96,118 @@ def column_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = numeric + [c for c in CATEGORICAL_COLUMNS if c not in numeric]
     cols = spark.createDataFrame([(c,) for c in names], "column_name string")
     return profile.annotate_dictionary(cols, inputs.column_notes(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the comparative queries.
+
+from edupanel.plans.panel import INDICATORS_CTES_SQL, PANEL_CTES_SQL
+
+# The focus country's last panel year.
+_FOCUS_YEAR_SQL = "(SELECT max(year) FROM panel WHERE iso3 = 'MIW')"
+
+ORIENTATION_RATIO_RANKING_SQL = "WITH " + PANEL_CTES_SQL + f""",
+s AS (SELECT year, iso3,
+        sum(graduates) FILTER (WHERE substr(iscedf_narrow, 1, 3) IN ('F02', 'F03')) AS numerator,
+        sum(graduates) FILTER (WHERE substr(iscedf_narrow, 1, 3) IN ('F05', 'F06', 'F07')) AS denominator
+      FROM panel WHERE year = {_FOCUS_YEAR_SQL} GROUP BY year, iso3),
+r AS (SELECT *, round_even(numerator / denominator * 1000, 0) / 1000 AS ratio FROM s
+      WHERE numerator IS NOT NULL AND denominator > 0)
+SELECT CAST(year AS INTEGER) AS year, CAST(row_number() OVER (ORDER BY ratio DESC, iso3) AS INTEGER) AS position,
+  iso3, numerator, denominator, ratio
+FROM r"""
+
+LATEST_COMMON_YEAR_SQL = "WITH " + PANEL_CTES_SQL + """
+SELECT CAST(min(last_year) AS INTEGER) AS year FROM (SELECT iso3, max(year) AS last_year FROM panel GROUP BY iso3)"""
+
+_COMPOSITION_CTES_SQL = PANEL_CTES_SQL + """,
+lcy AS (SELECT min(last_year) AS year FROM (SELECT iso3, max(year) AS last_year FROM panel GROUP BY iso3)),
+bs AS (SELECT iso3, substr(iscedf_narrow, 1, 3) AS broad, sum(graduates) AS graduates
+       FROM panel WHERE isced_level = 'ED6' AND year = (SELECT year FROM lcy) GROUP BY ALL),
+bgrid AS (SELECT c.iso3, b.broad FROM (SELECT DISTINCT iso3 FROM bs) c, (SELECT DISTINCT broad FROM bs) b),
+bfill AS (SELECT g.iso3, g.broad, coalesce(bs.graduates, 0) AS graduates
+          FROM bgrid g LEFT JOIN bs ON g.iso3 = bs.iso3 AND g.broad = bs.broad),
+composition AS (SELECT iso3, broad, graduates / nullif(sum(graduates) OVER (PARTITION BY iso3), 0) * 100 AS share
+                FROM bfill)
+"""
+
+BROAD_COMPOSITION_SQL = "WITH " + _COMPOSITION_CTES_SQL + "SELECT * FROM composition"
+
+TOP_BROAD_FIELDS_WITH_OTHER_SQL = "WITH " + _COMPOSITION_CTES_SQL + """,
+m AS (SELECT broad, avg(coalesce(share, 0)) AS mean_share FROM composition GROUP BY broad),
+t AS (SELECT broad FROM m ORDER BY mean_share DESC, broad LIMIT 7)
+SELECT iso3, CASE WHEN broad IN (SELECT broad FROM t) THEN broad ELSE 'other' END AS bucket, sum(share) AS share
+FROM composition GROUP BY ALL"""
+
+FIELD_SHARE_SERIES_SQL = "WITH " + PANEL_CTES_SQL + """
+SELECT iso3, year,
+  sum(graduates) FILTER (WHERE iscedf_narrow = 'F061') / nullif(sum(graduates), 0) * 100 AS share
+FROM panel WHERE isced_level = 'ED6' GROUP BY iso3, year"""
+
+_TOTALS_CTES_SQL = INDICATORS_CTES_SQL + f""",
+totals AS (
+  SELECT s.iso3, s.year, s.graduates / nullif(i.population, 0) * 1000 AS per_1000, i.gdp_pc_ppp, i.hdi
+  FROM (SELECT iso3, year, sum(graduates) AS graduates FROM panel WHERE year = {_FOCUS_YEAR_SQL} GROUP BY ALL) s
+  LEFT JOIN indicators i ON s.iso3 = i.iso3 AND s.year = i.year)
+"""
+
+DEVELOPMENT_CROSS_SECTION_SQL = "WITH " + _TOTALS_CTES_SQL + """
+SELECT iso3, 'gdp_pc_ppp' AS indicator, per_1000, gdp_pc_ppp AS indicator_value FROM totals
+WHERE per_1000 IS NOT NULL AND gdp_pc_ppp IS NOT NULL
+UNION ALL
+SELECT iso3, 'hdi', per_1000, hdi FROM totals WHERE per_1000 IS NOT NULL AND hdi IS NOT NULL"""
+
+EXTREMES_AND_SAMPLE_SQL = "WITH " + _TOTALS_CTES_SQL + """,
+r AS (SELECT iso3, per_1000, row_number() OVER (ORDER BY per_1000, iso3) AS rn, count(*) OVER () AS n
+      FROM totals WHERE per_1000 IS NOT NULL)
+SELECT iso3, per_1000 FROM r
+WHERE rn <= 6 OR rn > n - 6
+   OR (n > 12 AND rn > 6 AND rn <= n - 6 AND (rn - 7) % greatest(1, (n - 12) // 6) = 0)
+   OR iso3 = 'MIW'"""
+
+FIELD_CROSS_SECTIONS_SQL = "WITH " + INDICATORS_CTES_SQL + f""",
+s AS (SELECT iscedf_narrow, iso3, year, sum(graduates) AS graduates FROM panel
+      WHERE year = {_FOCUS_YEAR_SQL}
+        AND iscedf_narrow IN (SELECT iscedf_narrow FROM field_codes WHERE tipo = 'disciplina')
+      GROUP BY ALL),
+k AS (SELECT *, count(*) OVER (PARTITION BY iscedf_narrow) AS countries FROM s)
+SELECT k.iscedf_narrow, k.iso3, k.graduates, k.graduates / nullif(i.population, 0) * 1000 AS per_1000,
+  i.gdp_pc_ppp, i.hdi
+FROM k LEFT JOIN indicators i ON k.iso3 = i.iso3 AND k.year = i.year
+WHERE k.countries >= 8"""
+
+FIELD_TREND_PER_CAPITA_SQL = "WITH " + INDICATORS_CTES_SQL + """,
+s AS (SELECT iscedf_narrow, iso3, year, sum(graduates) AS graduates FROM panel
+      WHERE iso3 = 'MIW' AND iscedf_narrow IN (SELECT iscedf_narrow FROM field_codes WHERE tipo = 'disciplina')
+      GROUP BY ALL),
+r AS (SELECT s.iscedf_narrow, s.year, s.graduates / nullif(i.population, 0) * 1000 AS per_1000
+      FROM s LEFT JOIN indicators i ON s.iso3 = i.iso3 AND s.year = i.year),
+k AS (SELECT *, sum(per_1000) OVER (PARTITION BY iscedf_narrow) AS volume FROM r WHERE per_1000 IS NOT NULL)
+SELECT k.iscedf_narrow, coalesce(f.label_es, k.iscedf_narrow) AS label, CAST(k.year AS INTEGER) AS year, k.per_1000,
+  CAST(dense_rank() OVER (ORDER BY k.volume DESC, k.iscedf_narrow) AS INTEGER) AS field_order
+FROM k LEFT JOIN field_codes f ON k.iscedf_narrow = f.iscedf_narrow"""
+
+_NUMERIC_COLUMNS = ["graduates", "population", "gdp_pc_usd", "gdp_pc_ppp", "hdi", "grad_per_1000"]
+
+PROFILE_NUMERIC_SQL = "WITH " + INDICATORS_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(*) - count({c}) AS missing, "
+    f"min({c}) AS min, quantile_cont({c}, 0.5) AS median, avg({c}) AS mean, max({c}) AS max FROM enriched"
+    for c in _NUMERIC_COLUMNS
+)
+
+PROFILE_CATEGORICAL_SQL = "WITH " + INDICATORS_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS distinct, "
+    f"coalesce((SELECT string_agg(CAST(v AS VARCHAR), ',' ORDER BY v) FROM "
+    f"(SELECT DISTINCT {c} AS v FROM enriched WHERE {c} IS NOT NULL ORDER BY v LIMIT 8)), '') AS sample, "
+    f"count(DISTINCT {c}) > 8 AS more FROM enriched"
+    for c in CATEGORICAL_COLUMNS
+)
+
+COLUMN_DICTIONARY_SQL = """
+WITH cols AS (SELECT unnest(['graduates', 'population', 'gdp_pc_usd', 'gdp_pc_ppp', 'hdi', 'grad_per_1000',
+                             'iso3', 'year', 'isced_level', 'iscedf_narrow', 'source']) AS column_name),
+n AS (SELECT variable, definicion, fuente,
+        row_number() OVER (PARTITION BY variable ORDER BY
+          CASE hoja WHEN 'panel_enriquecido' THEN 1 WHEN 'panel' THEN 2 ELSE 3 END, definicion, fuente) AS rn
+      FROM column_notes WHERE hoja IN ('panel_enriquecido', 'panel', 'indicadores'))
+SELECT c.column_name, coalesce(n.definicion, '') AS definicion, coalesce(n.fuente, '') AS fuente
+FROM cols c LEFT JOIN n ON c.column_name = n.variable AND n.rn = 1"""

@@ -41,3 +41,35 @@ def mapping_confidence_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def crosswalk_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings of the crosswalk rules, one row per (discipline, rule) violated."""
     return crosswalk.validate(inputs.discipline_map(spark, tables_dir), inputs.branches(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the lookup queries.
+
+FIELD_LABELS_SQL = "SELECT iscedf_narrow, label_es AS label, tipo FROM field_codes"
+
+FIELD_ORIENTATION_SQL = """
+SELECT iscedf_narrow, substr(iscedf_narrow, 1, 3) AS broad,
+  coalesce(substr(iscedf_narrow, 1, 3) IN ('F02', 'F03'), false) AS numerator,
+  coalesce(substr(iscedf_narrow, 1, 3) IN ('F05', 'F06', 'F07'), false) AS denominator
+FROM field_codes"""
+
+DISCIPLINE_ORIENTATION_SQL = """
+SELECT spu_disciplina, iscedf_narrow, substr(iscedf_narrow, 1, 3) AS broad,
+  coalesce(substr(iscedf_narrow, 1, 3) IN ('F02', 'F03'), false) AS numerator,
+  coalesce(substr(iscedf_narrow, 1, 3) IN ('F05', 'F06', 'F07'), false) AS denominator
+FROM discipline_map"""
+
+MAPPING_REVIEW_SQL = "SELECT * FROM discipline_map WHERE confianza = 'baja'"
+
+MAPPING_CONFIDENCE_COUNTS_SQL = "SELECT confianza, count(*) AS mappings FROM discipline_map GROUP BY confianza"
+
+CROSSWALK_VALIDATION_SQL = r"""
+WITH b AS (SELECT DISTINCT discip_ocde AS branch FROM register_rows WHERE discip_ocde IS NOT NULL),
+m AS (SELECT *, count(*) OVER (PARTITION BY spu_disciplina) AS key_rows FROM discipline_map)
+SELECT spu_disciplina, 'duplicate_key' AS rule FROM m WHERE spu_disciplina IS NULL OR key_rows > 1
+UNION ALL SELECT spu_disciplina, 'target_not_narrow' FROM m
+  WHERE NOT coalesce(regexp_matches(iscedf_narrow, '^F[0-9]{3}$'), false)
+UNION ALL SELECT spu_disciplina, 'unknown_branch' FROM m WHERE spu_rama IS NULL OR spu_rama NOT IN (SELECT branch FROM b)
+UNION ALL SELECT spu_disciplina, 'unknown_confidence' FROM m
+  WHERE NOT coalesce(confianza IN ('alta', 'media', 'baja'), false)
+UNION ALL SELECT spu_disciplina, 'baja_without_note' FROM m WHERE confianza = 'baja' AND coalesce(trim(nota) = '', true)"""
