@@ -49,25 +49,31 @@ def confidence_counts(crosswalk: DataFrame) -> DataFrame:
 
 
 def unmapped(keys: DataFrame, crosswalk: DataFrame, key: str = "spu_disciplina") -> DataFrame:
-    """Distinct keys of ``keys`` that the crosswalk does not map (exact match)."""
+    """Distinct keys of ``keys`` that the crosswalk does not map (exact match).
+
+    The anti join against the broadcast lookup runs before the distinct, so only
+    unmapped keys reach the shuffle.
+    """
     lookup = bounded_broadcast(crosswalk.select(key).where(F.col(key).isNotNull()).distinct())
-    return keys.select(key).distinct().join(lookup, key, "left_anti")
+    return keys.select(key).join(lookup, key, "left_anti").distinct()
 
 
 def apply(tidy: DataFrame, crosswalk: DataFrame, min_confidence: str | None = None,
-          branches: DataFrame | None = None) -> DataFrame:
+          branches: DataFrame | None = None, disciplines: DataFrame | None = None) -> DataFrame:
     """Reclassify graduates by discipline to narrow fields and sum per year, level and field.
 
     With no threshold the crosswalk is validated and any unmapped discipline fails, so
     totals are conserved. Given ``branches``, the crosswalk is validated first in both
     modes. With ``min_confidence`` ('media' or 'alta') only mappings at or
-    above it are used, and disciplines without one drop silently.
+    above it are used, and disciplines without one drop silently. ``disciplines`` may give
+    the disciplines to check more cheaply than ``tidy`` (same keys, no sums).
     """
     findings = []
     if branches is not None:
         findings.append(validate(crosswalk, branches))
     if min_confidence is None:
-        findings.append(unmapped(tidy, crosswalk).select("spu_disciplina", F.lit("unmapped_discipline").alias("rule")))
+        keys = disciplines if disciplines is not None else tidy
+        findings.append(unmapped(keys, crosswalk).select("spu_disciplina", F.lit("unmapped_discipline").alias("rule")))
     if findings:
         combined = findings[0]
         for f in findings[1:]:

@@ -68,6 +68,13 @@ def by_level(rows: DataFrame, include_especialidad: bool = True) -> DataFrame:
     )
 
 
+def mapped_disciplines(rows: DataFrame, include_especialidad: bool = True) -> DataFrame:
+    """Disciplines (as ``spu_disciplina``) of graduate rows that the level map keeps."""
+    return rows.where(
+        (F.col("tipo_alumno") == F.lit(GRADUATES)) & level_expr(include_especialidad).isNotNull()
+    ).select(F.col("discip_especif").alias("spu_disciplina"))
+
+
 def exclusions(rows: DataFrame) -> DataFrame:
     """Graduates that the level map drops, per distinct non-null (level, offer) pair."""
     return (

@@ -59,7 +59,8 @@ def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str |
     rows = register_rows(spark, tables_dir)
     tidy = register.by_level(rows)
     return crosswalk.apply(tidy, discipline_map(spark, tables_dir), min_confidence=min_confidence,
-                           branches=rows.select(F.col("discip_ocde").alias("branch")))
+                           branches=rows.select(F.col("discip_ocde").alias("branch")),
+                           disciplines=register.mapped_disciplines(rows))
 
 
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:

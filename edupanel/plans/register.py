@@ -48,8 +48,8 @@ def register_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_disciplines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register disciplines with graduates that the crosswalk does not map."""
-    tidy = register.by_level(inputs.register_rows(spark, tables_dir))
-    return crosswalk.unmapped(tidy, inputs.discipline_map(spark, tables_dir))
+    rows = inputs.register_rows(spark, tables_dir)
+    return crosswalk.unmapped(register.mapped_disciplines(rows), inputs.discipline_map(spark, tables_dir))
 
 
 def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "edupanel") -> SparkSession:
-    """A local session for development and tests."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "edupanel",
+                  max_partition_bytes: str = "1m", driver_memory: str = "8g") -> SparkSession:
+    """A local session for development and tests.
+
+    Small test files are split into ``max_partition_bytes`` scan tasks so that every core
+    works; on a cluster keep Spark's default (128 MB) or size it to executor memory.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -14,8 +14,7 @@ from edupanel.functions.expr import plain_number, strict_year
 from edupanel.functions.joins import bounded_broadcast
 from edupanel.sources.tables import enforce_columns
 
-# `grad_field__<fingerprint>__<YYYYMMDDTHH00>.csv`
-FILE_NAME_PATTERN = r"__([0-9a-fA-F]+)__([0-9]{8}T[0-9]{4})\.csv$"
+# File names look like `grad_field__<fingerprint>__<YYYYMMDDTHH00>.csv`.
 STAMP_FORMAT = "yyyyMMdd'T'HHmm"
 
 # Columns of a line inside one file that identify it (apart from exact repeats).
@@ -34,28 +33,68 @@ OBSERVATION_COLUMNS = [
 
 
 def with_file_parts(lines: DataFrame) -> DataFrame:
-    """Add ``fingerprint``, the snapshot ``stamp`` text and ``snapshot_at`` from ``file_name``."""
-    return lines.withColumns({
-        "fingerprint": F.regexp_extract("file_name", FILE_NAME_PATTERN, 1),
-        "stamp": F.regexp_extract("file_name", FILE_NAME_PATTERN, 2),
-    }).withColumn("snapshot_at", F.to_timestamp_ntz(F.col("stamp"), F.lit(STAMP_FORMAT)))
+    """Add ``fingerprint``, the snapshot ``stamp`` text and ``snapshot_at`` from ``file_name``.
 
+    The name splits on its ``__`` separators with plain string functions, which cost far
+    less per row than a regular expression.
+    """
+    fingerprint = F.substring_index(F.substring_index("file_name", "__", -2), "__", 1)
+    stamp = F.substring_index(F.substring_index("file_name", "__", -1), ".", 1)
+    return lines.withColumns({"fingerprint": fingerprint, "stamp": stamp}).withColumn(
+        "snapshot_at", F.to_timestamp_ntz(F.col("stamp"), F.lit(STAMP_FORMAT))
+    )
 
-def newest_stamps(lines: DataFrame) -> DataFrame:
-    """One row per fingerprint with its newest snapshot stamp.
 
-    A plain grouped max: partial aggregation on the map side leaves one row per
-    fingerprint and task before the shuffle, however hot a single query is.
+# Up to this many distinct landed file names are handled as a small local table.
+MAX_LOCAL_FILES = 100_000
+
+
+def landed_files(lines: DataFrame) -> DataFrame:
+    """One row per landed file name with its fingerprint, stamp and snapshot time.
+
+    Only the file-name column is scanned, and partial aggregation leaves a few rows per
+    task. When the distinct names are within ``MAX_LOCAL_FILES`` they become a small
+    local table, so names are parsed once per file and later steps need no second scan;
+    beyond that bound the distinct set stays distributed.
     """
-    parts = with_file_parts(lines.select("file_name"))
-    return parts.groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
+    names = lines.select("file_name").distinct()
+    rows = names.limit(MAX_LOCAL_FILES + 1).collect()
+    if len(rows) <= MAX_LOCAL_FILES:
+        names = lines.sparkSession.createDataFrame(rows, names.schema)
+    return with_file_parts(names)
+
+
+def newest_stamps(lines: DataFrame) -> DataFrame:
+    """One row per fingerprint with its newest snapshot stamp."""
+    return landed_files(lines).groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
+
+
+def current_files(lines: DataFrame) -> DataFrame:
+    """File names of the newest snapshot of each query, with their parts."""
+    files = landed_files(lines)
+    newest = files.groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
+    return files.join(newest, ["fingerprint", "stamp"], "left_semi")
+
+
+# Up to this many current file names are pushed to the scan as an IN filter.
+MAX_PUSHED_FILES = 20_000
 
 
 def current_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the newest snapshot of each query (repeats and re-landings still present)."""
-    parts = with_file_parts(lines)
-    newest = bounded_broadcast(newest_stamps(lines))
-    return parts.join(newest, ["fingerprint", "stamp"], "left_semi")
+    """Lines of the newest snapshot of each query (repeats and re-landings still present).
+
+    Within ``MAX_PUSHED_FILES`` current file names, they are pushed to the Parquet scan
+    as an IN filter (row-group statistics and dictionaries skip superseded snapshots)
+    and their parts are attached through a broadcast of that small table; beyond it, a
+    shuffle join selects them.
+    """
+    files = current_files(lines)
+    rows = files.limit(MAX_PUSHED_FILES + 1).collect()
+    if len(rows) <= MAX_PUSHED_FILES:
+        names = [r["file_name"] for r in rows]
+        small = lines.sparkSession.createDataFrame(rows, files.schema)
+        return lines.where(F.col("file_name").isin(names)).join(F.broadcast(small), "file_name", "inner")
+    return lines.join(files, "file_name", "inner")
 
 
 def _latest_copy(value_cols: list[str]):
@@ -95,11 +134,8 @@ def observations(lines: DataFrame) -> DataFrame:
 
 def snapshot_summary(lines: DataFrame) -> DataFrame:
     """Per fingerprint: the snapshot in force, its landings and lines, and older snapshots."""
-    files = (
-        with_file_parts(lines.select("file_id", "file_name", "landed_at"))
-        .groupBy("fingerprint", "stamp", "snapshot_at", "file_id")
-        .agg(F.min("landed_at").alias("landed_at"))
-    )
+    landings = lines.groupBy("file_name", "file_id").agg(F.min("landed_at").alias("landed_at"))
+    files = with_file_parts(landings)
     per_stamp = files.groupBy("fingerprint", "stamp", "snapshot_at").agg(
         F.count_distinct("file_id").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
