@@ -9,6 +9,8 @@ from edupanel.operators import composition, cross_section, orientation, profile
 from edupanel.plans import inputs
 
 CATEGORICAL_COLUMNS = ["iso3", "year", "isced_level", "iscedf_narrow", "source"]
+# Numeric columns of the enriched panel, profiled apart from the year.
+NUMERIC_COLUMNS = ["graduates", "population", "gdp_pc_usd", "gdp_pc_ppp", "hdi", "grad_per_1000"]
 DICTIONARY_SHEET = "panel_enriquecido"
 
 
@@ -76,12 +78,12 @@ def field_trend_per_capita(spark: SparkSession, tables_dir: str, country: str =
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, missing, min, exact median, mean and max of each numeric enriched-panel column."""
-    return profile.profile_numeric(inputs.enriched(spark, tables_dir))
+    return profile.profile_numeric(inputs.enriched(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def approx_profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric profile with a sketch median and approximate distinct counts."""
-    return profile.approx_profile_numeric(inputs.enriched(spark, tables_dir))
+    return profile.approx_profile_numeric(inputs.enriched(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def profile_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +93,7 @@ def profile_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profiled enriched-panel columns with their dictionary definitions."""
-    e = inputs.enriched(spark, tables_dir)
-    numeric = profile.numeric_columns(e)
-    names = numeric + [c for c in CATEGORICAL_COLUMNS if c not in numeric]
+    names = NUMERIC_COLUMNS + CATEGORICAL_COLUMNS
     cols = spark.createDataFrame([(c,) for c in names], "column_name string")
     return profile.annotate_dictionary(cols, inputs.column_notes(spark, tables_dir))
 
@@ -186,12 +186,10 @@ SELECT k.iscedf_narrow, coalesce(f.label_es, k.iscedf_narrow) AS label, CAST(k.y
   CAST(dense_rank() OVER (ORDER BY k.volume DESC, k.iscedf_narrow) AS INTEGER) AS field_order
 FROM k LEFT JOIN field_codes f ON k.iscedf_narrow = f.iscedf_narrow"""
 
-_NUMERIC_COLUMNS = ["graduates", "population", "gdp_pc_usd", "gdp_pc_ppp", "hdi", "grad_per_1000"]
-
 PROFILE_NUMERIC_SQL = "WITH " + INDICATORS_CTES_SQL + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, count(*) - count({c}) AS missing, "
     f"min({c}) AS min, quantile_cont({c}, 0.5) AS median, avg({c}) AS mean, max({c}) AS max FROM enriched"
-    for c in _NUMERIC_COLUMNS
+    for c in NUMERIC_COLUMNS
 )
 
 PROFILE_CATEGORICAL_SQL = "WITH " + INDICATORS_CTES_SQL + "\n" + "\nUNION ALL\n".join(
