@@ -17,8 +17,11 @@ DICTIONARY_SHEET = "panel_enriquecido"
 def orientation_ratio_ranking(spark: SparkSession, tables_dir: str, year: int | None = None,
                               focus: str = inputs.FOCUS_ISO3) -> DataFrame:
     """Countries ranked by arts and social graduates per science and engineering graduate."""
-    p = inputs.panel(spark, tables_dir)
-    return orientation.ratio_ranking(orientation.in_year(p, year, focus))
+    return orientation_ratio_ranking_over(inputs.panel(spark, tables_dir), year, focus)
+
+
+def orientation_ratio_ranking_over(panel: DataFrame, year: int | None = None, focus: str = inputs.FOCUS_ISO3) -> DataFrame:
+    return orientation.ratio_ranking(orientation.in_year(panel, year, focus))
 
 
 def latest_common_year(spark: SparkSession, tables_dir: str, countries: list[str] | None = None) -> DataFrame:
@@ -98,6 +101,35 @@ def column_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.annotate_dictionary(cols, inputs.column_notes(spark, tables_dir))
 
 
+def report_tables(spark: SparkSession, tables_dir: str, panel: DataFrame, indicators: DataFrame,
+                  enriched: DataFrame, year: int | None = None, focus: str = inputs.FOCUS_ISO3):
+    """The comparative report's tables over an already built panel and indicator table."""
+    from edupanel.sinks.publish import Table
+
+    in_year = orientation.in_year(panel, year, focus)
+    totals = cross_section.country_totals(in_year, indicators)
+    fields = inputs.field_codes(spark, tables_dir)
+    comp = composition.broad_composition(panel)
+    return [
+        Table("broad_composition", comp, "First-degree graduates by broad field, latest common year"),
+        Table("top_broad_fields", composition.top_k_with_other(comp), "Seven leading broad fields and the rest"),
+        Table("development_cross_section", cross_section.development_pairs(totals),
+              "Graduates per 1,000 beside GDP (PPP) and HDI"),
+        Table("extremes_and_sample", cross_section.extremes_and_sample(totals.select("iso3", "per_1000"), 6, 6, focus),
+              "Countries to label on the cross-section"),
+        Table("field_cross_sections", cross_section.field_cross_sections(in_year, indicators, fields),
+              "Per defined field, graduates per 1,000 beside GDP (PPP) and HDI"),
+        Table("field_trend", cross_section.field_trend(panel, indicators, fields, focus),
+              "The focus country's fields per 1,000 inhabitants over time"),
+        Table("field_share_f061", composition.field_share_series(panel), "Share of F061 among first-degree graduates"),
+        Table("orientation_ratio_ranking", orientation.ratio_ranking(in_year), "Orientation ratio ranking"),
+        Table("profile_numeric", profile.profile_numeric(enriched, NUMERIC_COLUMNS), "Numeric column profile"),
+        Table("profile_categorical", profile.profile_categorical(enriched, CATEGORICAL_COLUMNS),
+              "Key column profile"),
+        Table("column_dictionary", column_dictionary(spark, tables_dir), "Column definitions"),
+    ]
+
+
 # Reference SQL (DuckDB) for the comparative queries.
 
 from edupanel.plans.panel import INDICATORS_CTES_SQL, PANEL_CTES_SQL

@@ -137,3 +137,16 @@ FROM cov"""
 COVERAGE_STATUS_SUMMARY_SQL = "WITH c AS (" + BUILD_COVERAGE_SQL + """)
 SELECT cobertura, count(*) AS countries, string_agg(iso3, ',' ORDER BY iso3) AS iso3_list
 FROM c GROUP BY cobertura"""
+
+
+def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landed feed lines as a stream into a fresh current-observations table
+    under the shared checkpoint folder, and return that table."""
+    from edupanel.sources.tables import table_path
+    from edupanel.streaming import feed_stream
+
+    # A glob, so that the file source accepts the table whether it is one file or a folder.
+    return feed_stream.ingest(spark, table_path(tables_dir, "feed_rows") + "*")
+
+# The stream's final table equals the batch view of the current observations.
+INGEST_FEED_STREAM_SQL = FEED_OBSERVATIONS_SQL

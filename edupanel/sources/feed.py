@@ -116,6 +116,23 @@ def current_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed(cur: DataFrame, keep_landing: bool = False) -> DataFrame:
+    """Observation columns from distinct current lines; optionally keep the landing columns."""
+    extra = ["landed_at", "file_id"] if keep_landing else []
+    return cur.select(
+        "geo",
+        strict_year("time_period").alias("year"),
+        F.col("isced11").alias("isced_level"),
+        "iscedf13",
+        "sex",
+        plain_number("obs_value").alias("graduates"),
+        F.col("obs_flag").alias("flag"),
+        "fingerprint",
+        "snapshot_at",
+        *extra,
+    )
+
+
 def observations(lines: DataFrame) -> DataFrame:
     """Current observations, parsed and renamed (one row per current line)."""
     cur = current_lines(lines)
