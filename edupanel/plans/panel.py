@@ -9,8 +9,8 @@ from edupanel.functions.expr import is_narrow
 from edupanel.operators import enrich, quality
 from edupanel.plans import inputs
 from edupanel.plans.feed import FEED_SCOPE_SQL
+from edupanel.plans.indicators import INDICATOR_CTES_SQL
 from edupanel.plans.register import REGISTER_LEVEL_CTES_SQL
-from edupanel.sources import indicators as indicator_source
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,24 +18,8 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.panel(spark, tables_dir)
 
 
-def indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long values of each indicator from its current (newest, complete) page."""
-    return inputs.indicator_values(spark, tables_dir)
 
 
-def ingest_indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed indicator pages parsed to ``indicator, iso3, year, value`` rows."""
-    return inputs.indicator_values(spark, tables_dir)
-
-
-def quarantined_indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indicator pages set aside: multi-page responses and broken envelopes."""
-    return indicator_source.quarantined_pages(inputs.indicator_pages(spark, tables_dir))
-
-
-def hdi_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HDI per country and year, from the wide table."""
-    return inputs.hdi_values(spark, tables_dir)
 
 
 def build_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,30 +97,6 @@ BUILD_PANEL_SQL = "WITH " + PANEL_CTES_SQL + "SELECT * FROM panel"
 CLAMPED_NEGATIVES_SQL = "WITH " + PANEL_CTES_SQL + """
 SELECT iso3, year, isced_level, iscedf_narrow, reported FROM feed_cells WHERE reported < 0"""
 
-# Current page per indicator, parsed to long values (quarantined pages yield nothing).
-INDICATOR_CTES_SQL = r"""
-pages AS (
-  SELECT *, strptime(regexp_extract(file_name, '__([0-9]{8})\.json$', 1), '%Y%m%d')::DATE AS file_date,
-    CAST(json_extract(body, '$[0].pages') AS BIGINT) AS n_pages
-  FROM indicator_pages),
-chosen AS (SELECT indicator, arg_max(page_id, (file_date, landed_at, page_id)) AS page_id FROM pages GROUP BY indicator),
-records AS (
-  SELECT p.indicator, unnest(from_json(json_extract(p.body, '$[1]'),
-    '[{"countryiso3code": "VARCHAR", "date": "VARCHAR", "value": "DOUBLE"}]')) AS r
-  FROM pages p JOIN chosen c ON p.indicator = c.indicator AND p.page_id = c.page_id
-  WHERE p.n_pages <= 1),
-ind_values AS (
-  SELECT indicator, r.countryiso3code AS iso3, CAST(r.date AS INTEGER) AS year, CAST(r.value AS DOUBLE) AS value
-  FROM records WHERE length(r.countryiso3code) = 3),
-hdi AS (
-  SELECT iso3, CAST(substr(col, 5) AS INTEGER) AS year, CAST(trim(raw) AS DOUBLE) AS hdi
-  FROM (UNPIVOT (SELECT iso3, COLUMNS('^hdi_[0-9]+$') FROM hdi_wide) ON COLUMNS('^hdi_[0-9]+$') INTO NAME col VALUE raw)
-  WHERE regexp_matches(trim(raw), '^-?[0-9]+(\.[0-9]+)?$'))
-"""
-
-INDICATOR_VALUES_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM ind_values"
-
-HDI_LONG_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM hdi"
 
 # Indicators on the grid of the panel's countries and its year range.
 INDICATORS_CTES_SQL = PANEL_CTES_SQL + "," + INDICATOR_CTES_SQL + """,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edupanel.operators import crosswalk, register, register_tables
-from edupanel.operators.enrich import entity_series
 from edupanel.plans import inputs
+from edupanel.plans.indicators import INDICATOR_CTES_SQL, population_series
 from edupanel.sources.register import ingest_register as typed_register, register_source
 from edupanel.sources.tables import read_table, table_path
 
@@ -101,12 +101,6 @@ def graduates_per_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def population_series(spark: SparkSession, tables_dir: str, iso3: str = inputs.REGISTER_ISO3,
-                      year_min: int | None = None, year_max: int | None = None) -> DataFrame:
-    """Yearly population of one country (by default the register's)."""
-    return entity_series(inputs.indicator_values(spark, tables_dir), "POP.TOTL.X", iso3, "population",
-                         year_min, year_max)
-
 
 def bachelor_per_thousand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-degree ('Grado') graduates per thousand inhabitants of the register's country."""
@@ -282,3 +276,13 @@ SELECT anio AS "ANIO", tipo_univ AS "TIPO_UNIV", nivel_academ AS "NIVEL_ACADEM",
   discip_ocde AS "DISCIP_OCDE", discip_especif AS "DISCIP_ESPECIF", tipo_alumno AS "TIPO_ALUMNO", u_med AS "U_MED",
   valor AS "VALOR"
 FROM register_rows"""
+
+POPULATION_SERIES_SQL = "WITH " + INDICATOR_CTES_SQL + """
+SELECT year, value AS population FROM ind_values WHERE indicator = 'POP.TOTL.X' AND iso3 = 'MIW'"""
+
+BACHELOR_PER_THOUSAND_SQL = "WITH " + INDICATOR_CTES_SQL + "," + GRADUATE_ROWS_SQL + """,
+s AS (SELECT anio, CAST(sum(coalesce(valor, 0)) AS BIGINT) AS egresados FROM grads WHERE nivel_academ = 'Grado' GROUP BY anio),
+pop AS (SELECT year, value AS population FROM ind_values WHERE indicator = 'POP.TOTL.X' AND iso3 = 'MIW')
+SELECT s.anio, s.egresados, pop.population,
+  round_even(CAST(s.egresados AS DOUBLE) / nullif(pop.population, 0) * 1000 * 1000, 0) / 1000 AS per_1000
+FROM s LEFT JOIN pop ON s.anio = pop.year"""

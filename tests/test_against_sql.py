@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from edupanel.plans import comparative, feed, lookups, panel, register
+from edupanel.plans import comparative, feed, indicators, lookups, panel, register
 from oracle import compare
 
-MODULES = [feed, register, panel, lookups, comparative]
+MODULES = [feed, register, indicators, panel, lookups, comparative]
 
 
 def _pairs():
@@ -24,14 +24,15 @@ def _pairs():
 
 
 PAIRS = _pairs()
-# Queries that read the crosswalk must fail on a crosswalk that breaks its rules.
-NEEDS_VALID_CROSSWALK = {
+# Left out on the odd tables: queries that read the crosswalk must fail on a crosswalk
+# that breaks its rules (tested below), and the stream is covered by its own test.
+SKIP_ON_ODD = {
     "build_panel", "build_indicators", "build_enriched_panel", "clamped_negatives", "indicator_gaps",
     "orphan_keys", "panel_head", "panel_invariants", "panel_overview", "entity_completeness",
     "orientation_ratio_ranking", "latest_common_year", "broad_composition", "top_broad_fields_with_other",
     "field_share_series", "development_cross_section", "extremes_and_sample", "field_cross_sections",
     "field_trend_per_capita", "profile_numeric", "profile_categorical", "register_to_fields",
-    "register_to_fields_min_confidence",
+    "register_to_fields_min_confidence", "ingest_feed_stream",
 }
 
 
@@ -45,8 +46,8 @@ def test_small_scale_matches_sql(spark, small_dir, query, fn, sql):
     assert ok, msg
 
 
-@pytest.mark.parametrize("query,fn,sql", [p for p in PAIRS if p[0] not in NEEDS_VALID_CROSSWALK],
-                         ids=[p[0] for p in PAIRS if p[0] not in NEEDS_VALID_CROSSWALK])
+@pytest.mark.parametrize("query,fn,sql", [p for p in PAIRS if p[0] not in SKIP_ON_ODD],
+                         ids=[p[0] for p in PAIRS if p[0] not in SKIP_ON_ODD])
 def test_odd_rows_match_sql(spark, odd_dir, query, fn, sql):
     ok, msg = compare(fn(spark, odd_dir), odd_dir, sql)
     assert ok, msg
