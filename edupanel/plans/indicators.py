@@ -65,3 +65,15 @@ INDICATOR_VALUES_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM ind_values"
 HDI_LONG_SQL = "WITH " + INDICATOR_CTES_SQL + "SELECT * FROM hdi"
 
 INGEST_INDICATOR_PAGES_SQL = INDICATOR_VALUES_SQL
+
+QUARANTINED_INDICATOR_PAGES_SQL = r"""
+WITH p AS (SELECT page_id, indicator, file_name, landed_at, CAST(json_extract(body, '$[0].pages') AS BIGINT) AS pages,
+             json_array_length(body) AS parts, json_type(json_extract(body, '$[0]')) AS meta_type,
+             json_type(json_extract(body, '$[1]')) AS records_type
+           FROM indicator_pages)
+SELECT page_id, indicator, file_name, landed_at, pages,
+  CASE WHEN coalesce(parts, 0) <> 2 OR meta_type IS DISTINCT FROM 'OBJECT' OR records_type IS DISTINCT FROM 'ARRAY'
+         OR pages IS NULL THEN 'invalid_envelope' ELSE 'multi_page' END AS reason
+FROM p
+WHERE coalesce(parts, 0) <> 2 OR meta_type IS DISTINCT FROM 'OBJECT' OR records_type IS DISTINCT FROM 'ARRAY'
+   OR pages IS NULL OR pages > 1"""
