@@ -46,7 +46,7 @@ def field_share_series(spark: SparkSession, tables_dir: str, field: str = "F061"
 
 def _year_totals(spark: SparkSession, tables_dir: str, year: int | None, focus: str) -> DataFrame:
     p = inputs.panel(spark, tables_dir)
-    return cross_section.country_totals(orientation.in_year(p, year, focus), inputs.indicators_for(spark, tables_dir, p))
+    return cross_section.country_totals(orientation.in_year(p, year, focus), inputs.panel_indicators(spark, tables_dir))
 
 
 def development_cross_section(spark: SparkSession, tables_dir: str, year: int | None = None,
@@ -67,7 +67,7 @@ def field_cross_sections(spark: SparkSession, tables_dir: str, year: int | None
     """Per well-reported defined field: each country's rate beside GDP (PPP) and HDI."""
     p = inputs.panel(spark, tables_dir)
     return cross_section.field_cross_sections(
-        orientation.in_year(p, year, focus), inputs.indicators_for(spark, tables_dir, p),
+        orientation.in_year(p, year, focus), inputs.panel_indicators(spark, tables_dir),
         inputs.field_codes(spark, tables_dir), min_countries,
     )
 
@@ -75,7 +75,7 @@ def field_cross_sections(spark: SparkSession, tables_dir: str, year: int | None
 def field_trend_per_capita(spark: SparkSession, tables_dir: str, country: str = inputs.FOCUS_ISO3) -> DataFrame:
     """One country's defined fields per year per 1,000 inhabitants, ordered by volume."""
     p = inputs.panel(spark, tables_dir)
-    return cross_section.field_trend(p, inputs.indicators_for(spark, tables_dir, p),
+    return cross_section.field_trend(p, inputs.panel_indicators(spark, tables_dir),
                                      inputs.field_codes(spark, tables_dir), country)
 
 

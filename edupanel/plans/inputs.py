@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.operators import crosswalk, enrich, panel as panel_ops, register
+from edupanel.plans.reuse import written_once
 from edupanel.sources import feed, hdi, indicators
 from edupanel.sources.register import lower_register
 from edupanel.sources.tables import read_table
@@ -63,13 +64,24 @@ def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str |
                            disciplines=register.mapped_disciplines(rows))
 
 
-def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The harmonised panel: current feed cells plus the register under its country code."""
+# Landed tables each shared table is computed from.
+PANEL_INPUTS = ["feed_rows", "geo_codes", "register_rows", "discipline_map"]
+INDICATOR_INPUTS = PANEL_INPUTS + ["indicator_pages", "hdi_wide"]
+
+
+def build_panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The harmonised panel planned from the raw inputs: current feed cells plus the register."""
     feed_part = panel_ops.feed_panel(feed_lines(spark, tables_dir), geo_codes(spark, tables_dir))
     register_part = panel_ops.register_panel(register_fields(spark, tables_dir), REGISTER_ISO3)
     return panel_ops.union_sources(feed_part, register_part)
 
 
+def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The harmonised panel, built and written once per application, then read back."""
+    return written_once(spark, "panel", tables_dir, PANEL_INPUTS,
+                        lambda: build_panel_frame(spark, tables_dir)).select(*panel_ops.PANEL_COLUMNS)
+
+
 def indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.indicator_values(indicator_pages(spark, tables_dir))
 
@@ -79,12 +91,19 @@ def hdi_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicators_for(spark: SparkSession, tables_dir: str, panel_df: DataFrame) -> DataFrame:
-    """Indicators on the grid of the panel's countries and its year range."""
+    """Indicators on the grid of the countries and year range of ``panel_df``."""
     grid = enrich.entity_year_grid(panel_df.select("iso3", "year"))
     long = enrich.long_indicators(indicator_values(spark, tables_dir), hdi_values(spark, tables_dir))
     return enrich.assemble(grid, enrich.wide_indicators(long))
 
 
+def panel_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators on the grid of the shared panel, written once per application."""
+    return written_once(spark, "indicators", tables_dir, INDICATOR_INPUTS,
+                        lambda: indicators_for(spark, tables_dir, panel(spark, tables_dir)))
+
+
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = panel(spark, tables_dir)
-    return enrich.per_capita(p, indicators_for(spark, tables_dir, p))
+    """The shared panel with its indicators and graduates per 1,000 inhabitants."""
+    return written_once(spark, "enriched_panel", tables_dir, INDICATOR_INPUTS,
+                        lambda: enrich.per_capita(panel(spark, tables_dir), panel_indicators(spark, tables_dir)))

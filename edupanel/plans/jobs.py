@@ -51,16 +51,13 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if unmapped:
         log.warning("feed geographies without ISO3 code (dropped): %s",
                     ", ".join(f"{r.geo} ({r.lines} lines)" for r in unmapped))
-    feed_part = panel_ops.feed_panel(inputs.feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
     negatives = feed_plans.clamped_negatives(spark, tables_dir).count()
     log.warning("feed cells with a negative count set to 0: %d", negatives)
-    reg_part = panel_ops.register_panel(inputs.register_fields(spark, tables_dir), inputs.REGISTER_ISO3)
-    panel = panel_ops.union_sources(feed_part, reg_part)
 
-    write_parquet(panel, f"{out}/panel", ("year",))
+    write_parquet(inputs.panel(spark, tables_dir), f"{out}/panel", ("year",))
     published = spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
 
-    indicators = inputs.indicators_for(spark, tables_dir, published)
+    indicators = inputs.panel_indicators(spark, tables_dir)
     missing = enrich.missing_by_entity(indicators).limit(1000).collect()
     if missing:
         log.info("countries with indicator gaps: %d", len(missing))
@@ -134,15 +131,13 @@ def register_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def comparative_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The comparative report over the enriched panel, published together with a manifest.
 
-    The panel and indicators are written once and read back; every report table is
-    planned over those written tables.
+    Every report table is planned over the shared panel, indicators and enriched panel,
+    which are written once per application and read back.
     """
     out = _out(spark, out_dir, "comparative_report")
-    write_parquet(inputs.panel(spark, tables_dir), f"{out}/panel", ("year",))
-    panel = spark.read.parquet(f"{out}/panel").select("iso3", "year", "isced_level", "iscedf_narrow", "graduates", "source")
-    write_parquet(inputs.indicators_for(spark, tables_dir, panel), f"{out}/indicators")
-    ind = spark.read.parquet(f"{out}/indicators")
-    enriched = enrich.per_capita(panel, ind)
+    panel = inputs.panel(spark, tables_dir)
+    ind = inputs.panel_indicators(spark, tables_dir)
+    enriched = inputs.enriched(spark, tables_dir)
     return publish_bundle(spark, comparative.report_tables(spark, tables_dir, panel, ind, enriched),
                           f"{out}/bundle").select("table_name", "rows", "description")
 

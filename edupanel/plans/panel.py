@@ -24,7 +24,7 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population, GDP per capita (current and PPP) and HDI for every panel country and year."""
-    return inputs.indicators_for(spark, tables_dir, inputs.panel(spark, tables_dir))
+    return inputs.panel_indicators(spark, tables_dir)
 
 
 def build_enriched_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def panel_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel fields without a label and panel country-years without indicators."""
     p = inputs.panel(spark, tables_dir)
-    return quality.orphan_keys(p, inputs.field_codes(spark, tables_dir), inputs.indicators_for(spark, tables_dir, p))
+    return quality.orphan_keys(p, inputs.field_codes(spark, tables_dir), inputs.panel_indicators(spark, tables_dir))
 
 
 def entity_completeness(spark: SparkSession, tables_dir: str, country: str = inputs.FOCUS_ISO3) -> DataFrame:
