@@ -59,17 +59,22 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 def _batch_merger(table_path: str, staging_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = feed.parsed(feed.current_lines(batch), keep_landing=True)
+        # The batch's current lines are computed once and staged; every later step reads
+        # the staged copy, so the landed files are not re-read per step. The table cannot
+        # be overwritten while it is read, so the merged partitions are staged too.
+        staging = f"{staging_root}/batch={batch_id}"
+        feed.parsed(feed.current_lines(batch), keep_landing=True).select(*TABLE_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/incoming").select(*TABLE_COLUMNS)
         fps = [r[0] for r in incoming.select("fingerprint").distinct().collect()]
         if not fps:
             return
         current = read_table(spark, table_path).where(F.col("fingerprint").isin(fps))
-        merged = merge_snapshots(current, incoming)
-        # The table cannot be overwritten while it is read, so the merged partitions are
-        # written to a staging folder of this batch first.
-        staging = f"{staging_root}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.schema(TABLE_SCHEMA).parquet(staging).select(*TABLE_COLUMNS)
+        merge_snapshots(current, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
+        # Rebalancing by fingerprint writes few files per partition folder; adaptive
+        # execution splits a fingerprint that holds much of the batch over several tasks.
+        (spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged").select(*TABLE_COLUMNS)
+         .hint("rebalance", "fingerprint")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fingerprint").parquet(table_path))
 
