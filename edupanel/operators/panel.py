@@ -86,14 +86,14 @@ def union_sources(*parts: DataFrame) -> DataFrame:
     return out
 
 
-def coverage(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
+def coverage(current: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
     """Per country: valued cells and years at broad, narrow and other code level, and status.
 
-    Counts distinct current lines (per query). First aggregated to (iso3, level, year),
-    which partial aggregation shrinks to a handful of rows per task, then per country.
+    ``current`` holds the distinct current feed lines (``feed.current_lines``), so each
+    line counts once per query. First aggregated to (iso3, level, year), which partial
+    aggregation shrinks to a handful of rows per task, then per country.
     """
-    lines = feed_source.current_lines(feed_lines)
-    scoped = feed_scope(lines, geo_codes, start_year).withColumn("code_level", code_level("iscedf13"))
+    scoped = feed_scope(current, geo_codes, start_year).withColumn("code_level", code_level("iscedf13"))
     per_year = scoped.groupBy("iso3", "code_level", "year").agg(
         F.count("graduates").alias("cells")
     )

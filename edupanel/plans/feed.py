@@ -16,7 +16,7 @@ def feed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed query: the snapshot in force, its landings and lines, and older snapshots."""
-    return feed.snapshot_summary(inputs.feed_lines(spark, tables_dir))
+    return feed.snapshot_summary(inputs.feed_lines(spark, tables_dir), inputs.current_feed_lines(spark, tables_dir))
 
 
 def slice_feed(spark: SparkSession, tables_dir: str, start_year: int | None = 2014, end_year: int | None = None,
@@ -44,7 +44,7 @@ def clamped_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: feed cells and years by code level, and its coverage status."""
-    return panel_ops.coverage(inputs.feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
+    return panel_ops.coverage(inputs.current_feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
 
 
 def coverage_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,15 @@ def indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "indicator_pages")
 
 
+def current_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct current feed lines (newest snapshot per query), written once per application."""
+    return written_once(spark, "current_feed_lines", tables_dir, ["feed_rows"],
+                        lambda: feed.current_lines(feed_lines(spark, tables_dir)))
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.observations(feed_lines(spark, tables_dir))
+    """Current feed observations, parsed from the shared current lines."""
+    return feed.parsed(current_feed_lines(spark, tables_dir))
 
 
 def graduates(spark: SparkSession, tables_dir: str, kind: str = register.GRADUATES) -> DataFrame:

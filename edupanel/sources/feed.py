@@ -135,22 +135,15 @@ def parsed(cur: DataFrame, keep_landing: bool = False) -> DataFrame:
 
 def observations(lines: DataFrame) -> DataFrame:
     """Current observations, parsed and renamed (one row per current line)."""
-    cur = current_lines(lines)
-    return cur.select(
-        "geo",
-        strict_year("time_period").alias("year"),
-        F.col("isced11").alias("isced_level"),
-        "iscedf13",
-        "sex",
-        plain_number("obs_value").alias("graduates"),
-        F.col("obs_flag").alias("flag"),
-        "fingerprint",
-        "snapshot_at",
-    )
+    return parsed(current_lines(lines))
+
 
+def snapshot_summary(lines: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Per fingerprint: the snapshot in force, its landings and lines, and older snapshots.
 
-def snapshot_summary(lines: DataFrame) -> DataFrame:
-    """Per fingerprint: the snapshot in force, its landings and lines, and older snapshots."""
+    ``current`` may give the distinct current lines of ``lines`` when they are already
+    computed; otherwise they are derived here.
+    """
     landings = lines.groupBy("file_name", "file_id").agg(F.min("landed_at").alias("landed_at"))
     files = with_file_parts(landings)
     per_stamp = files.groupBy("fingerprint", "stamp", "snapshot_at").agg(
@@ -161,9 +154,10 @@ def snapshot_summary(lines: DataFrame) -> DataFrame:
         F.max_by(F.struct("snapshot_at", "landings", "first_landed_at"), F.col("stamp")).alias("s"),
         (F.count("*") - 1).alias("older_snapshots"),
     )
-    line_counts = current_lines(lines.select("file_id", "file_name", "landed_at", "dataflow", "freq", "unit",
-                                             "obs_value", "obs_flag", *CELL_COLUMNS)) \
-        .groupBy("fingerprint").agg(F.count("*").alias("lines"))
+    if current is None:
+        current = current_lines(lines.select("file_id", "file_name", "landed_at", "dataflow", "freq", "unit",
+                                             "obs_value", "obs_flag", *CELL_COLUMNS))
+    line_counts = current.groupBy("fingerprint").agg(F.count("*").alias("lines"))
     return per_query.join(line_counts, "fingerprint", "left").select(
         "fingerprint",
         F.col("s.snapshot_at").alias("snapshot_at"),
