@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edupanel.operators import enrich, panel as panel_ops, register, register_tables
 from edupanel.plans import comparative, feed as feed_plans, inputs, lookups, register as register_plans
 from edupanel.session import run_folder
-from edupanel.sinks.publish import Table, publish_bundle, write_csv, write_parquet
+from edupanel.sinks.publish import Table, publish_bundle, run_concurrently, write_csv, write_parquet
 from edupanel.sources import indicators as indicator_source
 
 log = logging.getLogger("edupanel.jobs")
@@ -54,22 +54,24 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     negatives = feed_plans.clamped_negatives(spark, tables_dir).count()
     log.warning("feed cells with a negative count set to 0: %d", negatives)
 
-    write_parquet(inputs.panel(spark, tables_dir), f"{out}/panel", ("year",))
-    published = spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
-
     indicators = inputs.panel_indicators(spark, tables_dir)
     missing = enrich.missing_by_entity(indicators).limit(1000).collect()
     if missing:
         log.info("countries with indicator gaps: %d", len(missing))
-    write_parquet(indicators, f"{out}/indicators")
+    panel = inputs.panel(spark, tables_dir)
+    enriched = inputs.enriched(spark, tables_dir)
+    coverage = feed_plans.build_coverage(spark, tables_dir)
+    run_concurrently([
+        lambda: write_parquet(panel, f"{out}/panel", ("year",)),
+        lambda: write_parquet(indicators, f"{out}/indicators"),
+        lambda: write_parquet(enriched, f"{out}/enriched_panel", ("year",)),
+        lambda: write_csv(indicators, f"{out}/csv/indicators"),
+        lambda: write_csv(enriched, f"{out}/csv/enriched_panel"),
+        lambda: write_csv(coverage, f"{out}/csv/coverage"),
+    ])
+    published = spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
     ind = spark.read.parquet(f"{out}/indicators")
-    enriched = enrich.per_capita(published, ind)
-    write_parquet(enriched, f"{out}/enriched_panel", ("year",))
     enriched_back = spark.read.parquet(f"{out}/enriched_panel")
-    coverage = feed_plans.build_coverage(spark, tables_dir)
-    write_csv(ind, f"{out}/csv/indicators")
-    write_csv(enriched_back, f"{out}/csv/enriched_panel")
-    write_csv(coverage, f"{out}/csv/coverage")
 
     bundle = [
         Table("panel", published, PANEL_DESCRIPTIONS["panel"]),

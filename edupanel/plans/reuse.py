@@ -14,6 +14,7 @@ also cuts the lineage: a lost executor recomputes from it, not from the raw feed
 from __future__ import annotations
 
 import hashlib
+import threading
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from edupanel.sources.tables import table_path
 
 # (application id, table kind, tables folder, parameters, input signature) -> written path.
 _WRITTEN: dict[tuple, str] = {}
+# Held while an entry is looked up or built, so that concurrent callers build it once.
+_LOCK = threading.RLock()
 
 
 def input_signature(spark: SparkSession, tables_dir: str, tables: list[str]) -> str:
@@ -56,13 +59,14 @@ def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[s
     """
     key = (spark.sparkContext.applicationId, kind, tables_dir.rstrip("/"), params,
            input_signature(spark, tables_dir, tables))
-    path = _WRITTEN.get(key)
-    if path is None or not path_exists(spark, path):
-        df = build()
-        path = run_folder(spark, f"shared/{kind}")
-        df.write.mode("errorifexists").parquet(path)
-        _WRITTEN[key] = path
-        return spark.read.schema(df.schema).parquet(path)
+    with _LOCK:
+        path = _WRITTEN.get(key)
+        if path is None or not path_exists(spark, path):
+            df = build()
+            path = run_folder(spark, f"shared/{kind}")
+            df.write.mode("errorifexists").parquet(path)
+            _WRITTEN[key] = path
+            return spark.read.schema(df.schema).parquet(path)
     return spark.read.parquet(path)
 
 

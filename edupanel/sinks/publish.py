@@ -38,17 +38,42 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def publish_bundle(spark: SparkSession, tables: list[Table], out_dir: str) -> DataFrame:
+# Independent table writes of one bundle run as concurrent Spark jobs, at most this many.
+PUBLISH_PARALLELISM = 4
+
+
+def run_concurrently(tasks: list, parallelism: int = PUBLISH_PARALLELISM) -> list:
+    """Run independent zero-argument callables (each starting Spark jobs) from a thread pool.
+
+    Spark accepts jobs from several threads at once and schedules their tasks side by
+    side, so small independent writes fill cores that one job alone would leave idle.
+    Results come back in the order of ``tasks``; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def publish_bundle(spark: SparkSession, tables: list[Table], out_dir: str,
+                   parallelism: int = PUBLISH_PARALLELISM) -> DataFrame:
     """Write each table as its own dataset under ``out_dir`` and a manifest table beside them.
 
-    Row counts come from the writes themselves. Returns the manifest as written.
+    The tables are independent, so their writes run as concurrent Spark jobs. Row counts
+    come from the writes themselves; the manifest lists the tables in the given order.
+    Returns the manifest as written.
     """
-    entries = []
-    for t in tables:
+
+    def publish(t: Table) -> tuple[str, int, str, str]:
         path = f"{out_dir}/{t.name}"
         rows = write_parquet(t.frame, path, t.partition_by)
         log.info("published %s: %d rows at %s", t.name, rows, path)
-        entries.append((t.name, rows, t.description, path))
+        return t.name, rows, t.description, path
+
+    entries = run_concurrently([lambda t=t: publish(t) for t in tables], parallelism)
     manifest_path = f"{out_dir}/_manifest"
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(manifest_path)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
