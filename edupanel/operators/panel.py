@@ -50,9 +50,8 @@ def feed_cells(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int
     )
 
 
-def feed_panel(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
-    """The feed part of the panel: negative counts clamped to 0, source 'feed'."""
-    cells = feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year)
+def clamp_cells(cells: DataFrame) -> DataFrame:
+    """The feed part of the panel from ``feed_cells``: negative counts clamped to 0, source 'feed'."""
     return cells.select(
         "iso3", "year", "isced_level", "iscedf_narrow",
         F.when(F.col("reported") < 0, F.lit(0.0)).otherwise(F.col("reported")).alias("graduates"),
@@ -60,10 +59,19 @@ def feed_panel(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FE
     )
 
 
+def negative_cells(cells: DataFrame) -> DataFrame:
+    """Cells of ``feed_cells`` whose reported count was negative, with that value."""
+    return cells.where(F.col("reported") < 0).select("iso3", "year", "isced_level", "iscedf_narrow", "reported")
+
+
+def feed_panel(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
+    """The feed part of the panel: negative counts clamped to 0, source 'feed'."""
+    return clamp_cells(feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year))
+
+
 def clamped_negatives(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
     """Feed cells kept by the panel whose reported count was negative, with that value."""
-    cells = feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year)
-    return cells.where(F.col("reported") < 0).select("iso3", "year", "isced_level", "iscedf_narrow", "reported")
+    return negative_cells(feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year))
 
 
 def register_panel(fields: DataFrame, iso3: str) -> DataFrame:

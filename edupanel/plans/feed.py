@@ -39,7 +39,7 @@ def unmapped_geos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clamped_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel cells whose reported count was negative and became 0."""
-    return panel_ops.clamped_negatives(inputs.feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
+    return panel_ops.negative_cells(inputs.feed_cells(spark, tables_dir))
 
 
 def build_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,9 +76,15 @@ PANEL_INPUTS = ["feed_rows", "geo_codes", "register_rows", "discipline_map"]
 INDICATOR_INPUTS = PANEL_INPUTS + ["indicator_pages", "hdi_wide"]
 
 
+def feed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reported value per feed panel cell, before clamping, written once per application."""
+    return written_once(spark, "feed_cells", tables_dir, ["feed_rows", "geo_codes"], lambda: panel_ops.feed_cells(
+        feed.current_snapshot_lines(feed_lines(spark, tables_dir)), geo_codes(spark, tables_dir)))
+
+
 def build_panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The harmonised panel planned from the raw inputs: current feed cells plus the register."""
-    feed_part = panel_ops.feed_panel(feed_lines(spark, tables_dir), geo_codes(spark, tables_dir))
+    """The harmonised panel planned from the feed cells and the register."""
+    feed_part = panel_ops.clamp_cells(feed_cells(spark, tables_dir))
     register_part = panel_ops.register_panel(register_fields(spark, tables_dir), REGISTER_ISO3)
     return panel_ops.union_sources(feed_part, register_part)
 
