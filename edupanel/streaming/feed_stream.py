@@ -69,12 +69,16 @@ def _batch_merger(table_path: str, staging_root: str):
         fps = [r[0] for r in incoming.select("fingerprint").distinct().collect()]
         if not fps:
             return
-        current = read_table(spark, table_path).where(F.col("fingerprint").isin(fps))
-        merge_snapshots(current, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
+        if path_exists(spark, table_path):
+            current = read_table(spark, table_path).where(F.col("fingerprint").isin(fps))
+            merge_snapshots(current, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
+            merged = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged").select(*TABLE_COLUMNS)
+        else:
+            # Nothing is read from the table yet, so the merge goes to it directly.
+            merged = merge_snapshots(read_table(spark, table_path), incoming)
         # Rebalancing by fingerprint writes few files per partition folder; adaptive
         # execution splits a fingerprint that holds much of the batch over several tasks.
-        (spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged").select(*TABLE_COLUMNS)
-         .hint("rebalance", "fingerprint")
+        (merged.hint("rebalance", "fingerprint")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fingerprint").parquet(table_path))
 
