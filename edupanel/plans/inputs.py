@@ -63,7 +63,8 @@ def branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_rows(spark, tables_dir).select(F.col("discip_ocde").alias("branch"))
 
 
-def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
+def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
+    """Register graduates by year, level and narrow field, planned from the raw register."""
     rows = register_rows(spark, tables_dir)
     tidy = register.by_level(rows)
     return crosswalk.apply(tidy, discipline_map(spark, tables_dir), min_confidence=min_confidence,
@@ -71,6 +72,13 @@ def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str |
                            disciplines=register.mapped_disciplines(rows))
 
 
+def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
+    """Register graduates by narrow field through the validated crosswalk, written once per
+    application and threshold."""
+    return written_once(spark, "register_fields", tables_dir, ["register_rows", "discipline_map"],
+                        lambda: register_fields_frame(spark, tables_dir, min_confidence), params=(min_confidence,))
+
+
 # Landed tables each shared table is computed from.
 PANEL_INPUTS = ["feed_rows", "geo_codes", "register_rows", "discipline_map"]
 INDICATOR_INPUTS = PANEL_INPUTS + ["indicator_pages", "hdi_wide"]
