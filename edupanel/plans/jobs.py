@@ -100,10 +100,9 @@ def register_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The national register report: seven analysis tables and the chart tables, published
     together with a manifest."""
     out = _out(spark, out_dir, "register_report")
+    # The landed register is already a written table; the report tables plan straight over
+    # its scan (pruned to the columns each one needs), so no staging copy is made.
     rows = inputs.register_rows(spark, tables_dir)
-    rows_path = f"{out}/_register"
-    write_parquet(rows, rows_path)
-    rows = spark.read.parquet(rows_path)
     grads = register.select_kind(rows, register.GRADUATES)
     population = register_plans.population_series(spark, tables_dir)
     tables = [
