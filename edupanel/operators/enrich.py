@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import safe_div
@@ -22,13 +22,13 @@ def entity_year_grid(entities: DataFrame, first_year: int | None = None, last_ye
 
     Without explicit bounds the range runs from the least to the greatest year of
     ``entities``. The frame is first reduced to one row per entity, the global bounds
-    come from a window over those rows, and the years are a sequence exploded per
-    entity, so no join is involved.
+    are scalar subqueries over those rows (each a one-row aggregate computed once), and
+    the years are a sequence exploded per entity, so no join is involved and no task
+    has to hold every entity.
     """
     per_entity = entities.groupBy("iso3").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    everyone = Window.partitionBy()
-    lo = F.lit(int(first_year)) if first_year is not None else F.min("lo").over(everyone)
-    hi = F.lit(int(last_year)) if last_year is not None else F.max("hi").over(everyone)
+    lo = F.lit(int(first_year)) if first_year is not None else per_entity.agg(F.min("lo")).scalar()
+    hi = F.lit(int(last_year)) if last_year is not None else per_entity.agg(F.max("hi")).scalar()
     bounded = per_entity.select("iso3", lo.alias("lo"), hi.alias("hi"))
     return bounded.where(F.col("lo").isNotNull() & F.col("hi").isNotNull()).select(
         "iso3", F.explode(F.sequence(F.col("lo").cast("int"), F.col("hi").cast("int"))).alias("year")
