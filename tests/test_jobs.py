@@ -26,3 +26,23 @@ def test_register_report_publishes_every_table(spark, small_dir):
     out = tempfile.mkdtemp(prefix="edupanel-report-")
     manifest = jobs.register_report(spark, small_dir, out).collect()
     assert len(manifest) == 12 and all(r.rows > 0 for r in manifest)
+
+
+def test_concurrent_writes_keep_order_and_raise_failures(spark):
+    import pytest
+
+    from edupanel.sinks.publish import Table, publish_bundle, run_concurrently
+
+    assert run_concurrently([lambda i=i: i * i for i in range(7)], parallelism=3) == [i * i for i in range(7)]
+
+    def broken():
+        raise RuntimeError("write failed")
+
+    with pytest.raises(RuntimeError, match="write failed"):
+        run_concurrently([lambda: 1, broken, lambda: 3])
+
+    out = tempfile.mkdtemp(prefix="edupanel-bundle-")
+    tables = [Table(f"t{i}", spark.range(i), f"table of {i} rows") for i in range(6)]
+    manifest = publish_bundle(spark, tables, out, parallelism=4).collect()
+    assert [(r.table_name, r.rows) for r in manifest] == [(f"t{i}", i) for i in range(6)]
+    assert [spark.read.parquet(f"{out}/t{i}").count() for i in range(6)] == list(range(6))
