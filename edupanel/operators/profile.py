@@ -87,18 +87,19 @@ def approx_profile_numeric(df: DataFrame, columns: list[str] | None = None,
     Both are mergeable sketches computed in the same single aggregation as the exact
     count, missing, min, mean and max, so nothing is sorted or collected. The distinct
     count is a DataSketches HLL sketch of ``2**hll_lg_k`` buckets (relative standard
-    error about 0.8% at the default), fed with each value's text form; adding 0.0 first
-    makes -0.0 and 0.0 one value, as in Spark's grouping. Its buffer is one compact
-    binary per column, unlike a register-array sketch whose wide buffer cannot be
-    compiled into the aggregation.
+    error about 0.8% at the default), fed with a 64-bit hash of each value, which costs
+    far less than formatting it as text (a collision among 64-bit hashes is negligible
+    at any realistic count). Adding 0.0 first makes -0.0 and 0.0 one value, as in
+    Spark's grouping. The sketch's buffer is one compact binary per column, unlike a
+    register-array sketch whose wide buffer cannot be compiled into the aggregation.
     """
     columns = columns if columns is not None else numeric_columns(df)
 
     def extra(c):
         v = F.col(c).cast("double")
-        text = (v + F.lit(0.0)).cast("string")
+        hashed = F.when(v.isNotNull(), F.xxhash64(v + F.lit(0.0)))
         return [F.percentile_approx(v, 0.5, accuracy).alias("median"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(text, hll_lg_k)).cast("bigint").alias("distinct")]
+                F.hll_sketch_estimate(F.hll_sketch_agg(hashed, hll_lg_k)).cast("bigint").alias("distinct")]
 
     return _basic_stats(df, columns, extra).select(
         "column_name", "count", "missing", "min", "median", "mean", "max", "distinct"
