@@ -74,8 +74,10 @@ def _batch_merger(table_path: str, staging_root: str):
             merge_snapshots(current, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
             merged = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged").select(*TABLE_COLUMNS)
         else:
-            # Nothing is read from the table yet, so the merge goes to it directly.
-            merged = merge_snapshots(read_table(spark, table_path), incoming)
+            # A new table: the batch's current lines already hold only each query's newest
+            # snapshot, one row per key (the year is a four-digit text, so parsing it keeps
+            # keys distinct), which is what the merge would return.
+            merged = incoming
         # Rebalancing by fingerprint writes few files per partition folder; adaptive
         # execution splits a fingerprint that holds much of the batch over several tasks.
         (merged.hint("rebalance", "fingerprint")
