@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import packing, token_files
+from edupanel.llm import exact_copies, packing, simhash, token_files
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -35,3 +35,15 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = token_files.write_token_files(read(spark, tables_dir, "documents"), byte_tokenizer(), END_ID)
     return token_files.read_token_files(manifest).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the copy that stays, the size of its group of equal texts, and the
+    SHA-256 of the text."""
+    return exact_copies.exact_duplicates(read(spark, tables_dir, "documents"))
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document its fingerprint over three-word shingles and its group of documents that
+    are linked by at most two differing bits."""
+    return simhash.near_duplicates(read(spark, tables_dir, "documents"))
