@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, packing, simhash, token_files
+from edupanel.llm import exact_copies, licences, packing, simhash, text_rules, token_files
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -47,3 +47,13 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its fingerprint over three-word shingles and its group of documents that
     are linked by at most two differing bits."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and the verdict of the quality rules."""
+    return text_rules.quality_rules(read(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document text and line that is a known licence or licence notice."""
+    return licences.scan_licences(read(spark, tables_dir, "documents"))

@@ -28,7 +28,7 @@ STEPS = 3
 # turning a single odd character into an outlier.
 FLOORS = {"word_length": 0.06, "symbols": 0.05, "repeated_lines": 0.10, "repeated_words": 0.08}
 # Squared Mahalanobis distance from which a document is rejected.
-MAX_DISTANCE = 40.0
+MAX_DISTANCE = 25.0
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
