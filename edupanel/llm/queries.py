@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, licences, packing, simhash, text_rules, token_files
+from edupanel.llm import exact_copies, licences, packing, simhash, text_rules, token_files, weak_labels
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -57,3 +57,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document text and line that is a known licence or licence notice."""
     return licences.scan_licences(read(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the votes of rough rules."""
+    return weak_labels.classify_quality(read(spark, tables_dir, "documents"))
