@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, licences, packing, simhash, text_rules, token_files, weak_labels
+from edupanel.llm import exact_copies, licences, packing, page_wrappers, simhash, text_rules, token_files, weak_labels
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -62,3 +62,8 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learned from the votes of rough rules."""
     return weak_labels.classify_quality(read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its number of characters."""
+    return page_wrappers.extract_main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -24,6 +24,7 @@ MIN_GROUP = 500
 # Share of a group that its estimate is fitted to, and the number of refitting steps.
 CORE_SHARE = 0.75
 STEPS = 3
+PARTS = 32
 # Spread that is normal in any group; keeps a statistic that is almost constant there from
 # turning a single odd character into an outlier.
 FLOORS = {"word_length": 0.06, "symbols": 0.05, "repeated_lines": 0.10, "repeated_words": 0.08}
@@ -91,6 +92,14 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _with_group_values(rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with their group's row of ``values``. A group may hold much of all rows, so each is
+    dealt out over PARTS partitions."""
+    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
+    spread = rows.withColumn("part", F.pmod(F.xxhash64("n_words", "word_chars"), F.lit(PARTS)))
+    return spread.join(values.select("*", parts), ["group", "part"], how).drop("part")
+
+
 def _estimates(rows: DataFrame) -> DataFrame:
     """Per group the mean (m_i) and the Cholesky factor (l_i_j) of the covariance of the features."""
     names = list(FLOORS)
@@ -107,7 +116,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
 
 def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance from their group's estimate."""
-    joined = rows.join(fit, "group", "left")
+    joined = _with_group_values(rows, fit, "left")
     for i, name in enumerate(FLOORS):
         known = sum((F.col(f"l_{i}_{j}") * F.col(f"y_{j}") for j in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"y_{i}", (F.col(name) - F.col(f"m_{i}") - known) / F.col(f"l_{i}_{i}"))
@@ -126,10 +135,10 @@ def covariance_outliers(rows: DataFrame) -> DataFrame:
     names = list(FLOORS)
     middle = used.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m_{n}") for n in names])
     apart = reduce(lambda a, b: a + b, [F.pow((F.col(n) - F.col(f"m_{n}")) / FLOORS[n], 2) for n in names])
-    near = used.join(middle, "group").select(*rows.columns, apart.alias("distance"))
+    near = _with_group_values(used, middle).select(*rows.columns, apart.alias("distance"))
     for _ in range(STEPS):
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        fit = staged(_estimates(near.join(limits, "group").where("distance <= limit")), "covariances")
+        fit = staged(_estimates(_with_group_values(near, limits).where("distance <= limit")), "covariances")
         near = _distances(used, fit)
     return _distances(rows, fit)
 
