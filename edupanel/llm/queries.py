@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, licences, packing, page_wrappers, simhash, text_rules, token_files, weak_labels
+from edupanel.llm import exact_copies, licences, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -67,3 +67,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its number of characters."""
     return page_wrappers.extract_main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again: the number of ids, their hash,
+    and the CRC-32 of the decoded text, which is that of the document's text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = piece_index.decode_pieces(piece_index.encode_pieces(read(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
+                          F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
