@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,11 @@ from edupanel.llm.encoding import gather, text_slices
 SPACE = "▁"
 KEY_CHARACTERS = 4  # characters of 16 bits in one sort key
 NEVER = 1 << 40
-REMEMBERED_PAIRS = 1 << 22
+REMEMBERED_PAIRS = 1 << 21
+# Distinct words are indexed in blocks of about this many characters, and texts are taken in slices of so
+# many bytes; both bound a task's memory.
+BLOCK_CHARACTERS = 400_000
+SLICE_BYTES = 16 << 20
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -209,19 +214,35 @@ class PieceIndex:
             ids = spread
         return ids.astype(np.int32), np.bincount(np.searchsorted(ends, places), minlength=len(words))
 
+    def _encode_lists(self, lists: pa.ListArray, before: str) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the lists of words, each word with ``before`` in front, and the number of ids of each list."""
+        coded = lists.flatten().dictionary_encode()
+        words = [before + w if w else "" for w in coded.dictionary.to_pylist()]
+        block = np.cumsum([len(w) for w in words]) // BLOCK_CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
+        parts = [self.encode_words(words[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        if not parts:
+            return np.empty(0, np.int32), np.zeros(len(lists), np.int64)
+        ids, sizes = (np.concatenate(x) for x in zip(*parts))
+        index = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[index])])
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        return gather(ids, (np.cumsum(sizes) - sizes)[index], sizes[index]), np.diff(ends[offsets])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and the number of ids of each text (null: none)."""
-        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts.to_pylist()]
-        words = [_WORDS.findall(t) if SPACE * 2 in t or t.endswith(SPACE) else [SPACE + w for w in t[1:].split(SPACE)] if t else []
-                 for t in marked]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        coded = pa.chunked_array([pa.array(w, pa.string()) for w in words] or [pa.array([], pa.string())]).combine_chunks().dictionary_encode()
-        if not len(coded.dictionary):
-            return np.empty(0, np.int32), counts
-        ids, sizes = self.encode_words(coded.dictionary.to_pylist())
-        index = coded.indices.to_numpy()
-        per_text = np.bincount(np.repeat(np.arange(len(words)), counts), weights=sizes[index], minlength=len(words))
-        return gather(ids, (np.cumsum(sizes) - sizes)[index], sizes[index]), per_text.astype(np.int64)
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        # Spaces that do not simply stand between two words belong to the word after them.
+        odd = pc.match_substring_regex(texts, f"  |{SPACE}|^ | $")
+        plain = self._encode_lists(pc.split_pattern(pc.if_else(odd, "", texts), " "), SPACE)
+        rows = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        if not len(rows):
+            return plain
+        marked = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in texts.take(pa.array(rows)).to_pylist()]
+        others = self._encode_lists(pa.array(marked, pa.list_(pa.string())), "")
+        starts, counts = np.cumsum(plain[1]) - plain[1], plain[1].copy()
+        starts[rows], counts[rows] = len(plain[0]) + np.cumsum(others[1]) - others[1], others[1]
+        return gather(np.concatenate([plain[0], others[0]]), starts, counts), counts
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: pieces and byte pieces joined, the leading space removed."""
@@ -245,7 +266,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, counts = piece_index(model).encode(part.column("text"))
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids))],
