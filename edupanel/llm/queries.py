@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, licences, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
+from edupanel.llm import exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -76,3 +76,9 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = piece_index.decode_pieces(piece_index.encode_pieces(read(spark, tables_dir, "documents"), model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
                           F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model of four in five documents and by a unigram
+    baseline."""
+    return language_model.score_documents(read(spark, tables_dir, "documents"))
