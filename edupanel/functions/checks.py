@@ -10,8 +10,8 @@ class DataCheckError(ValueError):
 
 
 def fail_if_any(findings: DataFrame, message: str, sample: int = 10) -> None:
-    """Raise ``DataCheckError`` if ``findings`` has rows, quoting at most ``sample`` of them."""
+    """Raise ``DataCheckError`` if ``findings`` has rows, saying how many and quoting ``sample`` of them."""
     rows = findings.limit(sample).collect()
     if rows:
         shown = "; ".join(str(r.asDict()) for r in rows)
-        raise DataCheckError(f"{message}: {shown}")
+        raise DataCheckError(f"{message} ({findings.count()} rows): {shown}")

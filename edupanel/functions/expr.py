@@ -74,10 +74,6 @@ def broad_of(code: str | Column) -> Column:
     return F.substring(col(code), 1, 3)
 
 
-def in_values(c: str | Column, values) -> Column:
-    return col(c).isin(list(values))
-
-
 def sum_or_zero(v: str | Column) -> Column:
     """Sum where a NULL value counts 0 (the sum of no rows stays NULL)."""
     return F.sum(F.coalesce(col(v), F.lit(0)))

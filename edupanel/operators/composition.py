@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import broad_of, safe_div
-from edupanel.functions.joins import bounded_broadcast
 
 
 def latest_common_year(panel: DataFrame, countries: list[str] | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def top_k_with_other(composition: DataFrame, k: int = 7, other: str = "other") -
     means = composition.groupBy("broad").agg(F.avg(F.coalesce("share", F.lit(0.0))).alias("mean_share"))
     top = means.withColumn("rn", F.row_number().over(Window.orderBy(F.desc("mean_share"), F.asc("broad")))) \
         .where(F.col("rn") <= k).select("broad", F.lit(True).alias("kept"))
-    labelled = composition.join(bounded_broadcast(top), "broad", "left").withColumn(
+    labelled = composition.join(top, "broad", "left").withColumn(
         "bucket", F.when(F.col("kept"), F.col("broad")).otherwise(F.lit(other))
     )
     return labelled.groupBy("iso3", "bucket").agg(F.sum("share").alias("share"))

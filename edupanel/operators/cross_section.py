@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import safe_div
-from edupanel.functions.joins import bounded_broadcast
 
 
 def country_totals(panel_year: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def development_pairs(totals: DataFrame, indicators=("gdp_pc_ppp", "hdi")) -> Da
 
 def defined_fields(panel: DataFrame, field_codes: DataFrame) -> DataFrame:
     """Panel rows whose field is a defined discipline (not a residual code)."""
-    defined = bounded_broadcast(field_codes.where(F.col("tipo") == "disciplina").select("iscedf_narrow"))
+    defined = field_codes.where(F.col("tipo") == "disciplina").select("iscedf_narrow")
     return panel.join(defined, "iscedf_narrow", "left_semi")
 
 
@@ -66,7 +65,7 @@ def field_trend(panel: DataFrame, indicators: DataFrame, field_codes: DataFrame,
     rates = sums.join(ind, ["iso3", "year"], "left").withColumn(
         "per_1000", safe_div("graduates", "population") * F.lit(1000.0)
     ).where(F.col("per_1000").isNotNull())
-    labels = bounded_broadcast(field_codes.select("iscedf_narrow", F.col("label_es")))
+    labels = field_codes.select("iscedf_narrow", F.col("label_es"))
     with_labels = rates.join(labels, "iscedf_narrow", "left")
     volume = F.sum("per_1000").over(Window.partitionBy("iscedf_narrow"))
     ordered = with_labels.withColumn("volume", volume).withColumn(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from edupanel.functions.checks import fail_if_any
 from edupanel.functions.expr import CONFIDENCE_ORDER, NARROW_CODE, confidence_rank
-from edupanel.functions.joins import bounded_broadcast
 
 RULES = ["duplicate_key", "target_not_narrow", "unknown_branch", "unknown_confidence", "baja_without_note"]
 
@@ -19,7 +18,7 @@ def validate(crosswalk: DataFrame, branches: DataFrame) -> DataFrame:
     target; a branch among ``branches`` (one column, ``branch``); a known confidence; a
     note on every 'baja' row. ``branches`` is reduced to its distinct values first.
     """
-    known = bounded_broadcast(branches.select(F.col("branch")).where(F.col("branch").isNotNull()).distinct())
+    known = branches.select(F.col("branch")).where(F.col("branch").isNotNull()).distinct()
     flagged = crosswalk.join(known, crosswalk.spu_rama == known.branch, "left").withColumn(
         "key_rows", F.count(F.lit(1)).over(Window.partitionBy("spu_disciplina"))
     )
@@ -54,7 +53,7 @@ def unmapped(keys: DataFrame, crosswalk: DataFrame, key: str = "spu_disciplina")
     The anti join against the broadcast lookup runs before the distinct, so only
     unmapped keys reach the shuffle.
     """
-    lookup = bounded_broadcast(crosswalk.select(key).where(F.col(key).isNotNull()).distinct())
+    lookup = crosswalk.select(key).where(F.col(key).isNotNull()).distinct()
     return keys.select(key).join(lookup, key, "left_anti").distinct()
 
 
@@ -86,7 +85,7 @@ def apply(tidy: DataFrame, crosswalk: DataFrame, min_confidence: str | None = No
             raise ValueError(f"invalid confidence threshold {min_confidence!r}; use 'media' or 'alta'")
         threshold = CONFIDENCE_ORDER.index(min_confidence) + 1
         mapping = crosswalk.where(confidence_rank("confianza") >= F.lit(threshold))
-    lookup = bounded_broadcast(mapping.select("spu_disciplina", "iscedf_narrow"))
+    lookup = mapping.select("spu_disciplina", "iscedf_narrow")
     return (
         tidy.join(lookup, "spu_disciplina", "inner")
         .groupBy("year", "isced_level", "iscedf_narrow")

@@ -11,12 +11,6 @@ from edupanel.sources.indicators import INDICATOR_COLUMNS
 INDICATOR_NAMES = ["population", "gdp_pc_usd", "gdp_pc_ppp", "hdi"]
 
 
-def year_bounds(df: DataFrame) -> tuple[int | None, int | None]:
-    """Least and greatest year of a frame (one bounded action returning one row)."""
-    row = df.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
-    return row["lo"], row["hi"]
-
-
 def entity_year_grid(entities: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Every distinct iso3 of ``entities`` for every year of an inclusive range.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import NARROW_CODE, code_level, plain_number, strict_year
-from edupanel.functions.joins import bounded_broadcast
 from edupanel.sources import feed as feed_source
 
 PANEL_COLUMNS = ["iso3", "year", "isced_level", "iscedf_narrow", "graduates", "source"]
@@ -29,7 +28,7 @@ def feed_scope(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int
         "year": strict_year("time_period"),
         "graduates": plain_number("obs_value"),
     }).where(F.col("year") >= F.lit(start_year))
-    geos = bounded_broadcast(geo_codes.select("geo", "iso3"))
+    geos = geo_codes.select("geo", "iso3")
     return scoped.join(geos, "geo", "inner")
 
 
@@ -64,11 +63,6 @@ def negative_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("reported") < 0).select("iso3", "year", "isced_level", "iscedf_narrow", "reported")
 
 
-def feed_panel(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
-    """The feed part of the panel: negative counts clamped to 0, source 'feed'."""
-    return clamp_cells(feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year))
-
-
 def clamped_negatives(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
     """Feed cells kept by the panel whose reported count was negative, with that value."""
     return negative_cells(feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year))
@@ -135,7 +129,7 @@ def unmapped_geos(obs: DataFrame, geo_codes: DataFrame) -> DataFrame:
         F.col("isced_level").isin(list(PANEL_LEVELS)) & (F.col("sex") == "T")
         & (F.col("year") >= F.lit(FEED_START_YEAR)) & (F.length("geo") == 2)
     )
-    geos = bounded_broadcast(geo_codes.select("geo").distinct())
+    geos = geo_codes.select("geo").distinct()
     return scoped.join(geos, "geo", "left_anti").groupBy("geo").agg(
         F.count("*").cast("bigint").alias("lines"),
         F.count("graduates").cast("bigint").alias("valued_lines"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edupanel.functions.joins import bounded_broadcast
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -15,10 +14,6 @@ def numeric_columns(df: DataFrame, exclude=("year",)) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
-def other_columns(df: DataFrame, numeric: list[str]) -> list[str]:
-    return [c for c in df.columns if c not in numeric]
-
-
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, value`` for every non-null cell of ``columns`` (as double)."""
     stacked = df.select(F.inline(F.array(*[
@@ -154,7 +149,7 @@ def annotate_dictionary(columns: DataFrame, notes: DataFrame, sheets=("panel_enr
     ).groupBy("column_name").agg(
         F.min_by(F.struct("definicion", "fuente"), F.struct("priority", "definicion", "fuente")).alias("d")
     )
-    return columns.join(bounded_broadcast(ranked), "column_name", "left").select(
+    return columns.join(ranked, "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("d.definicion"), F.lit("")).alias("definicion"),
         F.coalesce(F.col("d.fuente"), F.lit("")).alias("fuente"),

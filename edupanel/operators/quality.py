@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.functions.joins import bounded_broadcast
 
 EXPECTED_LEVELS = ("ED6", "ED7", "ED8")
 
@@ -35,7 +34,7 @@ def panel_invariants(panel: DataFrame, key=("iso3", "year", "isced_level", "isce
 
 def orphan_keys(panel: DataFrame, field_codes: DataFrame, indicators: DataFrame) -> DataFrame:
     """Panel fields without a label, and panel country-years without an indicator row."""
-    labels = bounded_broadcast(field_codes.select("iscedf_narrow").distinct())
+    labels = field_codes.select("iscedf_narrow").distinct()
     fields = panel.select("iscedf_narrow").distinct().join(labels, "iscedf_narrow", "left_anti").select(
         F.lit("field").alias("kind"), "iscedf_narrow",
         F.lit(None).cast("string").alias("iso3"), F.lit(None).cast("int").alias("year"),

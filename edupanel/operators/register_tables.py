@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import rnd, safe_div, sum_or_zero, sum_when
-from edupanel.functions.joins import bounded_broadcast
 from edupanel.operators.composition import zero_filled_long
 
 CATEGORIES = ("tipo_univ", "nivel_academ")
@@ -144,7 +143,7 @@ def level_per_capita(graduates: DataFrame, population: DataFrame, level: str = "
     sums = graduates.where(F.col("nivel_academ") == F.lit(level)).groupBy("anio").agg(
         sum_or_zero("valor").cast("bigint").alias("egresados")
     )
-    pop = bounded_broadcast(population.select(F.col("year").alias("anio"), F.col("population").cast("double")))
+    pop = population.select(F.col("year").alias("anio"), F.col("population").cast("double"))
     return sums.join(pop, "anio", "left").select(
         "anio", "egresados", "population",
         rnd(safe_div("egresados", "population") * F.lit(1000.0), 3).alias("per_1000"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edupanel.operators.enrich import entity_series
 from edupanel.plans import inputs
+from edupanel.plans.reuse import written_once
 from edupanel.sources import indicators as indicator_source
 
 
@@ -15,8 +16,12 @@ def indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed indicator pages parsed to ``indicator, iso3, year, value`` rows."""
-    return inputs.indicator_values(spark, tables_dir)
+    """Parse the landed indicator pages and write the ``indicator, iso3, year, value`` rows; pages that
+    cannot be used go to a quarantine table beside them."""
+    written_once(spark, "quarantined_pages", tables_dir, ["indicator_pages"],
+                 lambda: indicator_source.quarantined_pages(inputs.indicator_pages(spark, tables_dir)))
+    return written_once(spark, "indicator_values", tables_dir, ["indicator_pages"],
+                        lambda: inputs.indicator_values(spark, tables_dir))
 
 
 def quarantined_indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

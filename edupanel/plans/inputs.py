@@ -100,7 +100,7 @@ def build_panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The harmonised panel, built and written once per application, then read back."""
     return written_once(spark, "panel", tables_dir, PANEL_INPUTS,
-                        lambda: build_panel_frame(spark, tables_dir)).select(*panel_ops.PANEL_COLUMNS)
+                        lambda: build_panel_frame(spark, tables_dir), partition_by=("year",)).select(*panel_ops.PANEL_COLUMNS)
 
 
 def indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,4 +127,5 @@ def panel_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared panel with its indicators and graduates per 1,000 inhabitants."""
     return written_once(spark, "enriched_panel", tables_dir, INDICATOR_INPUTS,
-                        lambda: enrich.per_capita(panel(spark, tables_dir), panel_indicators(spark, tables_dir)))
+                        lambda: enrich.per_capita(panel(spark, tables_dir), panel_indicators(spark, tables_dir)),
+                        partition_by=("year",))

@@ -40,24 +40,22 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
 def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw feed and register to the published panel, indicators, enriched panel and coverage.
 
-    Validates the crosswalk (failing on any finding or unmapped discipline), logs the
-    unmapped geographies and the number of clamped negatives, overwrites the panel and
+    Validates the crosswalk (failing on any finding or unmapped discipline), writes the unmapped
+    geographies and the missing indicator values per country, logs the number of clamped negatives, overwrites the panel and
     the enriched panel as Parquet partitioned by year and the indicators as Parquet,
     writes indicators, enriched panel and coverage as CSV with a header, and publishes
     the comparative bundle with its manifest.
     """
     out = _out(spark, out_dir, "build_panel")
-    unmapped = feed_plans.unmapped_geos(spark, tables_dir).limit(100).collect()
-    if unmapped:
-        log.warning("feed geographies without ISO3 code (dropped): %s",
-                    ", ".join(f"{r.geo} ({r.lines} lines)" for r in unmapped))
+    unmapped = write_parquet(feed_plans.unmapped_geos(spark, tables_dir), f"{out}/unmapped_geos")
+    log.warning("feed geographies without ISO3 code (dropped): %d, listed in %s/unmapped_geos",
+                unmapped, out)
     negatives = feed_plans.clamped_negatives(spark, tables_dir).count()
     log.warning("feed cells with a negative count set to 0: %d", negatives)
 
     indicators = inputs.panel_indicators(spark, tables_dir)
-    missing = enrich.missing_by_entity(indicators).limit(1000).collect()
-    if missing:
-        log.info("countries with indicator gaps: %d", len(missing))
+    gaps = write_parquet(enrich.missing_by_entity(indicators), f"{out}/indicator_gaps")
+    log.info("countries with indicator gaps: %d, listed in %s/indicator_gaps", gaps, out)
     panel = inputs.panel(spark, tables_dir)
     enriched = inputs.enriched(spark, tables_dir)
     coverage = feed_plans.build_coverage(spark, tables_dir)

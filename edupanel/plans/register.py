@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edupanel.operators import crosswalk, register, register_tables
 from edupanel.plans import inputs
+from edupanel.plans.reuse import written_once
 from edupanel.plans.indicators import INDICATOR_CTES_SQL, population_series
 from edupanel.sources.register import ingest_register as typed_register, register_source
 from edupanel.sources.tables import read_table, table_path
 
 
 def ingest_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every register row under the source layout's names, typed, values unchanged."""
-    return typed_register(read_table(spark, tables_dir, "register_rows"))
+    """Write the register table: every row under the source layout's names, typed, values unchanged."""
+    return written_once(spark, "register", tables_dir, ["register_rows"],
+                        lambda: typed_register(read_table(spark, tables_dir, "register_rows")))
 
 
 def register_graduates(spark: SparkSession, tables_dir: str, kind: str = register.GRADUATES) -> DataFrame:

@@ -18,12 +18,13 @@ import threading
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from edupanel.session import path_exists, run_folder
 from edupanel.sources.tables import table_path
 
-# (application id, table kind, tables folder, parameters, input signature) -> written path.
-_WRITTEN: dict[tuple, str] = {}
+# (application id, table kind, tables folder, parameters, input signature) -> written path and schema.
+_WRITTEN: dict[tuple, tuple[str, StructType]] = {}
 # Held while an entry is looked up or built, so that concurrent callers build it once.
 _LOCK = threading.RLock()
 
@@ -50,24 +51,26 @@ def input_signature(spark: SparkSession, tables_dir: str, tables: list[str]) ->
 
 
 def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[str],
-                 build: Callable[[], DataFrame], params: tuple = ()) -> DataFrame:
+                 build: Callable[[], DataFrame], params: tuple = (), partition_by: tuple = ()) -> DataFrame:
     """The table ``build()`` computes, written once per application and input state.
 
     The first call writes ``build()`` as Parquet to a new folder under the shared
     checkpoint root; later calls with the same inputs read that folder. If the folder
-    has gone (the checkpoint root was cleared), the table is built again.
+    has gone (the checkpoint root was cleared), the table is built again. ``partition_by``
+    names columns to partition the written table by.
     """
     key = (spark.sparkContext.applicationId, kind, tables_dir.rstrip("/"), params,
            input_signature(spark, tables_dir, tables))
     with _LOCK:
-        path = _WRITTEN.get(key)
+        path, schema = _WRITTEN.get(key, (None, None))
         if path is None or not path_exists(spark, path):
             df = build()
             path = run_folder(spark, f"shared/{kind}")
-            df.write.mode("errorifexists").parquet(path)
-            _WRITTEN[key] = path
-            return spark.read.schema(df.schema).parquet(path)
-    return spark.read.parquet(path)
+            rows = df.hint("rebalance", *partition_by) if partition_by else df  # few files per folder
+            rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+            schema = df.schema
+            _WRITTEN[key] = path, schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)  # partition columns in their place
 
 
 def forget() -> None:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edupanel.functions.checks import DataCheckError
 from edupanel.functions.expr import plain_number, strict_year
-from edupanel.functions.joins import bounded_broadcast
 from edupanel.sources.tables import enforce_columns
 
 # File names look like `grad_field__<fingerprint>__<YYYYMMDDTHH00>.csv`.
@@ -45,28 +45,12 @@ def with_file_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many distinct landed file names are handled as a small local table.
-MAX_LOCAL_FILES = 100_000
-
-
 def landed_files(lines: DataFrame) -> DataFrame:
     """One row per landed file name with its fingerprint, stamp and snapshot time.
 
-    Only the file-name column is scanned, and partial aggregation leaves a few rows per
-    task. When the distinct names are within ``MAX_LOCAL_FILES`` they become a small
-    local table, so names are parsed once per file and later steps need no second scan;
-    beyond that bound the distinct set stays distributed.
+    Only the file-name column is scanned, and partial aggregation leaves a few rows per task.
     """
-    names = lines.select("file_name").distinct()
-    rows = names.limit(MAX_LOCAL_FILES + 1).collect()
-    if len(rows) <= MAX_LOCAL_FILES:
-        names = lines.sparkSession.createDataFrame(rows, names.schema)
-    return with_file_parts(names)
-
-
-def newest_stamps(lines: DataFrame) -> DataFrame:
-    """One row per fingerprint with its newest snapshot stamp."""
-    return landed_files(lines).groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
+    return with_file_parts(lines.select("file_name").distinct())
 
 
 def current_files(lines: DataFrame) -> DataFrame:
@@ -76,25 +60,9 @@ def current_files(lines: DataFrame) -> DataFrame:
     return files.join(newest, ["fingerprint", "stamp"], "left_semi")
 
 
-# Up to this many current file names are pushed to the scan as an IN filter.
-MAX_PUSHED_FILES = 20_000
-
-
 def current_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the newest snapshot of each query (repeats and re-landings still present).
-
-    Within ``MAX_PUSHED_FILES`` current file names, they are pushed to the Parquet scan
-    as an IN filter (row-group statistics and dictionaries skip superseded snapshots)
-    and their parts are attached through a broadcast of that small table; beyond it, a
-    shuffle join selects them.
-    """
-    files = current_files(lines)
-    rows = files.limit(MAX_PUSHED_FILES + 1).collect()
-    if len(rows) <= MAX_PUSHED_FILES:
-        names = [r["file_name"] for r in rows]
-        small = lines.sparkSession.createDataFrame(rows, files.schema)
-        return lines.where(F.col("file_name").isin(names)).join(F.broadcast(small), "file_name", "inner")
-    return lines.join(files, "file_name", "inner")
+    """Lines of the newest snapshot of each query (repeats and re-landings still present)."""
+    return lines.join(current_files(lines), "file_name")
 
 
 def _latest_copy(value_cols: list[str]):
@@ -197,36 +165,35 @@ def slice_observations(obs: DataFrame, start_year: int | None = 2014, end_year:
 
 
 def read_sdmx_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed SDMX-CSV extract files as feed lines, binding columns by header name.
+    """Read landed SDMX-CSV extract files as feed lines, binding columns by each file's own header.
 
-    ``path`` is a folder or glob of files named ``<prefix>__<fingerprint>__<stamp>.csv``.
-    The file name comes from the scan's ``_metadata`` column, the landing time from the
-    file's modification time, and a stable ``file_id`` from a hash of path and time.
-    Columns beyond the SDMX header (such as ``LAST UPDATE``) are ignored.
+    ``path`` is a folder or glob of files named ``<prefix>__<fingerprint>__<stamp>.csv``, which may
+    order their columns differently. The file name comes from the scan's ``_metadata`` column, the
+    landing time from the file's modification time, and a stable ``file_id`` from a hash of path and
+    time. Columns beyond the SDMX header (such as ``LAST UPDATE``) are ignored.
     """
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
-    present = set(raw.columns)
-    missing = [h for h in SDMX_HEADER if h not in present and h not in ("OBS_FLAG", "DATAFLOW")]
+    text = spark.read.text(path)
+    names = F.transform(F.split(F.regexp_replace("value", '[\\uFEFF"\\r]', ""), ","), F.trim)
+    headers = text.select(F.col("_metadata.file_path").alias("_path"), names.alias("_header")) \
+        .where(F.array_contains("_header", "TIME_PERIOD") & F.array_contains("_header", "OBS_VALUE")).distinct()
+    layouts = [r[0] for r in headers.select("_header").distinct().collect()]  # a few column orders
+    required = [h for h in SDMX_HEADER if h not in ("OBS_FLAG", "DATAFLOW")]
+    missing = sorted({h for layout in layouts or [[]] for h in required if h not in layout})
     if missing:
-        from edupanel.functions.checks import DataCheckError
-
         raise DataCheckError(f"SDMX-CSV header lacks {missing}")
-    cols = [
-        (F.col(f"`{h}`") if h in present else F.lit(None).cast("string")).alias(c)
-        for h, c in SDMX_HEADER.items()
-    ]
-    meta = raw.select(
-        *cols,
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-    )
-    return meta.select(
+    width = max(map(len, layouts))
+    raw = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).option("encoding", "UTF-8").csv(path)
+    rows = raw.select(
+        F.array(*raw.columns).alias("_values"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"),
+    ).join(headers, "_path")
+    cols = [F.get("_values", F.array_position("_header", h).cast("int") - 1).alias(c) for h, c in SDMX_HEADER.items()]
+    return rows.select(
         F.xxhash64("_path", "_mtime").alias("file_id"),
         "file_name",
         F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
-        *SDMX_HEADER.values(),
-    )
+        *cols,
+    ).where(~F.col("time_period").eqNullSafe("TIME_PERIOD"))
 
 
 FEED_LINE_COLUMNS = {
@@ -234,7 +201,3 @@ FEED_LINE_COLUMNS = {
     "freq": "string", "unit": "string", "isced11": "string", "iscedf13": "string", "sex": "string",
     "geo": "string", "time_period": "string", "obs_value": "string", "obs_flag": "string",
 }
-
-
-def as_feed_lines(df: DataFrame) -> DataFrame:
-    return enforce_columns(df, FEED_LINE_COLUMNS, "feed lines")

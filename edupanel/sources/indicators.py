@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edupanel.functions.joins import bounded_broadcast
 
 # `ind_<indicator>__<range tag>__<YYYYMMDD>.json`
 PAGE_FILE_PATTERN = r"__([0-9]{8})\.json$"
@@ -100,7 +99,7 @@ def indicator_values(pages: DataFrame) -> DataFrame:
     One row per record whose ``countryiso3code`` has exactly three characters; NULL values
     are kept. If the current page is quarantined, that indicator yields no rows.
     """
-    chosen = bounded_broadcast(newest_pages(pages))
+    chosen = newest_pages(pages)
     current = with_envelope(pages.join(chosen, ["indicator", "page_id"], "left_semi")).where(
         F.col("status") == "ok"
     )

@@ -8,20 +8,21 @@ late changes nothing. The merge is idempotent, so a batch replayed after a failu
 (the stream's checkpoint makes Spark replay the last uncommitted batch) gives the
 same rows: nothing is lost or doubled across restarts.
 
-Only the partitions of fingerprints present in a batch are read and rewritten
-(partition pruning on read, dynamic partition overwrite on write), so a batch costs
-the size of the queries it touches, not of the whole table.
+Each batch writes the queries it touches as a new version beside the older ones and reads
+only versions of earlier batches; readers take each query's latest version. A stop at any point
+therefore leaves all earlier rows in place, and a replay writes its own version again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from edupanel.session import path_exists, run_folder
 from edupanel.sources import feed
+from edupanel.sources.feed import with_file_parts
 
 # Landed line columns as a DDL schema string (the file source needs a declared schema).
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in feed.FEED_LINE_COLUMNS.items())
@@ -41,48 +42,37 @@ KEY = ["fingerprint", "geo", "year", "isced_level", "iscedf13", "sex"]
 def merge_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per fingerprint keep only the newest snapshot's rows, one per key, latest landing first."""
     both = current.select(*TABLE_COLUMNS).unionByName(incoming.select(*TABLE_COLUMNS))
-    newest = both.groupBy("fingerprint").agg(F.max("snapshot_at").alias("snapshot_at"))
-    kept = both.join(F.broadcast(newest), ["fingerprint", "snapshot_at"], "left_semi")
+    newest = F.max("snapshot_at").over(Window.partitionBy("fingerprint"))
+    kept = both.withColumn("newest", newest).where("snapshot_at = newest")
     values = ["graduates", "flag", "snapshot_at", "landed_at", "file_id"]
     return kept.groupBy(*KEY).agg(
         F.max_by(F.struct(*values), F.struct("landed_at", "file_id")).alias("v")
     ).select(*KEY, "v.*").select(*TABLE_COLUMNS)
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current observations table (empty if nothing has landed yet)."""
+def read_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """The current observations table (empty if nothing has landed yet): the latest version of each
+    query, or the latest one written before batch ``before``."""
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], TABLE_SCHEMA).select(*TABLE_COLUMNS)
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
+    rows = spark.read.schema(T.StructType([*TABLE_SCHEMA, T.StructField("version", T.LongType())])).parquet(table_path)
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    latest = rows.groupBy("fingerprint").agg(F.max("version").alias("version"))
+    return rows.join(latest, ["fingerprint", "version"], "left_semi").select(*TABLE_COLUMNS)
 
 
-def _batch_merger(table_path: str, staging_root: str):
+def _batch_merger(table_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch's current lines are computed once and staged; every later step reads
-        # the staged copy, so the landed files are not re-read per step. The table cannot
-        # be overwritten while it is read, so the merged partitions are staged too.
-        staging = f"{staging_root}/batch={batch_id}"
-        feed.parsed(feed.current_lines(batch), keep_landing=True).select(*TABLE_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{staging}/incoming")
-        incoming = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/incoming").select(*TABLE_COLUMNS)
-        fps = [r[0] for r in incoming.select("fingerprint").distinct().collect()]
-        if not fps:
-            return
-        if path_exists(spark, table_path):
-            current = read_table(spark, table_path).where(F.col("fingerprint").isin(fps))
-            merge_snapshots(current, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
-            merged = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged").select(*TABLE_COLUMNS)
-        else:
-            # A new table: the batch's current lines already hold only each query's newest
-            # snapshot, one row per key (the year is a four-digit text, so parsing it keeps
-            # keys distinct), which is what the merge would return.
-            merged = incoming
+        incoming = feed.parsed(feed.current_lines(batch), keep_landing=True).select(*TABLE_COLUMNS)
+        earlier = read_table(batch.sparkSession, table_path, before=batch_id)
+        touched = with_file_parts(batch.select("file_name").distinct()).select("fingerprint").distinct()
+        merged = merge_snapshots(earlier.join(touched, "fingerprint", "left_semi"), incoming)
         # Rebalancing by fingerprint writes few files per partition folder; adaptive
         # execution splits a fingerprint that holds much of the batch over several tasks.
         (merged.hint("rebalance", "fingerprint")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fingerprint").parquet(table_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("fingerprint").parquet(f"{table_path}/version={batch_id}"))
 
     return merge
 
@@ -99,7 +89,7 @@ def start(spark: SparkSession, landing_path: str, table_path: str, checkpoint_pa
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.parquet(landing_path)
-    writer = lines.writeStream.foreachBatch(_batch_merger(table_path, f"{checkpoint_path}/_staging")) \
+    writer = lines.writeStream.foreachBatch(_batch_merger(table_path)) \
         .option("checkpointLocation", f"{checkpoint_path}/stream")
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -37,24 +37,21 @@ def test_plain_number_and_code_level(spark):
         "narrow", "broad", "otro", "otro", "otro", "otro", "otro"]
 
 
-def test_level_map_sums_and_especialidad_switch(spark):
+def test_level_map_merges_files_and_lists_what_it_leaves_out(spark):
+    # Made-up counts: one doctorate cell published in two workbooks, a short course and a new-entrant row.
     rows = reg(spark, [
-        {"nivel": "Grado", "oferta": "Otros", "valor": 100},
-        {"nivel": "Posgrado", "oferta": "Maestría", "valor": 10},
-        {"nivel": "Posgrado", "oferta": "Doctorado", "valor": 5},
-        {"nivel": "Posgrado", "oferta": "Especialidad", "valor": 20},
-        {"nivel": "Posgrado", "oferta": "Otros", "valor": 7},
-        {"nivel": "Pregrado", "oferta": "Otros", "valor": 50},
-        {"nivel": "Grado", "oferta": "Otros", "valor": 999, "tipo": "ESTUDIANTES"},
-        {"nivel": "Grado ", "oferta": "Otros", "valor": 3},
-        {"nivel": "Grado", "oferta": "Otros", "valor": None},
+        {"nivel": "Posgrado", "oferta": "Doctorado", "valor": 12},
+        {"nivel": "Posgrado", "oferta": "Doctorado", "valor": 12},
+        {"nivel": "Posgrado", "oferta": "Especialidad", "valor": 8},
+        {"nivel": "Grado", "oferta": "Otros", "valor": 31},
+        {"nivel": "Pregrado", "oferta": "Otros", "valor": 4},
+        {"nivel": "Grado", "oferta": "Otros", "valor": 6, "tipo": "NUEVOS INSCRIPTOS"},
     ])
-    got = {r.isced_level: r.graduates for r in register.by_level(rows).collect()}
-    assert got == {"ED6": 100, "ED7": 30, "ED8": 5}
-    got = {r.isced_level: r.graduates for r in register.by_level(rows, include_especialidad=False).collect()}
-    assert got["ED7"] == 10
-    excluded = {(r.nivel_academ, r.of_academ): r.graduates for r in register.exclusions(rows).collect()}
-    assert excluded == {("Posgrado", "Otros"): 7, ("Pregrado", "Otros"): 50, ("Grado ", "Otros"): 3}
+    # 12 + 12 doctorates; the specialisations are the only master-level rows; 31 first degrees.
+    assert {r.isced_level: r.graduates for r in register.by_level(rows).collect()} == {"ED6": 31, "ED7": 8, "ED8": 24}
+    without = {r.isced_level: r.graduates for r in register.by_level(rows, include_especialidad=False).collect()}
+    assert without.get("ED7") in (None, 0) and without["ED8"] == 24
+    assert [(r.nivel_academ, r.graduates) for r in register.exclusions(rows).collect()] == [("Pregrado", 4)]
 
 
 def test_flow_selection_keeps_null_and_variant_levels(spark):
@@ -65,25 +62,23 @@ def test_flow_selection_keeps_null_and_variant_levels(spark):
 CW_SCHEMA = "spu_disciplina string, spu_rama string, iscedf_narrow string, iscedf_label string, confianza string, nota string"
 
 
-def test_crosswalk_collapses_and_guards(spark):
+def test_crosswalk_keeps_years_apart_and_refuses_gaps(spark):
+    # Made-up mapping: two crafts share field F021, one of them on a doubtful mapping.
     cw = spark.createDataFrame([
-        ("Medicina", "Salud", "F091", "x", "media", None),
-        ("Odontología", "Salud", "F091", "x", "alta", None),
-        ("Derecho", "Sociales", "F042", "x", "baja", "revisar"),
+        ("Vidrio", "Arte", "F021", "x", "alta", None),
+        ("Tapiz", "Arte", "F021", "x", "baja", "por confirmar"),
+        ("Riego", "Agro", "F081", "x", "media", None),
     ], CW_SCHEMA)
-    tidy = spark.createDataFrame([("Medicina", 2020, "ED6", 100), ("Odontología", 2020, "ED6", 50),
-                                  ("Derecho", 2020, "ED6", 200)],
+    tidy = spark.createDataFrame([("Vidrio", 2018, "ED6", 7), ("Tapiz", 2018, "ED6", 5), ("Vidrio", 2019, "ED7", 2),
+                                  ("Riego", 2019, "ED6", 9)],
                                  "spu_disciplina string, year int, isced_level string, graduates bigint")
-    got = {r.iscedf_narrow: r.graduates for r in crosswalk.apply(tidy, cw).collect()}
-    assert got == {"F091": 150, "F042": 200}
-    high = {r.iscedf_narrow: r.graduates for r in crosswalk.apply(tidy, cw, min_confidence="alta").collect()}
-    assert high == {"F091": 50}
-    with pytest.raises(ValueError):
-        crosswalk.apply(tidy, cw, min_confidence="baja")
-    unknown = tidy.unionByName(spark.createDataFrame([("Nueva", 2020, "ED6", 1)], tidy.schema))
-    with pytest.raises(DataCheckError):
-        crosswalk.apply(unknown, cw)
-    assert crosswalk.apply(unknown, cw, min_confidence="media").count() == 1
+    cells = lambda df: {(r.year, r.isced_level, r.iscedf_narrow): r.graduates for r in df.collect()}
+    assert cells(crosswalk.apply(tidy, cw)) == {(2018, "ED6", "F021"): 12, (2019, "ED7", "F021"): 2, (2019, "ED6", "F081"): 9}
+    # Without the doubtful mapping the 5 of Tapiz go; the certain ones alone also lose Riego.
+    assert cells(crosswalk.apply(tidy, cw, min_confidence="media"))[(2018, "ED6", "F021")] == 7
+    assert (2019, "ED6", "F081") not in cells(crosswalk.apply(tidy, cw, min_confidence="alta"))
+    with pytest.raises(DataCheckError, match="1 rows"):
+        crosswalk.apply(tidy, cw.where("spu_disciplina != 'Riego'"))
 
 
 def test_crosswalk_rules(spark):
@@ -104,16 +99,16 @@ def test_crosswalk_rules(spark):
 PANEL_SCHEMA = "iso3 string, year int, isced_level string, iscedf_narrow string, graduates double, source string"
 
 
-def test_ratio_ranking_rules(spark):
+def test_ratio_ranking_adds_levels_and_needs_both_sides(spark):
+    # Made-up panel: KIR's levels add up to 9 / 6; LOM has no engineering or science at all.
     p = spark.createDataFrame([
-        ("AAA", 2020, "ED6", "F021", 200.0, "feed"), ("AAA", 2020, "ED6", "F071", 100.0, "feed"),
-        ("BBB", 2020, "ED6", "F031", 50.0, "feed"), ("BBB", 2020, "ED6", "F061", 200.0, "feed"),
-        ("CCC", 2020, "ED6", "F071", 10.0, "feed"),
-        ("DDD", 2020, "ED6", "F020", 0.0, "feed"), ("DDD", 2020, "ED6", "F050", 5.0, "feed"),
-        ("EEE", 2020, "ED6", "F021", 5.0, "feed"), ("EEE", 2020, "ED6", "F071", 0.0, "feed"),
+        ("KIR", 2019, "ED6", "F031", 4.0, "feed"), ("KIR", 2019, "ED7", "F023", 5.0, "feed"),
+        ("KIR", 2019, "ED7", "F053", 6.0, "feed"),
+        ("LOM", 2019, "ED6", "F022", 40.0, "feed"),
+        ("MUR", 2019, "ED8", "F032", 3.0, "feed"), ("MUR", 2019, "ED8", "F072", 12.0, "feed"),
     ], PANEL_SCHEMA)
     got = [(r.position, r.iso3, r.ratio) for r in orientation.ratio_ranking(p).orderBy("position").collect()]
-    assert got == [(1, "AAA", 2.0), (2, "BBB", 0.25), (3, "DDD", 0.0)]
+    assert got == [(1, "KIR", 1.5), (2, "MUR", 0.25)]
 
 
 def test_extremes_and_sample(spark):

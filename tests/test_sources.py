@@ -63,3 +63,17 @@ def test_register_requires_columns(spark):
     df = spark.createDataFrame([(2020, "x")], "anio int, tipo_univ string")
     with pytest.raises(DataCheckError):
         register.ingest_register(df)
+
+
+def test_sdmx_csv_files_with_different_column_orders(spark, tmp_path):
+    # Made-up extracts: the second one swaps columns and adds one.
+    (tmp_path / "grad_field__aaaaaaaaaa__20240101T1000.csv").write_text(
+        "DATAFLOW,freq,unit,isced11,iscedf13,sex,geo,TIME_PERIOD,OBS_VALUE,OBS_FLAG\n"
+        "FEED:GRAD_FIELD(1.0),A,NR,ED6,F011,T,AA,2020,5,\n")
+    (tmp_path / "grad_field__bbbbbbbbbb__20240101T1000.csv").write_text(
+        "geo,LAST UPDATE,TIME_PERIOD,OBS_VALUE,DATAFLOW,freq,unit,isced11,iscedf13,sex,OBS_FLAG\n"
+        "BB,01/01/24,2021,7,FEED:GRAD_FIELD(1.0),A,NR,ED7,F021,F,p\n")
+    rows = feed.read_sdmx_csv(spark, str(tmp_path)).orderBy("geo").collect()
+    assert [(r.geo, r.time_period, r.obs_value, r.isced11, r.iscedf13, r.sex, r.obs_flag, r.dataflow) for r in rows] == [
+        ("AA", "2020", "5", "ED6", "F011", "T", None, "FEED:GRAD_FIELD(1.0)"),
+        ("BB", "2021", "7", "ED7", "F021", "F", "p", "FEED:GRAD_FIELD(1.0)")]
