@@ -19,14 +19,17 @@ def latest_common_year(panel: DataFrame, countries: list[str] | None = None) ->
 def zero_filled_long(sums: DataFrame, row_key: str, column_key: str, value: str) -> DataFrame:
     """Every ``row_key`` with every ``column_key`` present in ``sums``; absent pairs get 0.
 
-    The column values present are one collected set (a scalar subquery over the distinct
-    values, bounded by the column's domain), exploded per row key and left-joined back
-    on the full pair key, so no cross join and no driver round trip is involved.
+    Each row key's values become one map, and the keys of all maps are the columns present, so
+    the source is read once. Both are bounded by the domains of the keys (countries, years,
+    fields), not by the data.
     """
-    present = sums.select(F.collect_set(column_key)).scalar()
-    grid = sums.select(row_key).distinct().select(row_key, F.explode(present).alias(column_key))
-    return grid.join(sums.select(row_key, column_key, value), [row_key, column_key], "left").select(
-        row_key, column_key, F.coalesce(F.col(value), F.lit(0)).alias(value)
+    cell = F.when(F.col(column_key).isNotNull(), F.struct(column_key, value))
+    rows = sums.groupBy(row_key).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
+    keys = F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy()))
+    grid = rows.withColumn("_present", F.array_distinct(keys)).select(
+        row_key, "_cells", F.explode("_present").alias(column_key))
+    return grid.select(
+        row_key, column_key, F.coalesce(F.try_element_at("_cells", F.col(column_key)), F.lit(0)).alias(value)
     )
 
 

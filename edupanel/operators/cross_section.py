@@ -57,6 +57,37 @@ def field_cross_sections(panel_year: DataFrame, indicators: DataFrame, field_cod
     )
 
 
+def development_association(panel_year: DataFrame, sections: DataFrame) -> DataFrame:
+    """How each field's share of a country's graduates goes with its wealth and development.
+
+    ``sections`` holds the rows of ``field_cross_sections`` and ``panel_year`` the panel rows of the
+    same year, whose sum per country is the whole. Per field and indicator (the logarithm of GDP
+    per capita, and HDI): countries used, Pearson's correlation and the least-squares line
+    ``share = intercept + slope * x``. Fewer than two countries or equal indicator values give
+    no line; equal shares give a flat line and no correlation.
+    """
+    totals = panel_year.groupBy("iso3").agg(F.sum("graduates").alias("total"))
+    shares = sections.join(totals, "iso3").select(
+        "iscedf_narrow", (safe_div("graduates", "total") * F.lit(100.0)).alias("share"),
+        F.inline(F.array(F.struct(F.lit("gdp_pc_ppp").alias("indicator"), F.ln("gdp_pc_ppp").alias("x")),
+                         F.struct(F.lit("hdi").alias("indicator"), F.col("hdi").alias("x")))),
+    )
+    used = F.col("share").isNotNull() & F.col("x").isNotNull() & ~F.isnan("x")
+    pairs = shares.withColumns({"share": F.when(used, F.col("share")), "x": F.when(used, F.col("x"))})
+    fitted = pairs.groupBy("iscedf_narrow", "indicator").agg(
+        F.count("x").alias("countries"),
+        # Not F.corr, which divides by zero for equal values.
+        safe_div(F.regr_sxy("share", "x"), F.sqrt(F.regr_sxx("share", "x") * F.regr_syy("share", "x"))).alias("r"),
+        F.regr_slope("share", "x").alias("b"), F.regr_intercept("share", "x").alias("a"),
+        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("share") < F.max("share")).alias("share_varies"),
+    )
+    return fitted.select(
+        "iscedf_narrow", "indicator", "countries",
+        F.when(F.col("x_varies") & F.col("share_varies"), F.col("r")).alias("correlation"),
+        F.when(F.col("x_varies"), F.col("b")).alias("slope"), F.when(F.col("x_varies"), F.col("a")).alias("intercept"),
+    )
+
+
 def field_trend(panel: DataFrame, indicators: DataFrame, field_codes: DataFrame, country: str) -> DataFrame:
     """One country's defined fields per year, per 1,000 inhabitants, ordered by volume."""
     rows = defined_fields(panel.where(F.col("iso3") == F.lit(country)), field_codes)

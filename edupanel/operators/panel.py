@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import NARROW_CODE, code_level, plain_number, strict_year
-from edupanel.sources import feed as feed_source
 
 PANEL_COLUMNS = ["iso3", "year", "isced_level", "iscedf_narrow", "graduates", "source"]
 PANEL_KEY = ["iso3", "year", "isced_level", "iscedf_narrow", "source"]
@@ -14,41 +13,46 @@ PANEL_LEVELS = ("ED6", "ED7", "ED8")
 FEED_START_YEAR = 2014
 
 
-def feed_scope(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
+def feed_scope(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR,
+               sexes=("T",), **dimensions) -> DataFrame:
     """Current snapshot lines in the panel's scope, with parsed year and value and iso3.
 
-    Scope: annual head counts (freq A, unit NR) of ED6 to ED8, both sexes, from
-    ``start_year``, for geographies in ``geo_codes`` (aggregates have no entry). The
-    simple predicates reach the Parquet scan; the geography lookup is broadcast.
+    Scope: annual head counts (freq A, unit NR) of ED6 to ED8, both sexes together, from
+    ``start_year``, for geographies in ``geo_codes`` (aggregates have no entry). ``dimensions``
+    may give exact values for ``isced11``, ``iscedf13`` or ``geo``; an empty list or None
+    means all. The simple predicates reach the Parquet scan.
     """
-    scoped = snapshot_lines.where(
-        (F.col("freq") == "A") & (F.col("unit") == "NR")
-        & F.col("isced11").isin(list(PANEL_LEVELS)) & (F.col("sex") == "T")
-    ).withColumns({
+    scoped = snapshot_lines.where((F.col("freq") == "A") & (F.col("unit") == "NR") & F.col("sex").isin(list(sexes)))
+    for name, values in {"isced11": PANEL_LEVELS, **dimensions}.items():
+        if values:
+            scoped = scoped.where(F.col(name).isin(list(values)))
+    dated = scoped.withColumns({
         "year": strict_year("time_period"),
         "graduates": plain_number("obs_value"),
     }).where(F.col("year") >= F.lit(start_year))
-    geos = geo_codes.select("geo", "iso3")
-    return scoped.join(geos, "geo", "inner")
+    return dated.join(geo_codes.select("geo", "iso3"), "geo", "inner")
 
 
-def feed_cells(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
-    """One reported value per panel cell from the feed, before clamping.
+def reported_cells(scope: DataFrame, code_pattern: str = NARROW_CODE) -> DataFrame:
+    """One reported value per country, year, level, field code and sex of ``feed_scope``.
 
-    Keeps narrow codes with a value. Repeated lines and re-landed files collapse, and of
-    two current queries reporting the same cell the newer snapshot wins. This is one
-    aggregation on the full cell key, so a hot geography does not skew it.
+    Keeps lines that have a value and a code of the given pattern. Repeated lines and re-landed
+    files collapse, and of two current queries reporting the same cell the newer snapshot
+    wins. This is one aggregation on the full cell key, so a hot geography does not skew it.
     """
-    kept = feed_scope(snapshot_lines, geo_codes, start_year).where(
-        F.col("graduates").isNotNull() & F.coalesce(F.col("iscedf13").rlike(NARROW_CODE), F.lit(False))
-    )
-    return kept.groupBy(
-        "iso3", "year", F.col("isced11").alias("isced_level"), F.col("iscedf13").alias("iscedf_narrow")
-    ).agg(
+    kept = scope.where(F.col("graduates").isNotNull() & F.coalesce(F.col("iscedf13").rlike(code_pattern), F.lit(False)))
+    return kept.groupBy("iso3", "year", F.col("isced11").alias("isced_level"), F.col("iscedf13").alias("code"), "sex").agg(
         F.max_by("graduates", F.struct("snapshot_at", "fingerprint", "landed_at", "file_id")).alias("reported")
     )
 
 
+def feed_cells(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR,
+               **dimensions) -> DataFrame:
+    """One reported value per panel cell from the feed, before clamping: narrow codes, both sexes."""
+    cells = reported_cells(feed_scope(snapshot_lines, geo_codes, start_year, **dimensions))
+    return cells.select("iso3", "year", "isced_level", F.col("code").alias("iscedf_narrow"), "reported")
+
+
 def clamp_cells(cells: DataFrame) -> DataFrame:
     """The feed part of the panel from ``feed_cells``: negative counts clamped to 0, source 'feed'."""
     return cells.select(
@@ -63,11 +67,6 @@ def negative_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("reported") < 0).select("iso3", "year", "isced_level", "iscedf_narrow", "reported")
 
 
-def clamped_negatives(feed_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR) -> DataFrame:
-    """Feed cells kept by the panel whose reported count was negative, with that value."""
-    return negative_cells(feed_cells(feed_source.current_snapshot_lines(feed_lines), geo_codes, start_year))
-
-
 def register_panel(fields: DataFrame, iso3: str) -> DataFrame:
     """The register part of the panel: graduates by field under one country code."""
     return fields.select(

@@ -72,6 +72,14 @@ def field_cross_sections(spark: SparkSession, tables_dir: str, year: int | None
     )
 
 
+def development_association(spark: SparkSession, tables_dir: str, year: int | None = None, min_countries: int = 8,
+                            focus: str = inputs.FOCUS_ISO3) -> DataFrame:
+    """Per field: how its share of graduates goes with GDP per capita and HDI across countries."""
+    return cross_section.development_association(
+        orientation.in_year(inputs.panel(spark, tables_dir), year, focus),
+        field_cross_sections(spark, tables_dir, year, min_countries, focus))
+
+
 def field_trend_per_capita(spark: SparkSession, tables_dir: str, country: str = inputs.FOCUS_ISO3) -> DataFrame:
     """One country's defined fields per year per 1,000 inhabitants, ordered by volume."""
     p = inputs.panel(spark, tables_dir)
@@ -207,6 +215,24 @@ SELECT k.iscedf_narrow, k.iso3, k.graduates, k.graduates / nullif(i.population,
 FROM k LEFT JOIN indicators i ON k.iso3 = i.iso3 AND k.year = i.year
 WHERE k.countries >= 8"""
 
+DEVELOPMENT_ASSOCIATION_SQL = "WITH sections AS (" + FIELD_CROSS_SECTIONS_SQL + "), " + PANEL_CTES_SQL + f""",
+t AS (SELECT iso3, sum(graduates) AS total FROM panel WHERE year = {_FOCUS_YEAR_SQL} GROUP BY iso3),
+x AS (SELECT iscedf_narrow, 'gdp_pc_ppp' AS indicator, graduates / nullif(total, 0) * 100 AS share,
+        CASE WHEN gdp_pc_ppp > 0 THEN ln(gdp_pc_ppp) END AS x FROM sections JOIN t USING (iso3)
+      UNION ALL SELECT iscedf_narrow, 'hdi', graduates / nullif(total, 0) * 100, hdi FROM sections JOIN t USING (iso3)),
+m AS (SELECT iscedf_narrow, indicator, avg(x) AS mx, avg(share) AS my FROM x
+      WHERE x IS NOT NULL AND share IS NOT NULL GROUP BY ALL),
+r AS (SELECT iscedf_narrow, indicator, count(x + share) AS countries, any_value(mx) AS mx, any_value(my) AS my,
+        sum((x - mx) * (share - my)) AS sxy,
+        CASE WHEN min(x) FILTER (WHERE share IS NOT NULL) < max(x) FILTER (WHERE share IS NOT NULL)
+             THEN sum((x - mx) * (x - mx)) FILTER (WHERE share IS NOT NULL) END AS sxx,
+        CASE WHEN min(share) FILTER (WHERE x IS NOT NULL) < max(share) FILTER (WHERE x IS NOT NULL)
+             THEN sum((share - my) * (share - my)) FILTER (WHERE x IS NOT NULL) END AS syy
+      FROM x LEFT JOIN m USING (iscedf_narrow, indicator) GROUP BY ALL)
+SELECT iscedf_narrow, indicator, countries, sxy / sqrt(sxx * syy) AS correlation, sxy / sxx AS slope,
+  my - sxy / sxx * mx AS intercept
+FROM r"""
+
 FIELD_TREND_PER_CAPITA_SQL = "WITH " + INDICATORS_CTES_SQL + """,
 s AS (SELECT iscedf_narrow, iso3, year, sum(graduates) AS graduates FROM panel
       WHERE iso3 = 'MIW' AND iscedf_narrow IN (SELECT iscedf_narrow FROM field_codes WHERE tipo = 'disciplina')

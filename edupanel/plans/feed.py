@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edupanel.operators import panel as panel_ops
+from edupanel.operators import feed_checks, panel as panel_ops
 from edupanel.plans import inputs
+from edupanel.plans.reuse import written_once
 from edupanel.sources import feed
 
 
@@ -43,8 +44,24 @@ def clamped_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country: feed cells and years by code level, and its coverage status."""
-    return panel_ops.coverage(inputs.current_feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
+    """Per country: feed cells and years by code level, and its coverage status; written as CSV."""
+    return written_once(spark, "coverage", tables_dir, ["feed_rows", "geo_codes"], lambda: panel_ops.coverage(
+        inputs.current_feed_lines(spark, tables_dir), inputs.geo_codes(spark, tables_dir)).coalesce(1), csv=True)
+
+
+def gender_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Women's share of graduates per country, year, level and narrow field."""
+    return feed_checks.gender_gap(inputs.current_snapshot(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
+
+
+def field_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broad fields' reported graduates against the sum of their narrow fields."""
+    return feed_checks.field_reconciliation(inputs.current_snapshot(spark, tables_dir), inputs.geo_codes(spark, tables_dir))
+
+
+def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that each snapshot of a feed query added, dropped and revised against the one before."""
+    return feed_checks.revisions(inputs.feed_lines(spark, tables_dir))
 
 
 def coverage_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +151,47 @@ SELECT *, CASE WHEN celdas_narrow > 0 THEN 'narrow' WHEN celdas_broad > 0 THEN '
   AS cobertura
 FROM cov"""
 
+GENDER_GAP_SQL = "WITH " + CURRENT_LINES_SQL + r""",
+s AS (SELECT g.iso3, o.year, o.isced_level, o.iscedf13 AS iscedf_narrow, o.sex,
+        greatest(arg_max(o.graduates, o.snapshot_at), 0) AS n
+      FROM feed_obs o JOIN geo_codes g USING (geo)
+      WHERE o.sex IN ('F', 'M') AND o.isced_level IN ('ED6', 'ED7', 'ED8') AND o.year >= 2014
+        AND o.graduates IS NOT NULL AND regexp_matches(o.iscedf13, '^F[0-9]{3}$') GROUP BY ALL),
+w AS (PIVOT s ON sex IN ('F', 'M') USING max(n) GROUP BY iso3, year, isced_level, iscedf_narrow)
+SELECT iso3, year, isced_level, iscedf_narrow, F AS women, M AS men, F / nullif(F + M, 0) * 100 AS women_share FROM w"""
+
+FIELD_RECONCILIATION_SQL = "WITH " + FEED_SCOPE_SQL + r""",
+v AS (SELECT iso3, year, isced11 AS isced_level, iscedf13 AS code, arg_max(graduates, snapshot_at) AS n
+      FROM feed_scope WHERE graduates IS NOT NULL GROUP BY ALL),
+b AS (SELECT iso3, year, isced_level, code AS broad, n FROM v WHERE regexp_matches(code, '^F[0-9]{2}$')),
+d AS (SELECT iso3, year, isced_level, substr(code, 1, 3) AS broad, sum(n) AS n, count(*) AS fields
+      FROM v WHERE regexp_matches(code, '^F[0-9]{3}$') GROUP BY ALL)
+SELECT iso3, year, isced_level, broad, b.n AS broad_total, d.n AS narrow_sum, coalesce(d.fields, 0) AS narrow_fields,
+  b.n - d.n AS gap
+FROM b FULL JOIN d USING (iso3, year, isced_level, broad)"""
+
+# Each snapshot full-joined with the one before it, cell by cell.
+FEED_REVISIONS_SQL = "WITH " + CURRENT_LINES_SQL + r""",
+one_file AS (SELECT file_name, min(file_id) AS file_id FROM feed_rows GROUP BY file_name),
+all_lines AS (
+  SELECT DISTINCT fingerprint, strptime(stamp, '%Y%m%dT%H%M') AS taken, geo, time_period, isced11, iscedf13, sex,
+    CASE WHEN regexp_matches(trim(obs_value), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(obs_value) AS DOUBLE) END AS n
+  FROM feed_parts JOIN one_file USING (file_name, file_id)),
+snaps AS (SELECT fingerprint, taken, lag(taken) OVER (PARTITION BY fingerprint ORDER BY taken) AS previous,
+            lead(taken) OVER (PARTITION BY fingerprint ORDER BY taken) AS following
+          FROM (SELECT DISTINCT fingerprint, taken FROM all_lines)),
+new AS (SELECT e.*, s.previous FROM all_lines e JOIN snaps s USING (fingerprint, taken)),
+old AS (SELECT e.* EXCLUDE (taken), s.following AS taken FROM all_lines e JOIN snaps s USING (fingerprint, taken) WHERE s.following IS NOT NULL),
+pairs AS (SELECT fingerprint, taken, new.n AS n, old.n AS o, new.geo IS NOT NULL AS is_new, old.geo IS NOT NULL AS is_old
+          FROM (SELECT *, concat_ws('|', geo, time_period, isced11, iscedf13, sex) AS cell FROM new) new
+          FULL JOIN (SELECT *, concat_ws('|', geo, time_period, isced11, iscedf13, sex) AS cell FROM old) old
+          USING (fingerprint, taken, cell))
+SELECT fingerprint, taken AS snapshot_at, any_value(s.previous) AS previous_at, count(*) FILTER (WHERE is_new) AS cells,
+  count(*) FILTER (WHERE is_new AND NOT is_old) AS added, count(*) FILTER (WHERE is_old AND NOT is_new) AS dropped,
+  count(*) FILTER (WHERE is_new AND is_old AND n IS DISTINCT FROM o) AS revised,
+  max(abs(n - o)) FILTER (WHERE is_new AND is_old) AS largest_change
+FROM pairs JOIN snaps s USING (fingerprint, taken) GROUP BY fingerprint, taken"""
+
 COVERAGE_STATUS_SUMMARY_SQL = "WITH c AS (" + BUILD_COVERAGE_SQL + """)
 SELECT cobertura, count(*) AS countries, string_agg(iso3, ',' ORDER BY iso3) AS iso3_list
 FROM c GROUP BY cobertura"""
@@ -145,8 +203,9 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from edupanel.sources.tables import table_path
     from edupanel.streaming import feed_stream
 
-    # A glob, so that the file source accepts the table whether it is one file or a folder.
-    return feed_stream.ingest(spark, table_path(tables_dir, "feed_rows") + "*")
+    # A glob of exactly this name, so that the file source accepts a single file as well as a folder.
+    path = table_path(tables_dir, "feed_rows")
+    return feed_stream.ingest(spark, f"{path[:-1]}[{path[-1]}]")
 
 # The stream's final table equals the batch view of the current observations.
 INGEST_FEED_STREAM_SQL = FEED_OBSERVATIONS_SQL

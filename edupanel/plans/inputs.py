@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from edupanel.operators import crosswalk, enrich, panel as panel_ops, register
 from edupanel.plans.reuse import written_once
 from edupanel.sources import feed, hdi, indicators
-from edupanel.sources.register import lower_register
-from edupanel.sources.tables import read_table
+from edupanel.sources.register import lower_register, register_source
+from edupanel.sources.tables import read_table, table_path
 
 # The register's country: it has indicator rows but no feed rows.
 REGISTER_ISO3 = "MIW"
@@ -47,7 +47,12 @@ def indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct current feed lines (newest snapshot per query), written once per application."""
     return written_once(spark, "current_feed_lines", tables_dir, ["feed_rows"],
-                        lambda: feed.current_lines(feed_lines(spark, tables_dir)))
+                        lambda: feed.current_lines(feed_lines(spark, tables_dir)), scratch=True)
+
+
+def current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each query's newest snapshot as landed, repeats included."""
+    return feed.current_snapshot_lines(feed_lines(spark, tables_dir))
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,10 +69,18 @@ def branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
-    """Register graduates by year, level and narrow field, planned from the raw register."""
+    """Register graduates by year, level and narrow field, planned from the raw register if it has
+    landed, else from the tidy one; without either there are no rows."""
+    kind, found = register_source(spark, table_path(tables_dir, "register_rows"), table_path(tables_dir, "register_tidy"))
+    if kind == "none":
+        return spark.createDataFrame([], "year int, isced_level string, iscedf_narrow string, graduates bigint")
+    mapping = discipline_map(spark, tables_dir)
+    if kind == "tidy":  # it names no branches, so the mapping's own are taken as known
+        counted = found.withColumn("graduates", F.coalesce("graduates", F.lit(0)))
+        return crosswalk.apply(counted, mapping, min_confidence=min_confidence,
+                               branches=mapping.select(F.col("spu_rama").alias("branch")))
     rows = register_rows(spark, tables_dir)
-    tidy = register.by_level(rows)
-    return crosswalk.apply(tidy, discipline_map(spark, tables_dir), min_confidence=min_confidence,
+    return crosswalk.apply(register.by_level(rows), mapping, min_confidence=min_confidence,
                            branches=rows.select(F.col("discip_ocde").alias("branch")),
                            disciplines=register.mapped_disciplines(rows))
 
@@ -75,19 +88,19 @@ def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence:
 def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
     """Register graduates by narrow field through the validated crosswalk, written once per
     application and threshold."""
-    return written_once(spark, "register_fields", tables_dir, ["register_rows", "discipline_map"],
+    return written_once(spark, "register_fields", tables_dir, ["register_rows", "register_tidy", "discipline_map"],
                         lambda: register_fields_frame(spark, tables_dir, min_confidence), params=(min_confidence,))
 
 
 # Landed tables each shared table is computed from.
-PANEL_INPUTS = ["feed_rows", "geo_codes", "register_rows", "discipline_map"]
+PANEL_INPUTS = ["feed_rows", "geo_codes", "register_rows", "register_tidy", "discipline_map"]
 INDICATOR_INPUTS = PANEL_INPUTS + ["indicator_pages", "hdi_wide"]
 
 
 def feed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reported value per feed panel cell, before clamping, written once per application."""
     return written_once(spark, "feed_cells", tables_dir, ["feed_rows", "geo_codes"], lambda: panel_ops.feed_cells(
-        feed.current_snapshot_lines(feed_lines(spark, tables_dir)), geo_codes(spark, tables_dir)))
+        current_snapshot(spark, tables_dir), geo_codes(spark, tables_dir)), scratch=True)
 
 
 def build_panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edupanel.operators import enrich, panel as panel_ops, register, register_tables
 from edupanel.plans import comparative, feed as feed_plans, inputs, lookups, register as register_plans
-from edupanel.session import run_folder
+from edupanel.session import delete_at_exit, run_folder
 from edupanel.sinks.publish import Table, publish_bundle, run_concurrently, write_csv, write_parquet
-from edupanel.sources import indicators as indicator_source
+from edupanel.sources import feed, indicators as indicator_source
 
 log = logging.getLogger("edupanel.jobs")
 
@@ -72,11 +73,10 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     enriched_back = spark.read.parquet(f"{out}/enriched_panel")
 
     bundle = [
-        Table("panel", published, PANEL_DESCRIPTIONS["panel"]),
-        Table("indicators", ind, PANEL_DESCRIPTIONS["indicators"]),
-        Table("enriched_panel", enriched_back, PANEL_DESCRIPTIONS["enriched_panel"]),
-        Table("coverage", spark.read.option("header", True).schema(coverage.schema).csv(f"{out}/csv/coverage"),
-              PANEL_DESCRIPTIONS["coverage"]),
+        Table("panel", published, PANEL_DESCRIPTIONS["panel"], written_at=f"{out}/panel"),
+        Table("indicators", ind, PANEL_DESCRIPTIONS["indicators"], written_at=f"{out}/indicators"),
+        Table("enriched_panel", enriched_back, PANEL_DESCRIPTIONS["enriched_panel"], written_at=f"{out}/enriched_panel"),
+        Table("coverage", coverage, PANEL_DESCRIPTIONS["coverage"]),
         Table("field_orientation", lookups.field_orientation(spark, tables_dir), PANEL_DESCRIPTIONS["field_orientation"]),
         Table("discipline_orientation", lookups.discipline_orientation(spark, tables_dir),
               PANEL_DESCRIPTIONS["discipline_orientation"]),
@@ -89,6 +89,41 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return publish_bundle(spark, bundle, f"{out}/bundle")
 
 
+def build_and_publish_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole panel job; returns the published panel."""
+    manifest = build_panel_job(spark, tables_dir, out_dir)
+    path = manifest.where(F.col("table_name") == "panel").first().path
+    return spark.read.parquet(path).select(*panel_ops.PANEL_COLUMNS)
+
+
+def panel_from_landed_files(spark: SparkSession, tables_dir: str, landing: str, levels=panel_ops.PANEL_LEVELS,
+                            fields=None, geos=None, start_year: int = panel_ops.FEED_START_YEAR,
+                            out_dir: str | None = None) -> DataFrame:
+    """The panel from a folder of landed feed extracts (CSV) instead of the table of their lines.
+
+    ``levels``, ``fields`` and ``geos`` (values of the feed; None or an empty list means all) and the
+    first year limit the feed's part. The register's part comes from the raw register in
+    ``tables_dir``, else from the tidy one, else it is empty. Writes the geographies without ISO3
+    code and the panel, partitioned by year, and logs how many negative counts became 0.
+    """
+    out = _out(spark, out_dir, "landed_panel")
+    codes = inputs.geo_codes(spark, tables_dir)
+    lines_path, cells_path = run_folder(spark, "landed_lines"), run_folder(spark, "landed_cells")
+    feed.current_lines(feed.read_sdmx_csv(spark, landing)).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    panel_ops.feed_cells(lines, codes, start_year, isced11=levels, iscedf13=fields, geo=geos).write.parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
+    for scratch in (lines_path, cells_path):
+        delete_at_exit(spark, scratch)
+
+    unmapped = write_parquet(panel_ops.unmapped_geos(feed.parsed(lines), codes), f"{out}/unmapped_geos")
+    log.warning("feed geographies without ISO3 code (dropped): %d, listed in %s/unmapped_geos", unmapped, out)
+    log.warning("feed cells with a negative count set to 0: %d", panel_ops.negative_cells(cells).count())
+    register_part = panel_ops.register_panel(inputs.register_fields(spark, tables_dir), inputs.REGISTER_ISO3)
+    write_parquet(panel_ops.union_sources(panel_ops.clamp_cells(cells), register_part), f"{out}/panel", ("year",))
+    return spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
+
+
 def publish_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the comparative bundle; one manifest row per published table."""
     return build_panel_job(spark, tables_dir).select("table_name", "rows", "description")

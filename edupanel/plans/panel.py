@@ -10,6 +10,7 @@ from edupanel.operators import enrich, quality
 from edupanel.plans import inputs
 from edupanel.plans.feed import FEED_SCOPE_SQL
 from edupanel.plans.indicators import INDICATOR_CTES_SQL
+from edupanel.plans.reuse import written_once
 from edupanel.plans.register import REGISTER_LEVEL_CTES_SQL
 
 
@@ -34,7 +35,8 @@ def build_enriched_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing indicator cells per country, for countries with a gap."""
-    return enrich.missing_by_entity(build_indicators(spark, tables_dir))
+    return written_once(spark, "indicator_gaps", tables_dir, inputs.INDICATOR_INPUTS,
+                        lambda: enrich.missing_by_entity(inputs.panel_indicators(spark, tables_dir)))
 
 
 def panel_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

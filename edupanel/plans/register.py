@@ -116,10 +116,11 @@ def compare_period_top(spark: SparkSession, tables_dir: str, n: int = 10, span:
 
 def register_source_fallback(spark: SparkSession, tables_dir: str, tidy_path: str | None = None) -> DataFrame:
     """Graduates by discipline, year and level from the raw register if present, else from a
-    tidy register file, else no rows. Adds ``input_kind`` naming the branch taken."""
+    tidy register file (by default the landed ``register_tidy``), else no rows. Adds ``input_kind`` naming the branch taken."""
     from pyspark.sql import functions as F
 
-    kind, df = register_source(spark, table_path(tables_dir, "register_rows"), tidy_path)
+    kind, df = register_source(spark, table_path(tables_dir, "register_rows"),
+                               tidy_path or table_path(tables_dir, "register_tidy"))
     if kind == "raw":
         from edupanel.sources.register import lower_register
 

@@ -20,7 +20,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from edupanel.session import path_exists, run_folder
+from edupanel.session import delete_at_exit, path_exists, run_folder
 from edupanel.sources.tables import table_path
 
 # (application id, table kind, tables folder, parameters, input signature) -> written path and schema.
@@ -51,13 +51,15 @@ def input_signature(spark: SparkSession, tables_dir: str, tables: list[str]) ->
 
 
 def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[str],
-                 build: Callable[[], DataFrame], params: tuple = (), partition_by: tuple = ()) -> DataFrame:
+                 build: Callable[[], DataFrame], params: tuple = (), partition_by: tuple = (),
+                 csv: bool = False, scratch: bool = False) -> DataFrame:
     """The table ``build()`` computes, written once per application and input state.
 
     The first call writes ``build()`` as Parquet to a new folder under the shared
     checkpoint root; later calls with the same inputs read that folder. If the folder
     has gone (the checkpoint root was cleared), the table is built again. ``partition_by``
-    names columns to partition the written table by.
+    names columns to partition the written table by; ``csv`` writes CSV with a header row
+    instead. A ``scratch`` table only serves other tables, so its folder goes when the application ends.
     """
     key = (spark.sparkContext.applicationId, kind, tables_dir.rstrip("/"), params,
            input_signature(spark, tables_dir, tables))
@@ -67,10 +69,14 @@ def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[s
             df = build()
             path = run_folder(spark, f"shared/{kind}")
             rows = df.hint("rebalance", *partition_by) if partition_by else df  # few files per folder
-            rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+            writer = rows.write.mode("errorifexists").partitionBy(*partition_by).option("header", True)
+            writer.format("csv" if csv else "parquet").save(path)
+            if scratch:
+                delete_at_exit(spark, path)
             schema = df.schema
             _WRITTEN[key] = path, schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)  # partition columns in their place
+    reader = spark.read.schema(schema).option("header", True).format("csv" if csv else "parquet")
+    return reader.load(path).select(*schema.names)  # partition columns in their place
 
 
 def forget() -> None:

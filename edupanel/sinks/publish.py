@@ -19,15 +19,16 @@ class Table:
     frame: DataFrame
     description: str
     partition_by: tuple[str, ...] = ()
+    written_at: str | None = None  # the frame is already read from here, so it is listed, not written again
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=()) -> int:
     """Overwrite ``path`` with ``df`` as Parquet; return the rows written (counted in the same pass)."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        rows = rows.hint("rebalance", *partition_by)  # few files per folder
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return int(obs.get["rows"])
 
 
@@ -68,8 +69,8 @@ def publish_bundle(spark: SparkSession, tables: list[Table], out_dir: str,
     """
 
     def publish(t: Table) -> tuple[str, int, str, str]:
-        path = f"{out_dir}/{t.name}"
-        rows = write_parquet(t.frame, path, t.partition_by)
+        path = t.written_at or f"{out_dir}/{t.name}"
+        rows = t.frame.count() if t.written_at else write_parquet(t.frame, path, t.partition_by)
         log.info("published %s: %d rows at %s", t.name, rows, path)
         return t.name, rows, t.description, path
 

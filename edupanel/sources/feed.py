@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edupanel.functions.checks import DataCheckError
 from edupanel.functions.expr import plain_number, strict_year
+from edupanel.session import run_folder
 from edupanel.sources.tables import enforce_columns
 
 # File names look like `grad_field__<fingerprint>__<YYYYMMDDTHH00>.csv`.
@@ -164,31 +165,44 @@ def slice_observations(obs: DataFrame, start_year: int | None = 2014, end_year:
     return obs.where(cond)
 
 
+# Header names that a file may lack.
+OPTIONAL_HEADER = ("DATAFLOW", "OBS_FLAG")
+
+
 def read_sdmx_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed SDMX-CSV extract files as feed lines, binding columns by each file's own header.
 
-    ``path`` is a folder or glob of files named ``<prefix>__<fingerprint>__<stamp>.csv``, which may
-    order their columns differently. The file name comes from the scan's ``_metadata`` column, the
-    landing time from the file's modification time, and a stable ``file_id`` from a hash of path and
-    time. Columns beyond the SDMX header (such as ``LAST UPDATE``) are ignored.
+    ``path`` is a folder (with any sub-folders) or glob of files named
+    ``<prefix>__<fingerprint>__<stamp>.csv``, which may order their columns differently. The file name
+    comes from the scan's ``_metadata`` column, the landing time from the file's modification time, and a
+    stable ``file_id`` from a hash of path and time. Columns beyond the SDMX header (such as
+    ``LAST UPDATE``) are ignored. A file without a needed column fails: at once if its first line is
+    recognisable as a header, else when its rows are read.
     """
-    text = spark.read.text(path)
-    names = F.transform(F.split(F.regexp_replace("value", '[\\uFEFF"\\r]', ""), ","), F.trim)
-    headers = text.select(F.col("_metadata.file_path").alias("_path"), names.alias("_header")) \
-        .where(F.array_contains("_header", "TIME_PERIOD") & F.array_contains("_header", "OBS_VALUE")).distinct()
-    layouts = [r[0] for r in headers.select("_header").distinct().collect()]  # a few column orders
-    required = [h for h in SDMX_HEADER if h not in ("OBS_FLAG", "DATAFLOW")]
-    missing = sorted({h for layout in layouts or [[]] for h in required if h not in layout})
-    if missing:
-        raise DataCheckError(f"SDMX-CSV header lacks {missing}")
-    width = max(map(len, layouts))
-    raw = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).option("encoding", "UTF-8").csv(path)
+    files = spark.read.option("recursiveFileLookup", True)
+    names = F.transform(F.split(F.regexp_replace("value", '[\\uFEFF"\\r]', ""), ","), lambda name: F.trim(name))
+    known = F.array(*[F.lit(h) for h in SDMX_HEADER])
+    needed = F.array(*[F.lit(h) for h in SDMX_HEADER if h not in OPTIONAL_HEADER])
+    # A header line holds column names as cells; no observation does.
+    found = files.text(path).select(F.col("_metadata.file_path").alias("_path"), names.alias("_header")) \
+        .where(F.arrays_overlap("_header", known)).distinct()
+    headers_path = run_folder(spark, "csv_headers")
+    found.write.parquet(headers_path)  # one small row per file, read again below
+    headers = spark.read.schema("_path string, _header array<string>").parquet(headers_path)
+    width, missing = headers.agg(
+        F.max(F.size("_header")), F.array_distinct(F.flatten(F.collect_set(F.array_except(needed, "_header"))))).first()
+    if width is None or missing:
+        raise DataCheckError(f"SDMX-CSV header lacks {sorted(missing) or 'every column'}")
+
+    raw = files.schema(", ".join(f"_c{i} string" for i in range(width))).option("escape", '"').csv(path)
     rows = raw.select(
         F.array(*raw.columns).alias("_values"), F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"),
-    ).join(headers, "_path")
+    ).join(headers, "_path", "left")
+    no_header = F.raise_error(F.concat(F.lit("no SDMX-CSV header in "), "_path")).cast("array<string>")
+    bound = rows.withColumn("_header", F.coalesce("_header", no_header))
     cols = [F.get("_values", F.array_position("_header", h).cast("int") - 1).alias(c) for h, c in SDMX_HEADER.items()]
-    return rows.select(
+    return bound.select(
         F.xxhash64("_path", "_mtime").alias("file_id"),
         "file_name",
         F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),

@@ -100,12 +100,12 @@ def indicator_values(pages: DataFrame) -> DataFrame:
     are kept. If the current page is quarantined, that indicator yields no rows.
     """
     chosen = newest_pages(pages)
-    current = with_envelope(pages.join(chosen, ["indicator", "page_id"], "left_semi")).where(
-        F.col("status") == "ok"
-    )
+    current = with_envelope(pages.join(chosen, ["indicator", "page_id"], "left_semi"))
+    # The status decides inside the expression: as a filter it would move below the join and
+    # decode every page ever landed.
     records = current.select(
         F.col("indicator").alias("page_indicator"),
-        F.inline(F.from_json(F.get_json_object("body", "$[1]"), RECORD_SCHEMA)),
+        F.inline(F.when(F.col("status") == "ok", F.from_json(F.get_json_object("body", "$[1]"), RECORD_SCHEMA))),
     )
     return records.where(F.length("countryiso3code") == 3).select(
         F.col("page_indicator").alias("indicator"),

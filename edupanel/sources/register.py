@@ -40,9 +40,9 @@ def lower_register(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(names[c]).cast(t).alias(c.lower()) for c, t in REGISTER_LAYOUT.items()])
 
 
-def read_tidy_register_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an already tidy register CSV by header name."""
-    raw = spark.read.option("header", True).csv(path)
+def read_tidy_register(spark: SparkSession, path: str) -> DataFrame:
+    """Read an already tidy register, Parquet or CSV with a header, by column name."""
+    raw = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.option("header", True).csv(path)
     present = {c.lower(): c for c in raw.columns}
     missing = [c for c in TIDY_REGISTER if c not in present]
     if missing:
@@ -56,7 +56,7 @@ def empty_tidy_register(spark: SparkSession) -> DataFrame:
 
 
 def register_source(spark: SparkSession, raw_path: str | None, tidy_path: str | None):
-    """Pick the register input: the raw table if present, else a tidy CSV, else nothing.
+    """Pick the register input: the raw table if present, else a tidy file, else nothing.
 
     Returns ``(kind, frame)`` with kind 'raw' (register rows), 'tidy' (graduates by
     discipline, year and level) or 'none' (an empty tidy frame).
@@ -64,5 +64,5 @@ def register_source(spark: SparkSession, raw_path: str | None, tidy_path: str |
     if raw_path and path_exists(spark, raw_path):
         return "raw", spark.read.parquet(raw_path)
     if tidy_path and path_exists(spark, tidy_path):
-        return "tidy", read_tidy_register_csv(spark, tidy_path)
+        return "tidy", read_tidy_register(spark, tidy_path)
     return "none", empty_tidy_register(spark)
