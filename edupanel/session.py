@@ -64,7 +64,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:
-    """Remove ``path``, a folder from ``run_folder``, when the driver's JVM ends."""
+    """Remove ``path``, a written folder from ``run_folder``, when the driver's JVM ends."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
 
