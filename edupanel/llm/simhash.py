@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.llm.components import connected_components
@@ -46,17 +46,19 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """doc_id and fingerprint (long) of every row."""
+                 text_column: str = "text", **others: Column) -> DataFrame:
+    """doc_id, fingerprint (long) and the string columns ``others`` of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py(), words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.int64()), *map(batch.column, names)],
+                                             ["doc_id", "fingerprint", *names])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(compute, "doc_id long, fingerprint long")
+    names = list(others)
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                       *[column.alias(name) for name, column in others.items()])
+    return rows.mapInArrow(compute, ", ".join(["doc_id long", "fingerprint long", *[f"{name} string" for name in names]]))
 
 
 def close_links(values: np.ndarray, flips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +108,15 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return lists.select("choice", "values").mapInArrow(verify, "a long, b long").where("a != b").distinct()
 
 
+def fingerprint_groups(rows: DataFrame, first: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """fingerprint, first and root of every distinct fingerprint of ``rows``: the aggregate ``first`` over its
+    rows, and the fingerprint that stands for all those linked with it."""
+    distinct = staged(rows.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return staged(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                  .withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
@@ -116,10 +127,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     smallest is taken. An empty table gives no rows; other columns are ignored.
     """
     rows = staged(fingerprints(docs, words, id_column, text_column), "fingerprints")
-    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    rooted = staged(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                    .withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+    rooted = fingerprint_groups(rows, F.min("doc_id"), max_bits)
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     components = rooted.join(components, "root").select("fingerprint", "component_id")
     return rows.join(components, "fingerprint").select(
@@ -128,11 +136,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group, the one with the smallest id, with its columns unchanged. A group
-    without ids keeps one of its rows."""
-    groups = near_duplicates(docs, words, max_bits, id_column, text_column)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .groupBy("component_id").agg(F.min("fingerprint").alias("fingerprint"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"))
-    kept = rows.join(first, rows.id.eqNullSafe(first.component_id), "left_semi")
-    return kept.dropDuplicates(["id"]).select("row.*")
+    """One document of each group, one with the smallest id, with its columns unchanged. A group without
+    ids keeps one of its rows, and different texts that share an id are grouped each by itself."""
+    digest = F.sha2(F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8"), 256)
+    rows = fingerprints(docs, words, id_column, text_column, digest=digest)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest"))
+    kept = fingerprint_groups(rows, first, max_bits).groupBy("root").agg(F.min("first").alias("first")) \
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"), digest.alias("digest"))
+    same = rows.id.eqNullSafe(kept.kept_id) & (rows.digest == kept.kept_text)
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

@@ -61,6 +61,13 @@ def test_near_copies(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_keep_one_row_of_each_group(spark):
+    other = "Seven engineers measured how the bridge moved while heavy trains crossed it at different speeds."
+    rows = [(1, PROSE), (1, other), (None, PROSE.replace("fog", "FOG")), (None, "one two three"), (None, "four five six"), (2, other)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[3], rows[4]])
+
+
 def test_text_statistics(docs, empty):
     for row in text_rules.quality_rules(docs).collect():
         words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in TEXTS if i == row.doc_id]
