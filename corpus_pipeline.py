@@ -7,6 +7,8 @@ written as Parquet and read back, so a lost executor never repeats an earlier st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,23 @@ from edupanel.llm.queries import END_ID, byte_tokenizer, read
 from edupanel.llm.staging import staged
 
 
-def keep_judged(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id ``judged`` (doc_id, kept) keeps. Rows that share an id are
-    judged together: they stay if one of them is kept. The order of columns stays."""
-    kept = judged.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def keep_judged(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps. Each row goes by its own verdict, also where rows share an id
+    or have none: a row is known by its id together with all that a verdict looks at. The order of columns stays."""
+    key = F.struct("doc_id", F.sha2(F.encode("text", "UTF-8"), 256).alias("digest"), "lang", "source")
+    kept = judge(docs.withColumn("row_key", key), id_column="row_key").where("kept")
+    kept = kept.select(F.col("doc_id").alias("kept_key")).distinct()
+    return docs.join(kept, key == F.col("kept_key"), "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules."""
-    return keep_judged(docs, text_rules.quality_rules(docs))
+    return keep_judged(docs, text_rules.quality_rules)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on them, accepts."""
-    return keep_judged(docs, weak_labels.classify_quality(docs))
+    return keep_judged(docs, weak_labels.classify_quality)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edupanel.llm import (components, encoding, exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash,
                           text_rules, token_files, weak_labels)
 
@@ -68,6 +69,15 @@ def test_near_copies_keep_one_row_of_each_group(spark):
     assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[3], rows[4]])
 
 
+def test_each_document_goes_by_its_own_verdict(spark):
+    good = [" ".join(f"{a}{b}" for a in ("mill", "boat", "fog", "tide", "oak", "rain", "hill", "barn") for b in "aeiouyst") + f" end{i}" for i in range(30)]
+    noise = "### $$$ %%% x&&& !!! " * 30
+    rows = [(None if i % 2 else 7, text, "en", "web") for i, text in enumerate(good)] + [(None, noise, "en", "web"), (7, noise, "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.quality_classifier):
+        assert Counter(r.text for r in stage(spark, docs, "").collect()) == Counter(good)
+
+
 def test_text_statistics(docs, empty):
     for row in text_rules.quality_rules(docs).collect():
         words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in TEXTS if i == row.doc_id]
