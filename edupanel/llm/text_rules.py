@@ -2,7 +2,9 @@
 
 Everything here is Spark column expressions and aggregates. The statistics of each text become a
 vector; for each language and source a minimum-covariance-determinant estimate describes
-the bulk of its documents, and a document far from that bulk is rejected.
+the bulk of its documents, and a document far from that bulk is rejected. Every language and source has
+its own centre, however few its documents; the fewer they are, the more of their spread is taken from
+the language, and the language's from all documents.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.llm.staging import staged
@@ -18,9 +20,9 @@ from edupanel.llm.staging import staged
 WHITE = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A language and source with fewer documents than this is judged by its language, and a language
-# with fewer by all documents: a covariance of four statistics needs many rows.
-MIN_GROUP = 500
+# The spread of the wider group counts like this many documents in a group's covariance: four statistics
+# need many rows.
+WIDER_ROWS = 100
 # Share of a group that its estimate is fitted to, and the number of refitting steps.
 CORE_SHARE = 0.75
 STEPS = 3
@@ -101,12 +103,21 @@ def _with_group_values(rows: DataFrame, values: DataFrame, how: str = "inner") -
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Per group the mean (m_i) and the Cholesky factor (l_i_j) of the covariance of the features."""
+    """Per group the mean (m_i) and the Cholesky factor (l_i_j) of the covariance of the features. The covariance
+    is drawn towards that within the groups of the language, and this towards that within all groups."""
     names = list(FLOORS)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    fit = rows.groupBy("group").agg(
-        *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs])
+    own = staged(rows.groupBy("group").agg(
+        (F.count("*") - 1).alias("n"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
+        *[(F.covar_pop(names[i], names[j]) * F.count("*")).alias(f"c_{i}_{j}") for i, j in pairs]), "group-moments")
+    sums = lambda of, to: [F.sum(f"{of}{x}").alias(f"{to}{x}") for x in ["n", *[f"c_{i}_{j}" for i, j in pairs]]]
+    of_lang = own.groupBy(F.col("group.lang").alias("lang")).agg(*sums("", "lang_"))
+    fit = own.join(of_lang, F.col("group.lang") == F.col("lang")).crossJoin(of_lang.agg(*sums("lang_", "all_")))
+    for i, j in pairs:
+        wider = F.col(f"all_c_{i}_{j}") / F.greatest("all_n", F.lit(1))
+        for level in ("lang_", ""):
+            wider = (F.col(f"{level}c_{i}_{j}") + WIDER_ROWS * wider) / (F.col(f"{level}n") + WIDER_ROWS)
+        fit = fit.withColumn(f"c_{i}_{j}", wider)
     for i, j in pairs:
         rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
         value = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[names[i]] ** 2) if i == j else rest / F.col(f"l_{j}_{j}")
@@ -125,7 +136,7 @@ def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
 
 
 def covariance_outliers(rows: DataFrame) -> DataFrame:
-    """``rows`` (group, used, and the features) with column distance.
+    """``rows`` (group, a struct of lang and source; used; and the features) with column distance.
 
     Starts from the median of each feature, then refits mean and covariance to the CORE_SHARE of
     the ``used`` rows that lie nearest, STEPS times: each step lowers the determinant of the covariance.
@@ -149,7 +160,8 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     One row per input row: doc_id, the statistics, base_failed (fewer than MIN_WORDS words, or over
     MAX_REPEAT_PERCENT % of the words in repeated windows), kept, and distance. Documents that fail the
-    fixed limits take no part in the estimates. A null text has no words and fails; null
+    fixed limits take no part in the estimates. Every language and source is judged by its own centre; the
+    spread of a small one is drawn towards that of its language and of all documents. A null text has no words and fails; null
     languages and sources form groups of their own; an empty table gives no rows.
     """
     key = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("\0"))
@@ -158,13 +170,8 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = staged(rows.select("doc_id", "lang", "source", "s.*"), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    sizes = rows.groupBy("lang", "source").agg(F.sum(F.when(failed, 0).otherwise(1)).alias("n")) \
-        .withColumn("of_lang", F.sum("n").over(Window.partitionBy("lang")))
-    group = F.when(F.col("n") >= MIN_GROUP, F.struct("lang", "source")) \
-        .when(F.col("of_lang") >= MIN_GROUP, F.struct("lang", F.lit(None).cast("string").alias("source"))) \
-        .otherwise(F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
-    groups = sizes.select("lang", "source", F.to_json(group).alias("group"))
-    features = rows.join(groups, ["lang", "source"]).withColumns(_features()).withColumn("used", ~F.col("base_failed"))
+    group = F.struct("lang", "source").alias("group")
+    features = rows.select("*", group).withColumns(_features()).withColumn("used", ~F.col("base_failed"))
     judged = covariance_outliers(staged(features, "text-features"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -87,6 +87,15 @@ def test_text_statistics(docs, empty):
     assert text_rules.quality_rules(empty).count() == 0
 
 
+def test_a_small_language_is_judged_by_its_own_centre(spark):
+    draw = np.random.default_rng(3)
+    text = lambda low, high: " ".join("".join(draw.choice(list("aeiklmnostu"), n)) for n in draw.integers(low, high, 80))
+    rows = [(i, text(2, 8), "en", "web") for i in range(600)] + [(1000 + i, text(8, 16), "fi", f"s{i % 2}") for i in range(40)]
+    rows.append((2000, text(8, 16).replace(" ", " #$% "), "fi", "s0"))  # made-up noise
+    judged = text_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if r.doc_id >= 1000 and not r.kept} == {2000}
+
+
 def test_classifier_separates_noise(spark, empty):
     noise = ["BUY!! NOW!! " * 30, "cheap | pills | offer | " * 20, "### $$$ %%% x&&& " * 30]
     rows = [(i, PROSE + f"Boat {i} left.") for i in range(60)] + [(100 + i, noise[i % 3] + str(i)) for i in range(15)]
