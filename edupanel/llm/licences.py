@@ -6,10 +6,15 @@ with a small table and a mention within other prose never counts.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Licence texts (without their copyright lines) and the notices that stand for a licence.
+from edupanel.llm.text_rules import let
+
+# Short licence texts (without their copyright lines) and the notices that stand for a licence. The long texts
+# are the files in licence_texts, each named by its licence.
 KNOWN_LICENCES = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -52,21 +57,50 @@ specific language governing permissions and limitations under the License."""),
 EQUIVALENT = [("licen[cs]", "licens"), ("sub-licens", "sublicens"), ("non-?commercial", "noncommercial"),
               ("non-infringement", "noninfringement"), ("merchantibility", "merchantability"),
               ("creative commons attribution", "cc by"), ("https?", "http")]
+# The same for patterns that need a certain word: the title above a licence, the names that a BSD licence is filled
+# in with and its kind of list, and the addresses that the GNU licences have given over the years.
+EQUIVALENT_WITH = {
+    "licens": [(r"(?m)^[^\w\n]*(the )?((mit|isc|expat|bsd|new|revised|modified|simplified|original|[0-4][ -]clause)[ -]+)+licens"
+                r"e?( *\([\w \"-]+\))?[^\w\n]*$", "")],
+    "all rights reserved": [(r"(?m)^[^\w\n]*all rights reserved[^\w\n]*$", "")],
+    "contributors": [(r"neither\s+the\s+names?\s+of\s[^;]{1,200}?\snor\s+the\s+names?\s+of\s+(its|their|any)\s+contributors",
+                      "neither the name of the holder nor the names of its contributors"),
+                     (r"(regents|authors?|copyright\s+(holders?|owners?))\s+(and|or)\s+contributors", "holder $3 contributors"),
+                     (r"(?m)^\W*[1-3]\W+(redistributions|neither)\b", " $1")],
+    "foundation": [(r"foundation,?\s+inc\.?,?\s+(51\s+franklin|59\s+temple|675\s+mass)[^;]{0,80}?usa", "foundation inc")],
+}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """license_id and text of every known licence. A text with advice after its terms also counts without it."""
+    known = list(KNOWN_LICENCES)
+    for file in files("edupanel.llm").joinpath("licence_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        known += [(file.name.removesuffix(".txt"), x) for x in {text, terms + end, terms}]
+    return known
+
+
+def replaced(text: Column, patterns: list[tuple[str, str]]) -> Column:
+    for pattern, same in patterns:
+        text = F.regexp_replace(text, pattern, same)
+    return text
 
 
 def normal_form(text: Column) -> Column:
-    """``text`` without what may differ between copies of a licence: lines that only state a copyright,
-    case, equivalent spellings, punctuation and white space."""
+    """``text`` without what may differ between copies of a licence: lines that only state a copyright or the
+    licence's name, case, equivalent spellings, punctuation and white space."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?im)^\W*(copyright|\(c\)|©)[^\n]*(\d{4}|\(c\)|©|<year>)[^\n]*$", "")
-    text = F.lower(text)
-    for pattern, same in EQUIVALENT:
-        text = F.regexp_replace(text, pattern, same)
+    text = replaced(F.lower(text), EQUIVALENT)
+    for word, patterns in EQUIVALENT_WITH.items():
+        text = let(text, lambda x: F.when(F.contains(x, F.lit(word)), replaced(x, patterns)).otherwise(x))
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
 def licence_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """license_id and digest of each known licence text, each digest once."""
-    rows = spark.createDataFrame(known or KNOWN_LICENCES, "license_id string, text string")
+    rows = spark.createDataFrame(known or known_licences(), "license_id string, text string")
     return rows.select(F.sha2(F.encode(normal_form(F.col("text")), "UTF-8"), 256).alias("digest"), "license_id") \
         .groupBy("digest").agg(F.min("license_id").alias("license_id"))
 

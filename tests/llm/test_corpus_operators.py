@@ -163,6 +163,19 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_whole_licence_files(spark):
+    known = licences.known_licences()
+    text = lambda name: max((t for i, t in known if i == name), key=len)
+    mit = "MIT License\n\nCopyright (c) 2021 A. Person\n\n" + dict(licences.KNOWN_LICENCES[:1])["MIT"]
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2021, A. Person\nAll rights reserved.\n" + text("BSD-3-Clause").split("reserved.")[1] \
+        .replace("the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR") \
+        .replace("its contributors", "its\n   contributors").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    want = {"MIT": mit, "BSD-3-Clause": bsd} | {i: text(i) for i in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause")}
+    rows = [*want.items(), ("title", "MIT License"), ("more", mit + "\nNot for ships.")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).where("line IS NULL").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted((i, i) for i in want)
+
+
 def test_page_text(spark):
     page = ("<html><body><div class='top'>Site</div><div class='x'><div class='story'><p>Day {0} &amp; night<p>More\n  {0}</div>"
             "<div class='comments'>Nice {0}</div></div><script>var a='<p>';</script></body></html>")
