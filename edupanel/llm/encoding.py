@@ -3,7 +3,7 @@
 Running text repeats its words. A batch is cut at its single spaces, the distinct words are
 encoded, and their ids are gathered back in text order. The cut is exact for byte-level
 BPE: its splitting pattern never lets a token cross from a visible character into a space.
-A text where a space meets other white space is encoded whole.
+A text where a space meets other white space, or that holds the name of an added token, is encoded whole.
 
 The vocabulary comes from a ``tokenizers`` file and that library encodes the whole texts.
 Distinct words go through ``tiktoken`` with the same vocabulary: the ids are the same, at
@@ -59,18 +59,17 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class BatchEncoder:
     """Encodes batches of texts with the byte-level BPE tokenizer stored in ``path``.
 
-    Names of special tokens inside a text are ordinary text.
+    The name of an added token inside a text becomes that token, as the library has it by default.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         of = character_bytes()
         ranks = {bytes(of[c] for c in token): i
                  for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if set(token) <= of.keys()}
-        special = {t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
-        ranks = {token: i for token, i in ranks.items() if token not in special}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = {token: i for token, i in ranks.items() if token not in {name.encode() for name in self.added}}
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.mark = self.words.encode_single_token(MARK)
 
@@ -103,6 +102,8 @@ class BatchEncoder:
         row = np.repeat(np.arange(n), np.diff(offsets))
         whole = np.zeros(n, bool)
         whole[row[unsafe]] = True
+        for name in self.added:
+            whole |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
         heads = distinct.take(pa.array(index[first])).to_pylist()
         place = np.cumsum(~apart) - 1
         ids, lengths = self._encode_words(distinct.filter(pa.array(~apart)).to_pylist())

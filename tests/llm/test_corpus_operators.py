@@ -11,16 +11,18 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from edupanel.llm import (components, encoding, exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash,
+from edupanel.llm import (components, exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash,
                           text_rules, token_files, weak_labels)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, hash string"
 PROSE = "The river bends north of the old mill, and two boats wait there until the morning fog has gone. "
 # Null, empty and blank texts, odd white space, repeated rows and ids, other scripts, one long text.
 TEXTS = [(1, PROSE * 2), (2, (PROSE * 2).upper()), (2, None), (3, ""), (4, " \t\n "), (5, "a  b \n c\r\n"), (6, "é É ß 日本 𝄞"),
-         (7, PROSE), (7, PROSE), (None, "one two"), (8, "word " * 3000), (9, "x" * 5000), (10, "don't\xa0stop <|endoftext|>")]
+         (7, PROSE), (7, PROSE), (None, "one two"), (8, "word " * 3000), (9, "x" * 5000), (10, "don't\xa0stop <|endoftext|>"),
+         (11, "one<|endoftext|>two three")]
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +117,7 @@ def test_language_model_beats_unigrams_and_counts_exactly(spark, empty):
 
 
 def test_token_files_round_trip(docs, empty):
-    model = encoding.batch_encoder(tokenizer("byte_bpe_50k.json")).tokenizer
+    model = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     want = Counter((i, tuple(model.encode(t or "", add_special_tokens=False).ids) + (2,)) for i, t in TEXTS)
     for bits in (False, True):
         manifest = token_files.write_token_files(docs, tokenizer("byte_bpe_50k.json"), 2, bits=bits)
