@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
+from edupanel.llm import exact_copies, language_model, licences, merkle_tree, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -82,3 +82,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document, by a model of four in five documents and by a unigram
     baseline."""
     return language_model.score_documents(read(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every document. One document in seven is presented with a changed n_chars, to show that
+    exactly the changed ones fail."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    return merkle_tree.merkle_proofs(read(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                                     presented={"n_chars": F.col("n_chars") + F.when(changed, 1).otherwise(0)})
