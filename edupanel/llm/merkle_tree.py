@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 
 from edupanel.llm.staging import staged
 
-LEVELS = 6
+LEVELS = 12
 # The number of the tree over the groups' roots; groups count from 0.
 TOP = -1
 # All leaves of a large group pass its upper nodes, so these are dealt over so many parts.
 PARTS = 32
+# What stays with a leaf: its row's id, and the digest of the row as presented.
+CARRIED = ["id", "folded"]
 
 # The digest that is reached from the climber c along the siblings of the node n.
 FOLDED = """aggregate(n.siblings, struct(c.folded AS digest, c.pos AS pos), (a, s) -> struct(
@@ -36,7 +39,7 @@ STEP = f"""c.id, c.leaf, c.part, n.up_tree AS tree, n.up_step AS step, n.up_pos
     concat(c.proof, unhex(array_join(n.siblings, ''))) AS proof, coalesce(c.subroot, n.top) AS subroot, n.top AS root"""
 CLIMB = f"""
 WITH RECURSIVE climb MAX RECURSION LEVEL 1000 AS (
-    SELECT {STEP} FROM {{leaves}} c JOIN {{lowest}} n ON c.tree = n.tree AND c.pos = n.pos
+    SELECT {STEP.replace("c.", "n.")} FROM {{leaves}} n
     UNION ALL
     SELECT {STEP} FROM climb c JOIN {{upper}} n ON c.tree = n.tree AND c.step = n.step AND c.pos = n.pos AND c.part = n.part
 )
@@ -64,34 +67,39 @@ def rise(digests: list[str], levels: int) -> tuple[list[list[str | None]], str]:
 def node_steps(nodes: DataFrame, largest: int) -> list[DataFrame]:
     """The node rows of every tree, from the lowest step up.
 
-    ``nodes`` are the leaves: tree, n (leaves of the tree, ``largest`` at most), pos and digest. Returned are tree,
-    n, pos, siblings, up_pos and up_digest (the node LEVELS levels up, or the root), with n counted at each step.
+    ``nodes`` are the leaves: tree, n (leaves of the tree, ``largest`` at most), pos, digest, and the columns of CARRIED,
+    which stay with them. The node rows add siblings, up_pos and up_digest (the node LEVELS levels up, or the
+    root); n counts the nodes of each step.
     """
 
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for tree, n, block, members in zip(*(c.to_pylist() for c in batch.columns)):
-                members.sort(key=lambda m: m["pos"])
-                siblings, above = rise([m["digest"] for m in members], min(LEVELS, (n - 1).bit_length()))
-                out += [{"tree": tree, "n": n, "pos": m["pos"], "siblings": s, "up_pos": block, "up_digest": above}
-                        for m, s in zip(members, siblings)]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([
-                ("tree", pa.int64()), ("n", pa.int64()), ("pos", pa.int64()), ("siblings", pa.list_(pa.string())),
-                ("up_pos", pa.int64()), ("up_digest", pa.string())]))
-
+        kinds: dict[str, pa.DataType] = {}
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                kinds.update((f.name, f.type) for f in batch.schema)
+                yield from zip(*(c.to_pylist() for c in batch.columns))
+
+        for (tree, n, block), members in groupby(rows(), lambda r: (r[0], r[1], r[2] >> LEVELS)):  # 2^LEVELS at most
+            _, _, pos, digests, *carried = zip(*members)
+            siblings, above = rise(list(digests), min(LEVELS, (n - 1).bit_length()))
+            columns = {"tree": [tree] * len(pos), "n": [n] * len(pos), "pos": pos, "digest": digests} | dict(zip(CARRIED, carried))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(values, kinds[name]) for name, values in columns.items()), pa.array(siblings, pa.list_(pa.string())),
+                 pa.array([block] * len(pos), pa.int64()), pa.array([above] * len(pos))], [*columns, "siblings", "up_pos", "up_digest"])
+
+    names = ["tree", "n", "pos", "digest", *CARRIED]
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.select(names).schema)
     steps = []
     while True:
-        blocks = nodes.groupBy("tree", "n", F.shiftright("pos", LEVELS).alias("block")) \
-            .agg(F.collect_list(F.struct("pos", "digest")).alias("members"))  # 2^LEVELS at most
-        steps.append(staged(blocks.mapInArrow(
-            climb, "tree long, n long, pos long, siblings array<string>, up_pos long, up_digest string"), "tree-nodes"))
+        blocks = nodes.select(names).repartition("tree", F.shiftright("pos", LEVELS)).sortWithinPartitions("tree", "pos")
+        steps.append(staged(blocks.mapInArrow(climb, f"{types}, siblings array<string>, up_pos long, up_digest string"), "tree-nodes"))
         if largest <= 1 << LEVELS:
             return steps
         largest = -(-largest >> LEVELS)
         nodes = block_heads(steps[-1]).where(F.col("n") > 1 << LEVELS).select(
             "tree", F.shiftright(F.col("n") + ((1 << LEVELS) - 1), LEVELS).alias("n"), F.col("up_pos").alias("pos"),
-            F.col("up_digest").alias("digest"))
+            F.col("up_digest").alias("digest"), *CARRIED)
 
 
 def block_heads(nodes: DataFrame) -> DataFrame:
@@ -104,7 +112,7 @@ def with_parents(steps: list[DataFrame], top: bool) -> list[DataFrame]:
     the top tree's root nothing."""
     ends = F.col("n") <= 1 << LEVELS
     up = [F.lit(None).cast("long")] * 3 if top else [F.lit(TOP).cast("long"), F.lit(0).cast("long"), F.col("tree")]
-    return [rows.select("tree", F.lit(i).cast("long").alias("step"), "pos", "siblings",
+    return [rows.select("tree", F.lit(i).cast("long").alias("step"), "pos", "siblings", "digest", *CARRIED,
                         F.when(ends, up[0]).otherwise(F.col("tree")).alias("up_tree"),
                         F.when(ends, up[1]).otherwise(F.lit(i + 1)).alias("up_step"),
                         F.when(ends, up[2]).otherwise(F.col("up_pos")).alias("up_pos"),
@@ -112,7 +120,7 @@ def with_parents(steps: list[DataFrame], top: bool) -> list[DataFrame]:
 
 
 def numbered(leaves: DataFrame) -> DataFrame:
-    """``leaves`` (id, group, leaf, folded) with the number of their tree, its size n and their place pos in it:
+    """``leaves`` (id, group, leaf, folded) as leaves of trees: the number of their tree, its size n, their place pos in it, and digest:
     groups in order, null first, then ids in order, equal ids by digest."""
     order = ["group", "id", "leaf"]
     rows = staged(leaves.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -127,7 +135,7 @@ def numbered(leaves: DataFrame) -> DataFrame:
         F.col("run_group").alias("tree_group"), (F.row_number().over(Window.orderBy("run_group")) - 1).cast("long").alias("tree"))
     runs = runs.join(trees, runs.run_group.eqNullSafe(trees.tree_group))
     return staged(rows.join(runs, (rows.task == runs.run_task) & rows.group.eqNullSafe(runs.run_group))
-                  .select("tree", "n", (F.col("row") + F.col("shift")).alias("pos"), "id", "leaf", "folded"), "numbered-leaves")
+                  .select("tree", "n", (F.col("row") + F.col("shift")).alias("pos"), F.col("leaf").alias("digest"), *CARRIED), "numbered-leaves")
 
 
 def merkle_proofs(docs: DataFrame, columns: list[str], id_column: str = "doc_id", group_column: str = "lang",
@@ -148,16 +156,17 @@ def merkle_proofs(docs: DataFrame, columns: list[str], id_column: str = "doc_id"
         row_digest([presented.get(c, F.col(c)) for c in columns]).alias("folded")), "leaves")
     leaves = numbered(leaves)
     sizes = leaves.agg(F.coalesce(F.max("n"), F.lit(0)).alias("largest"), F.coalesce(F.max("tree") + 1, F.lit(0)).alias("trees")).first()
-    steps = node_steps(leaves.select("tree", "n", "pos", F.col("leaf").alias("digest")), sizes.largest)
+    steps = node_steps(leaves, sizes.largest)
     subroots = reduce(DataFrame.unionByName, [block_heads(s).where(F.col("n") <= 1 << LEVELS) for s in steps])
     subroots = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.lit(sizes.trees).cast("long").alias("n"),
-                               F.col("tree").alias("pos"), F.col("up_digest").alias("digest"))
+                               F.col("tree").alias("pos"), F.col("up_digest").alias("digest"), *CARRIED)
     lowest, *upper = with_parents(steps, top=False)
     upper += with_parents(node_steps(subroots, sizes.trees), top=True)
+    upper = reduce(DataFrame.unionByName, upper).drop("digest", *CARRIED)
     parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
-    climbers = leaves.select("id", "leaf", (F.col("pos") % PARTS).alias("part"), "tree", "pos", "folded",
-                             F.lit(b"").alias("proof"), F.lit(None).cast("string").alias("subroot"))
-    ends = docs.sparkSession.sql(CLIMB, leaves=climbers, lowest=lowest, upper=reduce(DataFrame.unionByName, upper).select("*", parts))
+    lowest = lowest.withColumnRenamed("digest", "leaf").withColumns({
+        "part": F.col("pos") % PARTS, "proof": F.lit(b""), "subroot": F.lit(None).cast("string")})
+    ends = docs.sparkSession.sql(CLIMB, leaves=lowest, upper=upper.select("*", parts))
     return ends.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
                        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), F.col("folded").alias("folded_root"),
                        (F.col("folded") == F.col("root")).alias("verified"))

@@ -62,8 +62,10 @@ ROWS = [(i, "web", lang, 3, f"text {i}", "?", 7) for lang, n in (("é", 2), ("en
     (9, "a", "en", 1, "x", "?", 7)]
 
 
-@pytest.mark.parametrize("rows", [ROWS, ROWS[:1], ROWS[:2], ROWS[2:66], []], ids=["all", "one", "two", "full block", "none"])
-def test_proofs_equal_a_plain_tree(spark, rows):
+@pytest.mark.parametrize("levels", [2, merkle_tree.LEVELS])
+@pytest.mark.parametrize("rows", [ROWS, ROWS[:1], ROWS[:2], ROWS[2:66], []], ids=["all", "one", "two", "64", "none"])
+def test_proofs_equal_a_plain_tree(spark, monkeypatch, rows, levels):
+    monkeypatch.setattr(merkle_tree, "LEVELS", levels)
     docs = spark.createDataFrame(rows, SCHEMA)
     changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
     got = merkle_tree.merkle_proofs(docs, COLUMNS, presented={"n_chars": F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
