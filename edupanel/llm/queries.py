@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.llm import exact_copies, language_model, licences, merkle_tree, packing, page_wrappers, piece_index, simhash, text_rules, token_files, weak_labels
+from edupanel.llm import (context_trees, exact_copies, filter_audit, language_model, licences, merkle_tree, packing, page_wrappers, piece_index,
+                          simhash, text_rules, token_files, weak_labels)
 from edupanel.sources.tables import table_path
 
 END_ID = 2
@@ -90,3 +91,13 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
     return merkle_tree.merkle_proofs(read(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
                                      presented={"n_chars": F.col("n_chars") + F.when(changed, 1).otherwise(0)})
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by its text alone, learned from three in four documents."""
+    return context_trees.identify_languages(read(spark, tables_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filter_audit.filter_interactions(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
