@@ -11,9 +11,10 @@ def sample_texts(rows: DataFrame, size: int, *by: str) -> DataFrame:
 
     Every text has a seat by its hash, and the text with the least hash keeps it. So copies count once, the same
     rows always give the same sample, some text is drawn wherever there is one, and nearly all seats are taken
-    once there are several texts for each.
+    once there are several texts for each. The sample is meant to fit one machine, so ``by`` must have few values;
+    that also bounds the hashes, which go to every task while the texts stay where they are.
     """
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     seats = rows.groupBy(*by, F.pmod("text_hash", F.lit(size)).alias("seat")).agg(F.min("text_hash").alias("text_hash"))
     keys = [*by, "text_hash"]
-    return rows.join(seats.select(keys), keys, "left_semi").dropDuplicates(keys).drop("text_hash")
+    return rows.join(F.broadcast(seats.select(keys)), keys, "left_semi").dropDuplicates(keys).drop("text_hash")
