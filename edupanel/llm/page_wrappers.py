@@ -216,6 +216,13 @@ def main_text(html: str | None, slot: str | None, template: set[tuple[str, int]]
     return "\n".join(found)
 
 
+def dealt_join(rows: DataFrame, hosts: DataFrame, *by: str) -> DataFrame:
+    """``rows`` with their host's row of ``hosts``; each host's rows are dealt over PARTS parts by a hash of ``by``."""
+    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*by), F.lit(PARTS)))
+    return dealt.join(hosts.select("*", parts), ["host", "part"], "left").drop("part")
+
+
 def host_wrappers(rows: DataFrame) -> DataFrame:
     """host, slot and template (array of path and digest) of the pages ``rows`` (host, html)."""
 
@@ -245,7 +252,7 @@ def host_wrappers(rows: DataFrame) -> DataFrame:
     texts = staged(texts, "page-texts")
     # Every page has the root element, so its row counts the host's pages.
     hosts = texts.where("path = 'page' AND digest IS NULL").select("host", F.col("pages").alias("all_pages"))
-    texts = texts.join(hosts, "host")
+    texts = dealt_join(texts, hosts, "path", "digest")
     enough = F.when(F.col("whole"), ELEMENT_PAGES).otherwise(BLOCK_PAGES)
     constant = F.col("digest").isNotNull() & (F.col("pages") >= F.greatest(enough, TEMPLATE_SHARE * F.col("all_pages")))
     texts = texts.withColumn("constant", constant)
@@ -289,7 +296,5 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                                              ["page_id", "url", "text"])
 
     id_type = rows.schema["page_id"].dataType.simpleString()
-    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
-    return dealt.join(wrappers.select("*", parts), ["host", "part"], "left").select("page_id", "url", "host", "html", "slot", "template") \
+    return dealt_join(rows, wrappers, "page_id", "url").select("page_id", "url", "host", "html", "slot", "template") \
         .mapInArrow(extract, f"page_id {id_type}, url string, text string")

@@ -2,8 +2,9 @@
 
 Several rough rules vote on every document. Expectation maximisation over the counts of their vote
 patterns estimates how often each rule is right, which gives every pattern a probability of
-being good text. These probabilities train a linear scorer over hashed features, which then
-judges every document, also those on which the rules abstain or disagree.
+being good text. A rule that abstains says nothing, and every rule counts as better than chance, so only
+votes against documents can make some of them bad. These probabilities train a linear scorer over hashed
+features, which then judges every document, also those on which the rules abstain or disagree.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edupanel.llm.sampling import sample_texts
 from edupanel.llm.staging import staged
 
-# The scorer is fitted to a sample of about this many documents, drawn by a hash of their ids.
-TRAINING_DOCUMENTS = 10_000
+# The scorer is fitted to at most this many different texts, drawn by their hash.
+TRAINING_TEXTS = 10_000
 FEATURES = 1 << 13
 EM_STEPS = 100
+# Before any votes are counted, rules are expected to vote against so much of the good and of the bad documents on
+# which they vote, with the weight of so many documents; and a vote against is at least LEAST_RATIO times as likely for bad ones.
+FALSE_ALARMS, HITS, EXPECTED_WEIGHT, LEAST_RATIO = 0.005, 0.3, 10.0, 4.0
 FIT_STEPS = 200
 MIN_SCORE = 0.5
 
@@ -103,21 +108,21 @@ def weighted_features(text: bytes, stats: dict[str, float]) -> tuple[np.ndarray,
 
 
 def pattern_posteriors(counts: dict[int, int]) -> dict[int, float]:
-    """Probability that a document with each vote pattern is good, by expectation maximisation."""
+    """Probability that a document with each vote pattern is good, by expectation maximisation. A pattern without
+    a vote against the document is never called bad."""
     patterns = np.array(sorted(counts))
     n = np.array([counts[p] for p in patterns], float)
     digits = np.stack([patterns // 3 ** (len(RULES) - 1 - i) % 3 for i in range(len(RULES))])
-    bad, good = (digits == BAD).sum(0), (digits == GOOD).sum(0)
-    posterior = np.clip((good + 0.5) / (good + 3 * bad + 1.0), 0.02, 0.98)  # a bad vote is rarer and says more
+    against, voted = digits == BAD, digits != ABSTAIN
+    good = np.where(against.any(0), 0.1, 0.9)
     for _ in range(EM_STEPS):
-        logs = []
-        for belief in (posterior, 1 - posterior):
-            weight = n * belief
-            table = np.stack([np.bincount(d, weights=weight, minlength=3) + 1.0 for d in digits])
-            table /= table.sum(1, keepdims=True)
-            logs.append(np.log(weight.sum() + 1.0) + sum(np.log(t[d]) for t, d in zip(table, digits)))
-        posterior = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-    return dict(zip(patterns.tolist(), posterior.tolist()))
+        rate = lambda weight, expected: (against @ weight + EXPECTED_WEIGHT * expected) / (voted @ weight + EXPECTED_WEIGHT)
+        alarms = np.minimum(rate(n * good, FALSE_ALARMS), 0.99 / LEAST_RATIO)
+        hits = np.clip(rate(n * (1 - good), HITS), LEAST_RATIO * alarms, 0.99)
+        share = np.clip((n @ (1 - good) + 1) / (n.sum() + 2), 0.0, 0.5)
+        odds = np.log(1 - share) - np.log(share) + np.log(alarms / hits) @ against + np.log((1 - alarms) / (1 - hits)) @ (voted & ~against)
+        good = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+    return dict(zip(patterns.tolist(), good.tolist()))
 
 
 def fit_scorer(index: np.ndarray, weight: np.ndarray, row: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -125,8 +130,8 @@ def fit_scorer(index: np.ndarray, weight: np.ndarray, row: np.ndarray, target: n
     w, g2 = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
     n = len(target)
     # Both classes count the same, however rare bad documents are.
-    good = max(target.sum(), 1.0)
-    balance = target / good + (1 - target) / max(n - target.sum(), 1.0)
+    good = target >= 0.5
+    balance = np.where(good, 1 / max(1, good.sum()), 1 / max(1, n - good.sum()))
     for _ in range(FIT_STEPS):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights=weight * w[index], minlength=n) + w[-1], -50, 50)))
         error = (p - target) * balance
@@ -142,8 +147,9 @@ def classify_quality(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     One row per input row: doc_id, label_probability (what the rules' votes say), score (0 to 1, the
     scorer's probability of good text) and kept (score of at least MIN_SCORE). A null text counts as empty,
-    and an empty text shows no fault and is kept; null and repeated ids are scored like others; an
-    empty table gives no rows.
+    and an empty text shows no fault and is kept; rows with null or repeated ids are each scored by their text, and
+    equal texts get equal scores; texts of any length are read whole; other columns are ignored; an empty table gives
+    no rows.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.encode(F.coalesce(text_column, F.lit("")), "UTF-8").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -167,8 +173,7 @@ def classify_quality(docs: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.RecordBatch.from_pylist(out, pa.schema([
                 ("target", pa.float64()), ("index", pa.list_(pa.int64())), ("weight", pa.list_(pa.float64()))]))
 
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, sum(counts.values())))
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = sample_texts(rows.select("text"), TRAINING_TEXTS)
     sample = drawn.mapInArrow(describe, "target double, index array<long>, weight array<double>").toArrow().combine_chunks()
     if sample.num_rows:
         lists = sample["index"].combine_chunks()

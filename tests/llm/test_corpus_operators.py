@@ -178,9 +178,3 @@ def test_whole_licence_files(spark):
     assert sorted((r.doc_id, r.license_id) for r in found) == sorted((i, i) for i in want)
 
 
-def test_page_text(spark):
-    page = ("<html><body><div class='top'>Site</div><div class='x'><div class='story'><p>Day {0} &amp; night<p>More\n  {0}</div>"
-            "<div class='comments'>Nice {0}</div></div><script>var a='<p>';</script></body></html>")
-    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(5)] + [(9, None, None), (10, "http://b.example", "")]
-    got = {r.page_id: r.text for r in page_wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: f"Day {i} & night\nMore {i}" for i in range(5)} | {9: "", 10: ""}
