@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edupanel.functions.expr import broad_of, safe_div
+from edupanel.functions.expr import broad_of, rnd, safe_div
 
 
 def latest_common_year(panel: DataFrame, countries: list[str] | None = None) -> DataFrame:
@@ -19,15 +19,14 @@ def latest_common_year(panel: DataFrame, countries: list[str] | None = None) ->
 def zero_filled_long(sums: DataFrame, row_key: str, column_key: str, value: str) -> DataFrame:
     """Every ``row_key`` with every ``column_key`` present in ``sums``; absent pairs get 0.
 
-    Each row key's values become one map, and the keys of all maps are the columns present, so
-    the source is read once. Both are bounded by the domains of the keys (countries, years,
-    fields), not by the data.
+    The column keys present are collected once, and each row key's values become one map that is
+    looked up for every column key, so no task holds more than its own rows of the grid. The column keys are
+    bounded by their domain (years, fields, categories), not by the data.
     """
+    present = sums.agg(F.sort_array(F.collect_set(column_key))).scalar()
     cell = F.when(F.col(column_key).isNotNull(), F.struct(column_key, value))
     rows = sums.groupBy(row_key).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
-    keys = F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy()))
-    grid = rows.withColumn("_present", F.array_distinct(keys)).select(
-        row_key, "_cells", F.explode("_present").alias(column_key))
+    grid = rows.withColumn("_present", present).select(row_key, "_cells", F.explode("_present").alias(column_key))
     return grid.select(
         row_key, column_key, F.coalesce(F.try_element_at("_cells", F.col(column_key)), F.lit(0)).alias(value)
     )
@@ -70,3 +69,54 @@ def field_share_series(panel: DataFrame, field: str = "F061", level: str = "ED6"
         F.sum("graduates").alias("total"),
     )
     return sums.select("iso3", "year", (safe_div("field", "total") * F.lit(100.0)).alias("share"))
+
+
+def field_counts(panel_year: DataFrame, level: str) -> DataFrame:
+    """Graduates ``n`` of one level per country and field."""
+    return panel_year.where(F.col("isced_level") == F.lit(level)).groupBy("iso3", "iscedf_narrow").agg(F.sum("graduates").alias("n"))
+
+
+def defined_codes(field_codes: DataFrame) -> DataFrame:
+    """The codes of fields that are defined, without the residual ones."""
+    return field_codes.where(F.col("tipo") == "disciplina").select("iscedf_narrow")
+
+
+def field_strengths(panel_year: DataFrame, field_codes: DataFrame, level: str = "ED6") -> DataFrame:
+    """How much more of its graduates each country has in a defined field than all countries together.
+
+    Shares are percentages of all fields, residual ones included. Countries without graduates have no
+    rows; a field without graduates anywhere has no strength.
+    """
+    counts = field_counts(panel_year, level)
+    everywhere = counts.agg(F.sum("n")).scalar()
+    shares = counts.withColumns({
+        "total": F.sum("n").over(Window.partitionBy("iso3")),
+        "overall_share": safe_div(F.sum("n").over(Window.partitionBy("iscedf_narrow")), everywhere) * F.lit(100.0),
+    }).where(F.col("total") > 0).withColumn("share", F.col("n") / F.col("total") * F.lit(100.0))
+    return shares.join(defined_codes(field_codes), "iscedf_narrow", "left_semi").select(
+        "iso3", "iscedf_narrow", "share", "overall_share", safe_div("share", "overall_share").alias("strength"))
+
+
+def peers(panel_year: DataFrame, field_codes: DataFrame, k: int = 5, level: str = "ED6") -> DataFrame:
+    """For each country the ``k`` others whose graduates are spread over the defined fields most alike.
+
+    The overlap of two countries is the sum over all fields of the smaller of their two percentages. All
+    countries' percentages fit one array (countries times fields), which each country is compared with.
+    """
+    counts = field_counts(panel_year, level).join(defined_codes(field_codes), "iscedf_narrow", "left_semi")
+    fields = counts.agg(F.sort_array(F.collect_set("iscedf_narrow"))).scalar()
+    countries = counts.groupBy("iso3").agg(
+        F.map_from_entries(F.collect_list(F.struct("iscedf_narrow", "n"))).alias("counts"), F.sum("n").alias("total")
+    ).where(F.col("total") > 0).withColumn("fields", fields)
+    mix = F.transform("fields", lambda f: F.coalesce(F.try_element_at("counts", f), F.lit(0.0)) / F.col("total") * F.lit(100.0))
+    mixes = countries.select("iso3", mix.alias("mix"))
+    everyone = mixes.agg(F.collect_list(F.struct(F.col("iso3").alias("peer"), F.col("mix").alias("peer_mix")))).scalar()
+
+    def compare(other):
+        shared = F.aggregate(F.zip_with("mix", other.peer_mix, lambda a, b: F.least(a, b)), F.lit(0.0), lambda total, x: total + x)
+        return F.struct((-rnd(shared, 3)).alias("rank"), other.peer.alias("peer"))
+
+    others = F.filter("everyone", lambda other: other.peer != F.col("iso3"))
+    nearest = F.slice(F.sort_array(F.transform(others, compare)), 1, k)
+    return mixes.withColumn("everyone", everyone).select("iso3", F.posexplode(nearest).alias("at", "found")).select(
+        "iso3", (F.col("at") + 1).cast("int").alias("position"), "found.peer", F.abs("found.rank").alias("overlap"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.checks import fail_if_any
-from edupanel.functions.expr import CONFIDENCE_ORDER, NARROW_CODE, confidence_rank
+from edupanel.functions.expr import CONFIDENCE_ORDER, NARROW_CODE, confidence_rank, safe_div
 
 RULES = ["duplicate_key", "target_not_narrow", "unknown_branch", "unknown_confidence", "baja_without_note"]
 
@@ -28,7 +30,7 @@ def validate(crosswalk: DataFrame, branches: DataFrame) -> DataFrame:
         F.when(F.col("branch").isNull(), F.lit("unknown_branch")),
         F.when(~F.coalesce(F.col("confianza").isin(list(CONFIDENCE_ORDER)), F.lit(False)),
                F.lit("unknown_confidence")),
-        F.when((F.col("confianza") == "baja") & F.coalesce(F.trim("nota") == "", F.lit(True)),
+        F.when((F.col("confianza") == "baja") & ~F.coalesce(F.col("nota").rlike(r"\S"), F.lit(False)),
                F.lit("baja_without_note")),
     )
     return flagged.select("spu_disciplina", F.explode(F.array_compact(rules)).alias("rule"))
@@ -57,6 +59,29 @@ def unmapped(keys: DataFrame, crosswalk: DataFrame, key: str = "spu_disciplina")
     return keys.select(key).join(lookup, key, "left_anti").distinct()
 
 
+def check(crosswalk: DataFrame, branches: DataFrame | None = None, disciplines: DataFrame | None = None) -> None:
+    """Fail if the crosswalk breaks its rules (given ``branches``) or leaves one of ``disciplines`` unmapped."""
+    findings = []
+    if branches is not None:
+        findings.append(validate(crosswalk, branches))
+    if disciplines is not None:
+        findings.append(unmapped(disciplines, crosswalk).select("spu_disciplina", F.lit("unmapped_discipline").alias("rule")))
+    if findings:
+        fail_if_any(reduce(DataFrame.unionByName, findings), "crosswalk check failed")
+
+
+def exposure(tidy: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """How many graduates hang on each mapping, as a percentage of all and of those of its target field.
+
+    One row per mapping; the windows run on the crosswalk, which is small.
+    """
+    totals = tidy.groupBy("spu_disciplina").agg(F.sum("graduates").alias("graduates"))
+    counted = crosswalk.select("spu_disciplina", "iscedf_narrow", "confianza").join(totals, "spu_disciplina", "left") \
+        .withColumn("graduates", F.coalesce("graduates", F.lit(0)).cast("bigint"))
+    share = lambda *group: safe_div("graduates", F.sum("graduates").over(Window.partitionBy(*group))) * F.lit(100.0)
+    return counted.select("*", share().alias("share"), share("iscedf_narrow").alias("field_share"))
+
+
 def apply(tidy: DataFrame, crosswalk: DataFrame, min_confidence: str | None = None,
           branches: DataFrame | None = None, disciplines: DataFrame | None = None) -> DataFrame:
     """Reclassify graduates by discipline to narrow fields and sum per year, level and field.
@@ -67,17 +92,8 @@ def apply(tidy: DataFrame, crosswalk: DataFrame, min_confidence: str | None = No
     above it are used, and disciplines without one drop silently. ``disciplines`` may give
     the disciplines to check more cheaply than ``tidy`` (same keys, no sums).
     """
-    findings = []
-    if branches is not None:
-        findings.append(validate(crosswalk, branches))
-    if min_confidence is None:
-        keys = disciplines if disciplines is not None else tidy
-        findings.append(unmapped(keys, crosswalk).select("spu_disciplina", F.lit("unmapped_discipline").alias("rule")))
-    if findings:
-        combined = findings[0]
-        for f in findings[1:]:
-            combined = combined.unionByName(f)
-        fail_if_any(combined, "crosswalk check failed")
+    keys = disciplines if disciplines is not None else tidy
+    check(crosswalk, branches, keys if min_confidence is None else None)
     if min_confidence is None:
         mapping = crosswalk
     else:

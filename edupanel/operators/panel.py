@@ -36,14 +36,15 @@ def feed_scope(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int
 def reported_cells(scope: DataFrame, code_pattern: str = NARROW_CODE) -> DataFrame:
     """One reported value per country, year, level, field code and sex of ``feed_scope``.
 
-    Keeps lines that have a value and a code of the given pattern. Repeated lines and re-landed
-    files collapse, and of two current queries reporting the same cell the newer snapshot
-    wins. This is one aggregation on the full cell key, so a hot geography does not skew it.
+    Keeps lines that have a value and a code of the given pattern. Repeated lines collapse, and of
+    several current queries reporting the same cell the newest snapshot wins, at equal stamps the larger
+    value. Both steps hash the full cell key, so a hot geography does not skew them.
     """
     kept = scope.where(F.col("graduates").isNotNull() & F.coalesce(F.col("iscedf13").rlike(code_pattern), F.lit(False)))
-    return kept.groupBy("iso3", "year", F.col("isced11").alias("isced_level"), F.col("iscedf13").alias("code"), "sex").agg(
-        F.max_by("graduates", F.struct("snapshot_at", "fingerprint", "landed_at", "file_id")).alias("reported")
-    )
+    cell = ["iso3", "year", "isced_level", "code", "sex"]
+    named = kept.withColumnsRenamed({"isced11": "isced_level", "iscedf13": "code"})
+    return named.groupBy(*cell, "snapshot_at").agg(F.max("graduates").alias("graduates")) \
+        .groupBy(*cell).agg(F.max_by("graduates", "snapshot_at").alias("reported"))
 
 
 def feed_cells(snapshot_lines: DataFrame, geo_codes: DataFrame, start_year: int = FEED_START_YEAR,
@@ -79,6 +80,24 @@ def register_panel(fields: DataFrame, iso3: str) -> DataFrame:
     )
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells that differ between two panels of the feed: added, removed or revised, with both counts."""
+    key = ["iso3", "year", "isced_level", "iscedf_narrow"]
+    both = old.select(*key, F.col("graduates").alias("before")).join(
+        new.select(*key, F.col("graduates").alias("after")), key, "full")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed") \
+        .when(F.col("before") != F.col("after"), "revised")
+    return both.select(*key, change.alias("change"), "before", "after").where(F.col("change").isNotNull())
+
+
+def removed_graduates(panel: DataFrame, strict: DataFrame, level: str = "ED7") -> DataFrame:
+    """What a stricter panel takes from each of the register's fields of one level."""
+    cells = lambda df, name: df.where((F.col("source") == "register") & (F.col("isced_level") == F.lit(level))).select(
+        "iso3", "year", "iscedf_narrow", F.col("graduates").alias(name))
+    return cells(panel, "graduates").join(cells(strict, "strict_graduates"), ["iso3", "year", "iscedf_narrow"], "left") \
+        .withColumn("removed", F.col("graduates") - F.coalesce("strict_graduates", F.lit(0.0)))
+
+
 def union_sources(*parts: DataFrame) -> DataFrame:
     """Append panel parts without deduplication or precedence."""
     out = parts[0].select(*PANEL_COLUMNS)

@@ -22,21 +22,29 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked
 
 
+# The sketch that finds the middle range of a column is wrong by at most 1 / SKETCH_ACCURACY of the ranks; the range is wider.
+SKETCH_ACCURACY = 10_000
+MIDDLE = (0.499, 0.501)
+
+
 def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact median of each column, by sorting distinct values with their counts.
+    """Exact median of each column, by sorting only the values around the middle.
 
-    Values are first reduced to (column, value, count), which partial aggregation
-    shrinks map-side; a running count over each column's sorted distinct values then
-    finds the one or two middle values. The sort spills to disk when it must, unlike an
-    in-memory percentile buffer.
+    A sketch gives each column a narrow range that must hold its median. All smaller values are only
+    counted, larger ones are left out, and a running count over the sorted distinct values of the range
+    finds the one or two middle values.
     """
-    counted = _long_values(df, columns).where(F.col("value").isNotNull()) \
-        .groupBy("column_name", "value").agg(F.count("*").alias("c"))
+    middle = [F.percentile_approx(F.col(c).cast("double"), F.array(*map(F.lit, MIDDLE)), F.lit(SKETCH_ACCURACY)) for c in columns]
+    ranges = df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), m.alias("range"), F.count(c).alias("n"))
+                              for c, m in zip(columns, middle)]).alias("s")).select(F.inline("s"))
+    value = F.col("value")
+    in_range = F.when(value < F.col("range")[0], F.lit(float("-inf"))).when(value <= F.col("range")[1], value)
+    counted = _long_values(df, columns).where(value.isNotNull()).join(F.broadcast(ranges), "column_name") \
+        .select("column_name", "n", in_range.alias("value")).where(value.isNotNull()) \
+        .groupBy("column_name", "n", "value").agg(F.count("*").alias("c"))
     w = Window.partitionBy("column_name").orderBy("value")
-    running = counted.withColumns({
-        "upto": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "n": F.sum("c").over(Window.partitionBy("column_name")),
-    }).withColumn("before", F.col("upto") - F.col("c"))
+    running = counted.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .withColumn("before", F.col("upto") - F.col("c"))
     # 1-based ranks of the lower and upper middle values.
     lo_rank = F.floor((F.col("n") + 1) / 2)
     hi_rank = F.floor(F.col("n") / 2) + 1

@@ -57,15 +57,18 @@ def latest_composition(graduates: DataFrame, category: str = "tipo_univ") -> Dat
     return shares.select("categoria", "egresados", "participacion", "position")
 
 
+def ordered_totals(sums: DataFrame, key: str, value: str) -> DataFrame:
+    """The ``total`` of each key and its position by falling total, then by key; one row per key."""
+    totals = sums.groupBy(key).agg(F.sum(value).cast("bigint").alias("total"))
+    return totals.withColumn("position", F.row_number().over(Window.orderBy(F.desc("total"), F.asc(key))).cast("int"))
+
+
 def category_year_pivot(graduates: DataFrame, category: str = "tipo_univ") -> DataFrame:
     """Thousands of graduates per year and category, zero-filled, with a column order."""
     sums = by_year_and_category(graduates, category)
     filled = zero_filled_long(sums, "anio", "categoria", "egresados")
-    total = F.sum("egresados").over(Window.partitionBy("categoria"))
-    with_total = filled.withColumn("total", total)
-    order = F.dense_rank().over(Window.orderBy(F.desc("total"), F.asc("categoria")))
-    return with_total.select(
-        "anio", "categoria", (F.col("egresados") / F.lit(1000.0)).alias("miles"), order.cast("int").alias("column_order")
+    return filled.join(ordered_totals(sums, "categoria", "egresados"), "categoria").select(
+        "anio", "categoria", (F.col("egresados") / F.lit(1000.0)).alias("miles"), F.col("position").alias("column_order")
     )
 
 
@@ -91,11 +94,9 @@ def matrix_with_total(graduates: DataFrame) -> DataFrame:
     """Discipline x year graduates, zero-filled, with the discipline's total and row order."""
     sums = by_year_and_discipline(graduates)
     filled = zero_filled_long(sums, "discip_especif", "anio", "egresados")
-    with_total = filled.withColumn("total", F.sum("egresados").over(Window.partitionBy("discip_especif")).cast("bigint"))
-    order = F.dense_rank().over(Window.orderBy(F.desc("total"), F.asc("discip_especif")))
-    return with_total.select(
+    return filled.join(ordered_totals(sums, "discip_especif", "egresados"), "discip_especif").select(
         "discip_especif", F.col("anio").cast("int").alias("anio"), F.col("egresados").cast("bigint").alias("egresados"),
-        "total", order.cast("int").alias("row_order"),
+        "total", F.col("position").alias("row_order"),
     )
 
 

@@ -44,6 +44,19 @@ def field_share_series(spark: SparkSession, tables_dir: str, field: str = "F061"
     return composition.field_share_series(inputs.panel(spark, tables_dir), field)
 
 
+def field_strengths(spark: SparkSession, tables_dir: str, year: int | None = None, focus: str = inputs.FOCUS_ISO3) -> DataFrame:
+    """Fields in which each country graduates more first-degree students than countries do on the whole."""
+    return composition.field_strengths(
+        orientation.in_year(inputs.panel(spark, tables_dir), year, focus), inputs.field_codes(spark, tables_dir))
+
+
+def peer_countries(spark: SparkSession, tables_dir: str, year: int | None = None, k: int = 5,
+                   focus: str = inputs.FOCUS_ISO3) -> DataFrame:
+    """For each country the ``k`` countries whose first-degree graduates are spread over fields most alike."""
+    return composition.peers(
+        orientation.in_year(inputs.panel(spark, tables_dir), year, focus), inputs.field_codes(spark, tables_dir), k)
+
+
 def _year_totals(spark: SparkSession, tables_dir: str, year: int | None, focus: str) -> DataFrame:
     p = inputs.panel(spark, tables_dir)
     return cross_section.country_totals(orientation.in_year(p, year, focus), inputs.panel_indicators(spark, tables_dir))
@@ -267,3 +280,33 @@ n AS (SELECT variable, definicion, fuente,
       FROM column_notes WHERE hoja IN ('panel_enriquecido', 'panel', 'indicadores'))
 SELECT c.column_name, coalesce(n.definicion, '') AS definicion, coalesce(n.fuente, '') AS fuente
 FROM cols c LEFT JOIN n ON c.column_name = n.variable AND n.rn = 1"""
+
+
+# First-degree graduates per country and field in the register country's last year.
+FIELD_COUNTS_CTE_SQL = """,
+counts AS (
+  SELECT iso3, iscedf_narrow, sum(graduates) AS n FROM panel
+  WHERE isced_level = 'ED6' AND year = (SELECT max(year) FROM panel WHERE iso3 = 'MIW') GROUP BY ALL),
+defined AS (SELECT iscedf_narrow FROM field_codes WHERE tipo = 'disciplina')"""
+
+FIELD_STRENGTHS_SQL = "WITH " + PANEL_CTES_SQL + FIELD_COUNTS_CTE_SQL + """,
+shares AS (
+  SELECT iso3, iscedf_narrow, sum(n) OVER (PARTITION BY iso3) AS total,
+    n * 100.0 / nullif(sum(n) OVER (PARTITION BY iso3), 0) AS share,
+    sum(n) OVER (PARTITION BY iscedf_narrow) * 100.0 / nullif(sum(n) OVER (), 0) AS overall_share
+  FROM counts)
+SELECT iso3, iscedf_narrow, share, overall_share, share / nullif(overall_share, 0) AS strength
+FROM shares WHERE total > 0 AND iscedf_narrow IN (SELECT iscedf_narrow FROM defined)"""
+
+PEER_COUNTRIES_SQL = "WITH " + PANEL_CTES_SQL + FIELD_COUNTS_CTE_SQL + """,
+mix AS (
+  SELECT iso3, iscedf_narrow, n / sum(n) OVER (PARTITION BY iso3) * 100.0 AS pct
+  FROM counts WHERE iscedf_narrow IN (SELECT iscedf_narrow FROM defined)
+  QUALIFY sum(n) OVER (PARTITION BY iso3) > 0),
+shared AS (SELECT a.iso3, b.iso3 AS peer, sum(least(a.pct, b.pct)) AS overlap FROM mix a JOIN mix b USING (iscedf_narrow) GROUP BY ALL),
+countries AS (SELECT DISTINCT iso3 FROM mix),
+pairs AS (
+  SELECT a.iso3, b.iso3 AS peer, round_even(coalesce(s.overlap, 0), 3) AS overlap
+  FROM countries a JOIN countries b ON a.iso3 <> b.iso3 LEFT JOIN shared s ON s.iso3 = a.iso3 AND s.peer = b.iso3)
+SELECT iso3, CAST(row_number() OVER (PARTITION BY iso3 ORDER BY overlap DESC, peer) AS INTEGER) AS position, peer, overlap
+FROM pairs QUALIFY position <= 5"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.operators import crosswalk, enrich, panel as panel_ops, register
-from edupanel.plans.reuse import written_once
+from edupanel.plans.reuse import Written, written_once, written_table
 from edupanel.sources import feed, hdi, indicators
 from edupanel.sources.register import lower_register, register_source
 from edupanel.sources.tables import read_table, table_path
@@ -68,9 +68,11 @@ def branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_rows(spark, tables_dir).select(F.col("discip_ocde").alias("branch"))
 
 
-def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
+def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence: str | None = None,
+                          include_especialidad: bool = True) -> DataFrame:
     """Register graduates by year, level and narrow field, planned from the raw register if it has
-    landed, else from the tidy one; without either there are no rows."""
+    landed, else from the tidy one; without either there are no rows. Specialisations may be left out of the
+    master's degrees; a tidy register does not tell them apart."""
     kind, found = register_source(spark, table_path(tables_dir, "register_rows"), table_path(tables_dir, "register_tidy"))
     if kind == "none":
         return spark.createDataFrame([], "year int, isced_level string, iscedf_narrow string, graduates bigint")
@@ -80,16 +82,18 @@ def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence:
         return crosswalk.apply(counted, mapping, min_confidence=min_confidence,
                                branches=mapping.select(F.col("spu_rama").alias("branch")))
     rows = register_rows(spark, tables_dir)
-    return crosswalk.apply(register.by_level(rows), mapping, min_confidence=min_confidence,
+    return crosswalk.apply(register.by_level(rows, include_especialidad), mapping, min_confidence=min_confidence,
                            branches=rows.select(F.col("discip_ocde").alias("branch")),
                            disciplines=register.mapped_disciplines(rows))
 
 
-def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str | None = None) -> DataFrame:
+def register_fields(spark: SparkSession, tables_dir: str, min_confidence: str | None = None,
+                    include_especialidad: bool = True) -> DataFrame:
     """Register graduates by narrow field through the validated crosswalk, written once per
-    application and threshold."""
+    application and choice."""
     return written_once(spark, "register_fields", tables_dir, ["register_rows", "register_tidy", "discipline_map"],
-                        lambda: register_fields_frame(spark, tables_dir, min_confidence), params=(min_confidence,))
+                        lambda: register_fields_frame(spark, tables_dir, min_confidence, include_especialidad),
+                        params=(min_confidence, include_especialidad))
 
 
 # Landed tables each shared table is computed from.
@@ -103,17 +107,23 @@ def feed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
         current_snapshot(spark, tables_dir), geo_codes(spark, tables_dir)), scratch=True)
 
 
-def build_panel_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_panel_frame(spark: SparkSession, tables_dir: str, include_especialidad: bool = True) -> DataFrame:
     """The harmonised panel planned from the feed cells and the register."""
     feed_part = panel_ops.clamp_cells(feed_cells(spark, tables_dir))
-    register_part = panel_ops.register_panel(register_fields(spark, tables_dir), REGISTER_ISO3)
+    register_part = panel_ops.register_panel(
+        register_fields(spark, tables_dir, include_especialidad=include_especialidad), REGISTER_ISO3)
     return panel_ops.union_sources(feed_part, register_part)
 
 
-def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The harmonised panel, built and written once per application, then read back."""
-    return written_once(spark, "panel", tables_dir, PANEL_INPUTS,
-                        lambda: build_panel_frame(spark, tables_dir), partition_by=("year",)).select(*panel_ops.PANEL_COLUMNS)
+def panel_table(spark: SparkSession, tables_dir: str, include_especialidad: bool = True) -> Written:
+    """The harmonised panel, built and written once per application, with or without specialisations."""
+    return written_table(spark, "panel", tables_dir, PANEL_INPUTS,
+                         lambda: build_panel_frame(spark, tables_dir, include_especialidad).select(*panel_ops.PANEL_COLUMNS),
+                         params=(include_especialidad,), partition_by=("year",))
+
+
+def panel(spark: SparkSession, tables_dir: str, include_especialidad: bool = True) -> DataFrame:
+    return panel_table(spark, tables_dir, include_especialidad).frame
 
 
 def indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,14 +141,22 @@ def indicators_for(spark: SparkSession, tables_dir: str, panel_df: DataFrame) ->
     return enrich.assemble(grid, enrich.wide_indicators(long))
 
 
-def panel_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+def indicators_table(spark: SparkSession, tables_dir: str) -> Written:
     """Indicators on the grid of the shared panel, written once per application."""
-    return written_once(spark, "indicators", tables_dir, INDICATOR_INPUTS,
-                        lambda: indicators_for(spark, tables_dir, panel(spark, tables_dir)))
+    return written_table(spark, "indicators", tables_dir, INDICATOR_INPUTS,
+                         lambda: indicators_for(spark, tables_dir, panel(spark, tables_dir)))
+
+
+def panel_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return indicators_table(spark, tables_dir).frame
+
+
+def enriched_table(spark: SparkSession, tables_dir: str) -> Written:
+    """The shared panel with its indicators and graduates per 1,000 inhabitants, written once per application."""
+    return written_table(spark, "enriched_panel", tables_dir, INDICATOR_INPUTS,
+                         lambda: enrich.per_capita(panel(spark, tables_dir), panel_indicators(spark, tables_dir)),
+                         partition_by=("year",))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shared panel with its indicators and graduates per 1,000 inhabitants."""
-    return written_once(spark, "enriched_panel", tables_dir, INDICATOR_INPUTS,
-                        lambda: enrich.per_capita(panel(spark, tables_dir), panel_indicators(spark, tables_dir)),
-                        partition_by=("year",))
+    return enriched_table(spark, tables_dir).frame

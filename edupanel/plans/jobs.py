@@ -1,6 +1,6 @@
 """End-to-end jobs that build and publish the panel and the two reports.
 
-Each job writes under an output folder (by default a new folder under the shared
+Each job writes a new version below an output folder (by default a new folder under the shared
 checkpoint root) and returns the manifest of what it published. Written tables are
 read back before later steps use them, which cuts the lineage: a lost executor then
 recomputes from the written table, not from the raw feed.
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from edupanel.operators import enrich, panel as panel_ops, register, register_tables
 from edupanel.plans import comparative, feed as feed_plans, inputs, lookups, register as register_plans
+from edupanel.plans.reuse import Written
 from edupanel.session import delete_at_exit, run_folder
-from edupanel.sinks.publish import Table, publish_bundle, run_concurrently, write_csv, write_parquet
+from edupanel.sinks.publish import Table, new_version, publish_bundle, run_concurrently, write_csv, write_parquet
 from edupanel.sources import feed, indicators as indicator_source
 
 log = logging.getLogger("edupanel.jobs")
@@ -35,17 +36,19 @@ PANEL_DESCRIPTIONS = {
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
-    return out_dir.rstrip("/") if out_dir else run_folder(spark, purpose)
+    return new_version(out_dir) if out_dir else run_folder(spark, purpose)
 
 
 def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw feed and register to the published panel, indicators, enriched panel and coverage.
 
     Validates the crosswalk (failing on any finding or unmapped discipline), writes the unmapped
-    geographies and the missing indicator values per country, logs the number of clamped negatives, overwrites the panel and
-    the enriched panel as Parquet partitioned by year and the indicators as Parquet,
-    writes indicators, enriched panel and coverage as CSV with a header, and publishes
-    the comparative bundle with its manifest.
+    geographies and the missing indicator values per country, logs the number of clamped negatives,
+    writes indicators, enriched panel and coverage as CSV with a header, and publishes the comparative bundle
+    with its manifest.
+
+    Panel and enriched panel (partitioned by year) and the indicators are the tables that all queries of the
+    application share. Without an output folder they are published where they lie; else it gets a copy.
     """
     out = _out(spark, out_dir, "build_panel")
     unmapped = write_parquet(feed_plans.unmapped_geos(spark, tables_dir), f"{out}/unmapped_geos")
@@ -54,28 +57,26 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     negatives = feed_plans.clamped_negatives(spark, tables_dir).count()
     log.warning("feed cells with a negative count set to 0: %d", negatives)
 
-    indicators = inputs.panel_indicators(spark, tables_dir)
-    gaps = write_parquet(enrich.missing_by_entity(indicators), f"{out}/indicator_gaps")
+    panel = inputs.panel_table(spark, tables_dir)
+    indicators = inputs.indicators_table(spark, tables_dir)
+    enriched = inputs.enriched_table(spark, tables_dir)
+    gaps = write_parquet(enrich.missing_by_entity(indicators.frame), f"{out}/indicator_gaps")
     log.info("countries with indicator gaps: %d, listed in %s/indicator_gaps", gaps, out)
-    panel = inputs.panel(spark, tables_dir)
-    enriched = inputs.enriched(spark, tables_dir)
     coverage = feed_plans.build_coverage(spark, tables_dir)
     run_concurrently([
-        lambda: write_parquet(panel, f"{out}/panel", ("year",)),
-        lambda: write_parquet(indicators, f"{out}/indicators"),
-        lambda: write_parquet(enriched, f"{out}/enriched_panel", ("year",)),
-        lambda: write_csv(indicators, f"{out}/csv/indicators"),
-        lambda: write_csv(enriched, f"{out}/csv/enriched_panel"),
+        lambda: write_csv(indicators.frame, f"{out}/csv/indicators"),
+        lambda: write_csv(enriched.frame, f"{out}/csv/enriched_panel"),
         lambda: write_csv(coverage, f"{out}/csv/coverage"),
     ])
-    published = spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
-    ind = spark.read.parquet(f"{out}/indicators")
-    enriched_back = spark.read.parquet(f"{out}/enriched_panel")
+
+    def shared(name: str, table: Written, partition_by: tuple[str, ...] = ()) -> Table:
+        place = {} if out_dir else {"written_at": table.path, "rows": table.rows}
+        return Table(name, table.frame, PANEL_DESCRIPTIONS[name], partition_by, **place)
 
     bundle = [
-        Table("panel", published, PANEL_DESCRIPTIONS["panel"], written_at=f"{out}/panel"),
-        Table("indicators", ind, PANEL_DESCRIPTIONS["indicators"], written_at=f"{out}/indicators"),
-        Table("enriched_panel", enriched_back, PANEL_DESCRIPTIONS["enriched_panel"], written_at=f"{out}/enriched_panel"),
+        shared("panel", panel, ("year",)),
+        shared("indicators", indicators),
+        shared("enriched_panel", enriched, ("year",)),
         Table("coverage", coverage, PANEL_DESCRIPTIONS["coverage"]),
         Table("field_orientation", lookups.field_orientation(spark, tables_dir), PANEL_DESCRIPTIONS["field_orientation"]),
         Table("discipline_orientation", lookups.discipline_orientation(spark, tables_dir),
@@ -84,9 +85,9 @@ def build_panel_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         Table("column_dictionary", comparative.column_dictionary(spark, tables_dir),
               PANEL_DESCRIPTIONS["column_dictionary"]),
         Table("orientation_ratio_ranking",
-              comparative.orientation_ratio_ranking_over(published), PANEL_DESCRIPTIONS["orientation_ratio_ranking"]),
+              comparative.orientation_ratio_ranking_over(panel.frame), PANEL_DESCRIPTIONS["orientation_ratio_ranking"]),
     ]
-    return publish_bundle(spark, bundle, f"{out}/bundle")
+    return publish_bundle(spark, bundle, out)
 
 
 def build_and_publish_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def panel_from_landed_files(spark: SparkSession, tables_dir: str, landing: str,
     ``levels``, ``fields`` and ``geos`` (values of the feed; None or an empty list means all) and the
     first year limit the feed's part. The register's part comes from the raw register in
     ``tables_dir``, else from the tidy one, else it is empty. Writes the geographies without ISO3
-    code and the panel, partitioned by year, and logs how many negative counts became 0.
+    code, publishes the panel, partitioned by year, and logs how many negative counts became 0.
     """
     out = _out(spark, out_dir, "landed_panel")
     codes = inputs.geo_codes(spark, tables_dir)
@@ -120,8 +121,9 @@ def panel_from_landed_files(spark: SparkSession, tables_dir: str, landing: str,
     log.warning("feed geographies without ISO3 code (dropped): %d, listed in %s/unmapped_geos", unmapped, out)
     log.warning("feed cells with a negative count set to 0: %d", panel_ops.negative_cells(cells).count())
     register_part = panel_ops.register_panel(inputs.register_fields(spark, tables_dir), inputs.REGISTER_ISO3)
-    write_parquet(panel_ops.union_sources(panel_ops.clamp_cells(cells), register_part), f"{out}/panel", ("year",))
-    return spark.read.parquet(f"{out}/panel").select(*panel_ops.PANEL_COLUMNS)
+    panel = Table("panel", panel_ops.union_sources(panel_ops.clamp_cells(cells), register_part), PANEL_DESCRIPTIONS["panel"], ("year",))
+    path = publish_bundle(spark, [panel], out).first().path
+    return spark.read.parquet(path).select(*panel_ops.PANEL_COLUMNS)
 
 
 def publish_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +161,7 @@ def register_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         Table("comparativo_periodos", register_tables.compare_period_top(grads), "First against last three years"),
         Table("periodo", register.period_bounds(rows), "First and last year of the register"),
     ]
-    return publish_bundle(spark, tables, f"{out}/bundle").select("table_name", "rows", "description")
+    return publish_bundle(spark, tables, out).select("table_name", "rows", "description")
 
 
 def comparative_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,7 +175,7 @@ def comparative_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     ind = inputs.panel_indicators(spark, tables_dir)
     enriched = inputs.enriched(spark, tables_dir)
     return publish_bundle(spark, comparative.report_tables(spark, tables_dir, panel, ind, enriched),
-                          f"{out}/bundle").select("table_name", "rows", "description")
+                          out).select("table_name", "rows", "description")
 
 
 def ingest_indicator_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

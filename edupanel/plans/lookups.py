@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.operators import crosswalk, orientation
+from edupanel.operators import crosswalk, orientation, register
 from edupanel.plans import inputs
+from edupanel.plans.register import REGISTER_LEVEL_CTES_SQL
 
 LABEL_LANGUAGES = ("es", "en")
 
@@ -43,6 +44,14 @@ def crosswalk_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crosswalk.validate(inputs.discipline_map(spark, tables_dir), inputs.branches(spark, tables_dir))
 
 
+def mapping_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many register graduates hang on each mapping, so that doubtful ones that matter are reviewed first.
+    Fails on an invalid crosswalk or an unmapped discipline."""
+    rows, mapping = inputs.register_rows(spark, tables_dir), inputs.discipline_map(spark, tables_dir)
+    crosswalk.check(mapping, inputs.branches(spark, tables_dir), register.mapped_disciplines(rows))
+    return crosswalk.exposure(register.by_level(rows), mapping)
+
+
 # Reference SQL (DuckDB) for the lookup queries.
 
 FIELD_LABELS_SQL = "SELECT iscedf_narrow, label_es AS label, tipo FROM field_codes"
@@ -72,4 +81,12 @@ UNION ALL SELECT spu_disciplina, 'target_not_narrow' FROM m
 UNION ALL SELECT spu_disciplina, 'unknown_branch' FROM m WHERE spu_rama IS NULL OR spu_rama NOT IN (SELECT branch FROM b)
 UNION ALL SELECT spu_disciplina, 'unknown_confidence' FROM m
   WHERE NOT coalesce(confianza IN ('alta', 'media', 'baja'), false)
-UNION ALL SELECT spu_disciplina, 'baja_without_note' FROM m WHERE confianza = 'baja' AND coalesce(trim(nota) = '', true)"""
+UNION ALL SELECT spu_disciplina, 'baja_without_note' FROM m WHERE confianza = 'baja' AND NOT coalesce(regexp_matches(nota, '\S'), false)"""
+
+
+MAPPING_EXPOSURE_SQL = "WITH " + REGISTER_LEVEL_CTES_SQL + """,
+t AS (SELECT m.spu_disciplina, m.iscedf_narrow, m.confianza, CAST(coalesce(sum(r.graduates), 0) AS BIGINT) AS graduates
+      FROM discipline_map m LEFT JOIN reg_level r ON r.spu_disciplina = m.spu_disciplina GROUP BY ALL)
+SELECT *, graduates * 100.0 / nullif(sum(graduates) OVER (), 0) AS share,
+  graduates * 100.0 / nullif(sum(graduates) OVER (PARTITION BY iscedf_narrow), 0) AS field_share
+FROM t"""

@@ -6,21 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.functions.expr import is_narrow
-from edupanel.operators import enrich, quality
+from edupanel.operators import enrich, panel as panel_ops, quality
 from edupanel.plans import inputs
 from edupanel.plans.feed import FEED_SCOPE_SQL
 from edupanel.plans.indicators import INDICATOR_CTES_SQL
 from edupanel.plans.reuse import written_once
 from edupanel.plans.register import REGISTER_LEVEL_CTES_SQL
+from edupanel.sources import feed
 
 
-def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel by country, year, level and narrow field, from the feed and the register."""
-    return inputs.panel(spark, tables_dir)
+def build_panel(spark: SparkSession, tables_dir: str, include_especialidad: bool = True) -> DataFrame:
+    """The panel by country, year, level and narrow field, from the feed and the register, with or without
+    the register's specialisations among the master's degrees."""
+    return inputs.panel(spark, tables_dir, include_especialidad)
 
 
+def strict_masters_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the panel without specialisations and return what that takes from each field of master's degrees."""
+    return panel_ops.removed_graduates(inputs.panel(spark, tables_dir), inputs.panel(spark, tables_dir, include_especialidad=False))
 
 
+def panel_changes_since(spark: SparkSession, tables_dir: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """What changed in the feed's part of the panel since a date, in cells added, removed and revised.
+
+    Writes the panel as it stood: built from the lines that had landed before ``since``, so a snapshot that
+    landed later is unknown to it, however old its stamp.
+    """
+    def before() -> DataFrame:
+        seen = inputs.feed_lines(spark, tables_dir).where(F.col("landed_at") < F.lit(since).cast("timestamp_ntz"))
+        return panel_ops.clamp_cells(panel_ops.feed_cells(feed.current_snapshot_lines(seen), inputs.geo_codes(spark, tables_dir)))
+
+    old = written_once(spark, "feed_panel_before", tables_dir, ["feed_rows", "geo_codes"], before, params=(since,), partition_by=("year",))
+    return panel_ops.changes(old, panel_ops.clamp_cells(inputs.feed_cells(spark, tables_dir)))
 
 
 def build_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +99,7 @@ def entity_completeness(spark: SparkSession, tables_dir: str, country: str = inp
 PANEL_CTES_SQL = FEED_SCOPE_SQL + "," + REGISTER_LEVEL_CTES_SQL + r""",
 feed_cells AS (
   SELECT iso3, year, isced11 AS isced_level, iscedf13 AS iscedf_narrow,
-    arg_max(graduates, (snapshot_at, fingerprint)) AS reported
+    arg_max(graduates, (snapshot_at, graduates)) AS reported
   FROM feed_scope
   WHERE graduates IS NOT NULL AND regexp_matches(iscedf13, '^F[0-9]{3}$')
   GROUP BY ALL),
@@ -173,3 +190,42 @@ wanted AS (SELECT unnest(['ED6', 'ED7', 'ED8']) AS isced_level)
 SELECT isced_level, 'missing' AS status FROM wanted WHERE isced_level NOT IN (SELECT isced_level FROM present)
 UNION ALL
 SELECT isced_level, 'unexpected' FROM present WHERE isced_level NOT IN (SELECT isced_level FROM wanted)"""
+
+
+STRICT_MASTERS_PANEL_SQL = "WITH " + PANEL_CTES_SQL + """,
+strict AS (
+  SELECT r.anio AS year, m.iscedf_narrow, CAST(sum(coalesce(r.valor, 0)) AS DOUBLE) AS graduates
+  FROM register_rows r JOIN discipline_map m ON r.discip_especif = m.spu_disciplina
+  WHERE r.tipo_alumno = 'EGRESADOS' AND r.nivel_academ = 'Posgrado' AND r.of_academ = 'Maestría' GROUP BY ALL)
+SELECT p.iso3, p.year, p.iscedf_narrow, p.graduates, s.graduates AS strict_graduates,
+  p.graduates - coalesce(s.graduates, 0) AS removed
+FROM panel p LEFT JOIN strict s USING (year, iscedf_narrow)
+WHERE p.source = 'register' AND p.isced_level = 'ED7'"""
+
+
+def _feed_panel_ctes(name: str, seen: str) -> str:
+    """The feed's part of the panel from the landed lines for which ``seen`` holds."""
+    return rf"""
+{name}_files AS (
+  SELECT file_name, min(file_id) AS file_id,
+    regexp_extract(file_name, '__([0-9a-fA-F]+)__([0-9]{{8}}T[0-9]{{4}})\.csv$', 1) AS fingerprint,
+    regexp_extract(file_name, '__([0-9a-fA-F]+)__([0-9]{{8}}T[0-9]{{4}})\.csv$', 2) AS stamp
+  FROM feed_rows WHERE {seen} GROUP BY file_name),
+{name}_current AS (SELECT * FROM {name}_files QUALIFY stamp = max(stamp) OVER (PARTITION BY fingerprint)),
+{name}_values AS (
+  SELECT g.iso3, CAST(r.time_period AS INTEGER) AS year, r.isced11 AS isced_level, r.iscedf13 AS iscedf_narrow, f.stamp,
+    CASE WHEN regexp_matches(trim(r.obs_value), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(r.obs_value) AS DOUBLE) END AS n
+  FROM feed_rows r JOIN {name}_current f USING (file_name, file_id) JOIN geo_codes g ON r.geo = g.geo
+  WHERE r.freq = 'A' AND r.unit = 'NR' AND r.sex = 'T' AND r.isced11 IN ('ED6', 'ED7', 'ED8')
+    AND regexp_matches(r.iscedf13, '^F[0-9]{{3}}$') AND CAST(r.time_period AS INTEGER) >= 2014),
+{name} AS (
+  SELECT iso3, year, isced_level, iscedf_narrow, greatest(arg_max(n, (stamp, n)), 0.0) AS graduates
+  FROM {name}_values WHERE n IS NOT NULL GROUP BY ALL)"""
+
+
+PANEL_CHANGES_SINCE_SQL = "WITH " + _feed_panel_ctes("old", "landed_at < TIMESTAMP '2024-01-01'") + "," + _feed_panel_ctes("new", "true") + """
+SELECT iso3, year, isced_level, iscedf_narrow,
+  CASE WHEN old.graduates IS NULL THEN 'added' WHEN new.graduates IS NULL THEN 'removed' ELSE 'revised' END AS change,
+  old.graduates AS before, new.graduates AS after
+FROM old FULL JOIN new USING (iso3, year, isced_level, iscedf_narrow)
+WHERE old.graduates IS DISTINCT FROM new.graduates"""

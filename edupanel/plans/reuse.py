@@ -15,25 +15,26 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edupanel.session import delete_at_exit, path_exists, run_folder
 from edupanel.sources.tables import table_path
 
-# (application id, table kind, tables folder, parameters, input signature) -> written path and schema.
-_WRITTEN: dict[tuple, tuple[str, StructType]] = {}
+# (application id, table kind, tables folder, parameters, input signature) -> written path, schema and rows.
+_WRITTEN: dict[tuple, tuple[str, StructType, int]] = {}
 # Held while an entry is looked up or built, so that concurrent callers build it once.
 _LOCK = threading.RLock()
 
 
 def input_signature(spark: SparkSession, tables_dir: str, tables: list[str]) -> str:
-    """A digest of the size, file count and modification time of each named input table.
+    """A digest of the size, file count and newest file of each named input table.
 
-    Only file-system metadata is read (one summary and one status call per table), never
-    the data, so the cost does not grow with the table's rows.
+    Only file-system metadata is read, never the data, so the cost grows with the files, not the rows.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -45,14 +46,25 @@ def input_signature(spark: SparkSession, tables_dir: str, tables: list[str]) ->
             parts.append(f"{name}:absent")
             continue
         summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+        changed, files = 0, fs.listFiles(path, True)
+        while files.hasNext():
+            changed = max(changed, files.next().getModificationTime())
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{changed}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()
 
 
-def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[str],
-                 build: Callable[[], DataFrame], params: tuple = (), partition_by: tuple = (),
-                 csv: bool = False, scratch: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Written:
+    """A written table: its rows as a frame, their number, and where they lie."""
+
+    frame: DataFrame
+    rows: int
+    path: str
+
+
+def written_table(spark: SparkSession, kind: str, tables_dir: str, tables: list[str],
+                  build: Callable[[], DataFrame], params: tuple = (), partition_by: tuple = (),
+                  csv: bool = False, scratch: bool = False) -> Written:
     """The table ``build()`` computes, written once per application and input state.
 
     The first call writes ``build()`` as Parquet to a new folder under the shared
@@ -64,19 +76,26 @@ def written_once(spark: SparkSession, kind: str, tables_dir: str, tables: list[s
     key = (spark.sparkContext.applicationId, kind, tables_dir.rstrip("/"), params,
            input_signature(spark, tables_dir, tables))
     with _LOCK:
-        path, schema = _WRITTEN.get(key, (None, None))
+        path, schema, count = _WRITTEN.get(key, (None, None, 0))
         if path is None or not path_exists(spark, path):
             df = build()
             path = run_folder(spark, f"shared/{kind}")
-            rows = df.hint("rebalance", *partition_by) if partition_by else df  # few files per folder
+            seen = Observation()
+            rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            rows = rows.hint("rebalance", *partition_by) if partition_by else rows  # few files per folder
             writer = rows.write.mode("errorifexists").partitionBy(*partition_by).option("header", True)
             writer.format("csv" if csv else "parquet").save(path)
             if scratch:
                 delete_at_exit(spark, path)
-            schema = df.schema
-            _WRITTEN[key] = path, schema
+            schema, count = df.schema, int(seen.get["rows"])
+            _WRITTEN[key] = path, schema, count
     reader = spark.read.schema(schema).option("header", True).format("csv" if csv else "parquet")
-    return reader.load(path).select(*schema.names)  # partition columns in their place
+    return Written(reader.load(path).select(*schema.names), count, path)  # partition columns in their place
+
+
+def written_once(*args, **options) -> DataFrame:
+    """The rows of ``written_table`` with the same arguments."""
+    return written_table(*args, **options).frame
 
 
 def forget() -> None:

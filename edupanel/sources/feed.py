@@ -47,42 +47,33 @@ def with_file_parts(lines: DataFrame) -> DataFrame:
 
 
 def landed_files(lines: DataFrame) -> DataFrame:
-    """One row per landed file name with its fingerprint, stamp and snapshot time.
+    """One row per landed file name with its fingerprint, stamp and snapshot time, and the landing that
+    counts: of a file that landed more than once, the one with the smallest file id.
 
-    Only the file-name column is scanned, and partial aggregation leaves a few rows per task.
+    Only the file columns are scanned, and partial aggregation leaves a few rows per task.
     """
-    return with_file_parts(lines.select("file_name").distinct())
+    return with_file_parts(lines.groupBy("file_name").agg(F.min("file_id").alias("file_id")))
 
 
 def current_files(lines: DataFrame) -> DataFrame:
-    """File names of the newest snapshot of each query, with their parts."""
+    """The files of the newest snapshot of each query, with their parts."""
     files = landed_files(lines)
     newest = files.groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
     return files.join(newest, ["fingerprint", "stamp"], "left_semi")
 
 
 def current_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the newest snapshot of each query (repeats and re-landings still present)."""
-    return lines.join(current_files(lines), "file_name")
-
-
-def _latest_copy(value_cols: list[str]):
-    """Of repeated copies of a line, take the one from the latest landing."""
-    return F.max_by(
-        F.struct(*[F.col(c) for c in value_cols]),
-        F.struct(F.col("landed_at"), F.col("file_id")),
-    )
+    """Lines of the newest snapshot of each query, from one landing per file (repeats still present)."""
+    return lines.join(current_files(lines), ["file_name", "file_id"])
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """Distinct current lines: one row per fingerprint and cell of its newest snapshot."""
-    snap = current_snapshot_lines(lines)
+    """Distinct current lines: one row per fingerprint and cell of its newest snapshot.
+
+    Lines that repeat a cell inside one file are copies, so whole rows are hashed and nothing is sorted.
+    """
     values = ["dataflow", "freq", "unit", "obs_value", "obs_flag", "landed_at", "file_id"]
-    return (
-        snap.groupBy("fingerprint", "stamp", "snapshot_at", *CELL_COLUMNS)
-        .agg(_latest_copy(values).alias("v"))
-        .select("fingerprint", "stamp", "snapshot_at", *CELL_COLUMNS, "v.*")
-    )
+    return current_snapshot_lines(lines).select("fingerprint", "stamp", "snapshot_at", *CELL_COLUMNS, *values).distinct()
 
 
 def parsed(cur: DataFrame, keep_landing: bool = False) -> DataFrame:
@@ -184,7 +175,7 @@ def read_sdmx_csv(spark: SparkSession, path: str) -> DataFrame:
     known = F.array(*[F.lit(h) for h in SDMX_HEADER])
     needed = F.array(*[F.lit(h) for h in SDMX_HEADER if h not in OPTIONAL_HEADER])
     # A header line holds column names as cells; no observation does.
-    found = files.text(path).select(F.col("_metadata.file_path").alias("_path"), names.alias("_header")) \
+    found = files.text(path).where(F.col("value").contains("TIME_PERIOD")).select(F.col("_metadata.file_path").alias("_path"), names.alias("_header")) \
         .where(F.arrays_overlap("_header", known)).distinct()
     headers_path = run_folder(spark, "csv_headers")
     found.write.parquet(headers_path)  # one small row per file, read again below

@@ -15,14 +15,13 @@ therefore leaves all earlier rows in place, and a replay writes its own version
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from edupanel.session import path_exists, run_folder
 from edupanel.sources import feed
-from edupanel.sources.feed import with_file_parts
 
 # Landed line columns as a DDL schema string (the file source needs a declared schema).
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in feed.FEED_LINE_COLUMNS.items())
@@ -36,18 +35,26 @@ TABLE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType()), T.StructField("file_id", T.LongType()),
     T.StructField("fingerprint", T.StringType()),
 ])
-KEY = ["fingerprint", "geo", "year", "isced_level", "iscedf13", "sex"]
 
 
 def merge_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per fingerprint keep only the newest snapshot's rows, one per key, latest landing first."""
+    """Per fingerprint keep only the newest snapshot's rows, from the landing with the smallest file id.
+
+    The landing that counts is found among a few rows per query and joined back, so a query with very many lines
+    is neither sorted nor gathered in one task.
+    """
     both = current.select(*TABLE_COLUMNS).unionByName(incoming.select(*TABLE_COLUMNS))
-    newest = F.max("snapshot_at").over(Window.partitionBy("fingerprint"))
-    kept = both.withColumn("newest", newest).where("snapshot_at = newest")
-    values = ["graduates", "flag", "snapshot_at", "landed_at", "file_id"]
-    return kept.groupBy(*KEY).agg(
-        F.max_by(F.struct(*values), F.struct("landed_at", "file_id")).alias("v")
-    ).select(*KEY, "v.*").select(*TABLE_COLUMNS)
+    landings = both.groupBy("fingerprint", "snapshot_at").agg(F.min("file_id").alias("file_id"))
+    newest = landings.groupBy("fingerprint").agg(F.max("snapshot_at").alias("snapshot_at"))
+    chosen = landings.join(newest, ["fingerprint", "snapshot_at"], "left_semi")
+    return both.join(chosen, ["fingerprint", "snapshot_at", "file_id"], "left_semi").select(*TABLE_COLUMNS).distinct()
+
+
+def not_outdated(incoming: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` whose snapshot is no older than the one that ``current`` holds of their query."""
+    held = current.groupBy("fingerprint").agg(F.max("snapshot_at").alias("held_at"))
+    return incoming.join(held, "fingerprint", "left").where(F.col("held_at").isNull() | (F.col("snapshot_at") >= F.col("held_at"))) \
+        .select(*TABLE_COLUMNS)
 
 
 def read_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
@@ -64,9 +71,9 @@ def read_table(spark: SparkSession, table_path: str, before: int | None = None)
 
 def _batch_merger(table_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = feed.parsed(feed.current_lines(batch), keep_landing=True).select(*TABLE_COLUMNS)
         earlier = read_table(batch.sparkSession, table_path, before=batch_id)
-        touched = with_file_parts(batch.select("file_name").distinct()).select("fingerprint").distinct()
+        incoming = not_outdated(feed.parsed(feed.current_lines(batch), keep_landing=True).select(*TABLE_COLUMNS), earlier)
+        touched = incoming.select("fingerprint").distinct()
         merged = merge_snapshots(earlier.join(touched, "fingerprint", "left_semi"), incoming)
         # Rebalancing by fingerprint writes few files per partition folder; adaptive
         # execution splits a fingerprint that holds much of the batch over several tasks.

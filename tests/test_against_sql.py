@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from edupanel.functions.checks import DataCheckError
 from edupanel.plans import comparative, feed, indicators, lookups, panel, register
 from oracle import compare
 
@@ -24,15 +25,15 @@ def _pairs():
 
 
 PAIRS = _pairs()
-# Left out on the odd tables: queries that read the crosswalk must fail on a crosswalk
-# that breaks its rules (tested below), and the stream is covered by its own test.
-SKIP_ON_ODD = {
-    "build_panel", "build_indicators", "build_enriched_panel", "clamped_negatives", "indicator_gaps",
+# Queries that read the crosswalk must fail on the odd tables, whose crosswalk breaks its rules.
+READ_CROSSWALK = {
+    "build_panel", "build_indicators", "build_enriched_panel", "indicator_gaps",
     "orphan_keys", "panel_head", "panel_invariants", "panel_overview", "entity_completeness",
     "orientation_ratio_ranking", "latest_common_year", "broad_composition", "top_broad_fields_with_other",
     "field_share_series", "development_cross_section", "extremes_and_sample", "field_cross_sections",
     "field_trend_per_capita", "profile_numeric", "profile_categorical", "register_to_fields",
-    "register_to_fields_min_confidence", "ingest_feed_stream",
+    "register_to_fields_min_confidence", "development_association", "field_strengths", "peer_countries",
+    "mapping_exposure", "strict_masters_panel",
 }
 
 
@@ -46,15 +47,11 @@ def test_small_scale_matches_sql(spark, small_dir, query, fn, sql):
     assert ok, msg
 
 
-@pytest.mark.parametrize("query,fn,sql", [p for p in PAIRS if p[0] not in SKIP_ON_ODD],
-                         ids=[p[0] for p in PAIRS if p[0] not in SKIP_ON_ODD])
-def test_odd_rows_match_sql(spark, odd_dir, query, fn, sql):
-    ok, msg = compare(fn(spark, odd_dir), odd_dir, sql)
-    assert ok, msg
-
-
-def test_broken_crosswalk_fails_the_panel(spark, odd_dir):
-    from edupanel.functions.checks import DataCheckError
-
-    with pytest.raises(DataCheckError):
-        panel.build_panel(spark, odd_dir).collect()
+@pytest.mark.parametrize("query,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_odd_rows_match_sql_or_fail_for_the_crosswalk(spark, odd_dir, query, fn, sql):
+    if query in READ_CROSSWALK:
+        with pytest.raises(DataCheckError, match="crosswalk check failed"):
+            fn(spark, odd_dir).collect()
+    else:
+        ok, msg = compare(fn(spark, odd_dir), odd_dir, sql)
+        assert ok, msg

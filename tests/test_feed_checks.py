@@ -151,7 +151,7 @@ def test_panel_from_files_with_each_kind_of_register(spark, small_dir, tmp_path)
     bare = _tables(small_dir, tmp_path / "bare", "geo_codes")
     got = jobs.panel_from_landed_files(spark, bare, str(landing), out_dir=str(tmp_path / "out"))
     assert cells(got, "feed") == {(iso3, 2020, "ED6", "F011", 5.0), (iso3, 2020, "ED7", "F011", 6.0), (iso3, 2021, "ED6", "F031", 0.0)}
-    assert cells(got, "register") == set() and (tmp_path / "out" / "panel" / "year=2020").is_dir()
+    assert cells(got, "register") == set() and list((tmp_path / "out").glob("*/panel/year=2020"))
     chosen = jobs.panel_from_landed_files(spark, bare, str(landing), levels=["ED6"], fields=["F011", "F021"], geos=[], start_year=2010)
     assert cells(chosen, "feed") == {(iso3, 2020, "ED6", "F011", 5.0), (iso3, 2013, "ED6", "F021", 7.0)}
 
