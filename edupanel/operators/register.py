@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.functions.expr import sum_or_zero
+from edupanel.functions.expr import sum_or_zero, sum_when
 
 GRADUATES = "EGRESADOS"
 STUDENTS = "ESTUDIANTES"
@@ -102,3 +102,13 @@ def control_totals(rows: DataFrame) -> DataFrame:
 def period_bounds(rows: DataFrame) -> DataFrame:
     """First and last year over all register rows."""
     return rows.agg(F.min("anio").cast("int").alias("first_year"), F.max("anio").cast("int").alias("last_year"))
+
+
+def intake_summary(rows: DataFrame) -> DataFrame:
+    """Per source file: its rows, years and disciplines, and its graduates, all and those that the level map keeps."""
+    graduate = F.col("tipo_alumno") == F.lit(GRADUATES)
+    total = lambda kept: F.coalesce(sum_when(graduate & kept, "valor"), F.lit(0)).cast("bigint")
+    return rows.groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.min("anio").alias("first_year"), F.max("anio").alias("last_year"),
+        F.count_distinct("discip_especif").alias("disciplines"),
+        total(~F.col("nivel_academ").eqNullSafe(F.lit("Pregrado"))).alias("graduates"), total(mapped_pair()).alias("mapped_graduates"))

@@ -8,8 +8,11 @@ from edupanel.operators import crosswalk, register, register_tables
 from edupanel.plans import inputs
 from edupanel.plans.reuse import written_once
 from edupanel.plans.indicators import INDICATOR_CTES_SQL, population_series
-from edupanel.sources.register import ingest_register as typed_register, register_source
+from edupanel.session import run_folder
+from edupanel.sinks.publish import Table, new_version, publish_bundle
+from edupanel.sources.register import REGISTER_LAYOUT, ingest_register as typed_register, register_source
 from edupanel.sources.tables import read_table, table_path
+from edupanel.sources.workbooks import read_workbooks
 
 
 def ingest_register(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +131,19 @@ def register_source_fallback(spark: SparkSession, tables_dir: str, tidy_path: st
     return df.select("spu_disciplina", "year", "isced_level", "graduates", F.lit(kind).alias("input_kind"))
 
 
+def register_workbook_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Take in a folder of register workbooks (.xlsx): write the rows of all of them as one register table, and
+    report for each workbook what was loaded.
+
+    A workbook that lacks a column fails the job, with the names of both.
+    """
+    out = new_version(out_dir) if out_dir else run_folder(spark, "register_intake")
+    rows = read_workbooks(spark, folder, {c.lower(): kind for c, kind in REGISTER_LAYOUT.items()})
+    table = Table("register", rows, "Rows of all register workbooks")
+    path = publish_bundle(spark, [table], out).first().path
+    return register.intake_summary(spark.read.schema(rows.schema).parquet(path))
+
+
 # Reference SQL (DuckDB) for the register queries, over views named after the landed tables.
 
 LEVEL_CASE_SQL = """CASE
