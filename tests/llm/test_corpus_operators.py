@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from edupanel.llm import (components, exact_copies, language_model, licences, packing, page_wrappers, piece_index, simhash,
+from edupanel.llm import (components, exact_copies, language_model, licences, packing, piece_index, simhash,
                           text_rules, token_files, weak_labels)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, hash string"
