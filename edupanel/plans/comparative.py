@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edupanel.operators import composition, cross_section, orientation, profile
 from edupanel.plans import inputs

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from edupanel.functions.checks import DataCheckError
 from edupanel.functions.expr import plain_number, strict_year
 from edupanel.session import run_folder
-from edupanel.sources.tables import enforce_columns
 
 # File names look like `grad_field__<fingerprint>__<YYYYMMDDTHH00>.csv`.
 STAMP_FORMAT = "yyyyMMdd'T'HHmm"
