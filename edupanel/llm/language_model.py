@@ -7,6 +7,8 @@ features: the word before, the two words before, and the word before last (a ski
 how often each class follows each feature; then tasks update it by gradient steps on their own documents,
 and their changes are averaged.
 
+Within its class, a frequent word is scored by the word before it (``word_pairs``), any other by its count.
+
 A unigram baseline with add-half smoothing is computed along the way.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from edupanel.llm.exact_copies import lower_ascii
 from edupanel.llm.staging import staged
 from edupanel.llm.text_rules import WHITE
+from edupanel.llm.word_pairs import PAIR_ROW, PAIR_ROW_TYPE, SHARD_TOKENS, pair_scores, pairs_of_batch
 
 END = "\n"  # no word holds white space
 # Words known to every task; the others are counted and looked up by a join.
@@ -165,7 +168,8 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     One row per input row: doc_id, held_out, n_tokens (words and one end), n_known (those seen in training),
     train_tokens, base_score and score: the log10 probability of the text by the unigram baseline and by
     the model. Null and empty texts hold the end only; a null id is trained on; null languages form a group
-    of their own; an empty table gives no rows.
+    of their own; repeated rows are each counted and scored; texts of any length are scored whole; other columns,
+    whatever their names, are left out; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                        F.col(group_column).alias("group"), held_out(F.col(id_column)).alias("held_out"))
@@ -181,13 +185,15 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     all_words = total.n + 0.5 * (total.words + 1)
     rare_total = total.n - int(model.counts.sum()) + 0.5 * (total.words - len(model.counts) + 1)
     known_base = np.append(np.log10((model.counts + 0.5) / all_words), 0.0)
+    n_shards = 1 + total.n // SHARD_TOKENS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
-            out = []
+            out, texts = [], []
             for text in batch.column("text"):
                 words, ids = model.tokens(text.as_py())
+                texts.append(ids)
                 value = model.within[ids].sum()
                 contexts, classes = model.contexts(ids), model.classes[ids]
                 for a in range(0, len(ids), STEP_TOKENS):
@@ -196,22 +202,29 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 rare = [words[i].decode("utf-8", "surrogatepass") for i in np.flatnonzero(ids == len(model.ids))]
                 out.append((part + n, len(ids), known_base[ids].sum(), value, rare))
                 n += 1
-            row, tokens, base, value, rare = zip(*out) if out else ([],) * 5
-            yield pa.RecordBatch.from_arrays(
+            if not out:
+                continue
+            row, tokens, base, value, rare = zip(*out)
+            trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            pairs = pairs_of_batch(row[0], texts, trained, model.classes, n_shards)
+            documents = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(row, pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(value, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
                 ["doc_id", "held_out", "row", "n_tokens", "base", "value", "rare"])
+            yield from pa.concat_tables([pa.Table.from_batches([documents]), pairs], promote_options="default").to_batches()
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    scored = staged(rows.select("doc_id", "held_out", "text").mapInArrow(
-        score, f"doc_id {id_type}, held_out boolean, row long, n_tokens long, base double, value double, rare array<string>"),
+    written = staged(rows.select("doc_id", "held_out", "text").mapInArrow(
+        score, f"doc_id {id_type}, held_out boolean, row long, n_tokens long, base double, value double, rare array<string>, {PAIR_ROW_TYPE}"),
         "word-scores")
+    scored = written.where("shard IS NULL").drop(*PAIR_ROW.names)
+    in_context = pair_scores(written.where("shard IS NOT NULL").select(*PAIR_ROW.names), model.within)
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     n = F.coalesce("n", F.lit(0)) + F.lit(0.5)
     rest = rare.groupBy("row").agg(F.sum(F.log10(n / all_words)).alias("base_rest"), F.sum(F.log10(n / rare_total)).alias("rest"),
                                    F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unknown"))
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare").join(rest, "row", "left").join(in_context, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - zero("unknown")).alias("n_known"),
         F.lit(total.n).cast("long").alias("train_tokens"), (F.col("base") + zero("base_rest")).alias("base_score"),
-        (F.col("value") + zero("rest")).alias("score"))
+        (F.col("value") + zero("rest") + zero("pair_score")).alias("score"))
