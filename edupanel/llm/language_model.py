@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from edupanel.llm.exact_copies import lower_ascii
 from edupanel.llm.staging import staged
 from edupanel.llm.text_rules import WHITE
-from edupanel.llm.word_pairs import PAIR_ROW, PAIR_ROW_TYPE, SHARD_TOKENS, pair_scores, pairs_of_batch
+from edupanel.llm.word_pairs import PAIR_ROW, PAIR_ROW_TYPE, pair_scores, pairs_of_documents, shards_for
 
 END = "\n"  # no word holds white space
 # Words known to every task; the others are counted and looked up by a join.
@@ -185,7 +185,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     all_words = total.n + 0.5 * (total.words + 1)
     rare_total = total.n - int(model.counts.sum()) + 0.5 * (total.words - len(model.counts) + 1)
     known_base = np.append(np.log10((model.counts + 0.5) / all_words), 0.0)
-    n_shards = 1 + total.n // SHARD_TOKENS
+    n_shards = shards_for(total.n)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId() << 40, 0
@@ -193,7 +193,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             out, texts = [], []
             for text in batch.column("text"):
                 words, ids = model.tokens(text.as_py())
-                texts.append(ids)
+                texts.append(ids.astype(np.int32))
                 value = model.within[ids].sum()
                 contexts, classes = model.contexts(ids), model.classes[ids]
                 for a in range(0, len(ids), STEP_TOKENS):
@@ -206,7 +206,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 continue
             row, tokens, base, value, rare = zip(*out)
             trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            pairs = pairs_of_batch(row[0], texts, trained, model.classes, n_shards)
+            pairs = pairs_of_documents(row[0], texts, trained, model.classes, n_shards)
             documents = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(row, pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(value, pa.float64()), pa.array(rare, pa.list_(pa.string()))],

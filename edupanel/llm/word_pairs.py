@@ -17,16 +17,34 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 DISCOUNT = 0.75
-SHARD_TOKENS = 1 << 23  # tokens of the corpus for each shard; a shard must fit into a task
+SHARD_TOKENS = 1 << 21  # tokens of the corpus for each shard; a shard must fit into a task
 CODE_BITS = 42  # a pair's code, below its shard
+MOST_SHARDS = 1 << 63 - CODE_BITS  # beyond 4 trillion tokens, shards grow instead
+BATCH_TOKENS = 1 << 20  # documents whose pairs are sent together
+GAIN_STEP = 1e-3  # shards answer in whole steps
 PLACES = -1  # the "shard" of the row that says where a batch's pairs stand
 PAIR_ROW_TYPE = "first long, shard int, pairs binary, counts binary"
 PAIR_ROW = pa.schema([("first", pa.int64()), ("shard", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())])
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed by byte planes: the high bytes of most numbers are alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype)[:, 0]
+
+
+def shards_for(n_tokens: int) -> int:
+    return min(MOST_SHARDS, 1 + n_tokens // SHARD_TOKENS)
+
+
 def pairs_of_batch(first: int, texts: list[np.ndarray], training: np.ndarray, classes: np.ndarray, n_shards: int) -> pa.Table:
     """Rows of type PAIR_ROW for a batch of documents, the first of which is row ``first``.
 
@@ -34,16 +52,21 @@ def pairs_of_batch(first: int, texts: list[np.ndarray], training: np.ndarray, cl
     ``counts`` are those of the documents in ``training``. One more row lists, pair by pair, the documents that hold it.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    words = np.concatenate([np.zeros(0, np.int64), *texts])
-    before = np.append(-1, words[:-1])[:len(words)] + 1
+    words = np.concatenate([np.zeros(0, np.int32), *texts], dtype=np.int32)
+    before = np.append(np.int32(-1), words[:-1])[:len(words)] + 1
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    doc = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)
+    doc = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
     common = words < len(classes) - 1
     words, before, doc = words[common], before[common], doc[common]
     if not len(words):
         return PAIR_ROW.empty_table()
-    context = before * int(classes.max() + 1) + classes[words]
-    keys = (context * 0x9E3779B1 >> 16) % n_shards << CODE_BITS | context * len(classes) + words
+    context = before.astype(np.int64) * int(classes.max() + 1) + classes[words]
+    keys = (context * 0x9E3779B1 >> 16) % n_shards
+    keys <<= CODE_BITS
+    context *= len(classes)
+    keys += context
+    keys += words
+    del context, before, words
     order = np.argsort(keys)
     keys, doc = keys[order], doc[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -51,12 +74,20 @@ def pairs_of_batch(first: int, texts: list[np.ndarray], training: np.ndarray, cl
     counts = np.add.reduceat(training[doc].astype(np.uint32), starts, dtype=np.uint32)
     shards, codes = keys[starts] >> CODE_BITS, keys[starts] & (1 << CODE_BITS) - 1
     found, begins = np.unique(shards, return_index=True)
-    rows = [(first, PLACES, doc.tobytes(), times.tobytes())]
+    rows = [(first, PLACES, packed(doc), packed(times))]
     for shard, a, b in zip(found.tolist(), begins, np.append(begins[1:], len(codes))):
-        rows.append((first, shard, np.diff(codes[a:b], prepend=0).tobytes(), counts[a:b].tobytes()))
+        rows.append((first, shard, packed(np.diff(codes[a:b], prepend=0)), packed(counts[a:b])))
     return pa.Table.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), PAIR_ROW)], schema=PAIR_ROW)
 
 
+def pairs_of_documents(first: int, texts: list[np.ndarray], training: np.ndarray, classes: np.ndarray, n_shards: int) -> pa.Table:
+    """``pairs_of_batch`` for any number of documents, in batches of about BATCH_TOKENS."""
+    batch = np.cumsum([len(t) for t in texts]) // BATCH_TOKENS
+    starts = np.unique(batch, return_index=True)[1]
+    return pa.concat_tables([pairs_of_batch(first + a, texts[a:b], training[a:b], classes, n_shards)
+                             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(texts)])])
+
+
 def gains(codes: np.ndarray, counts: np.ndarray, within: np.ndarray) -> np.ndarray:
     """log10 of how much likelier each pair's word is after the word before it than in its class at large.
 
@@ -73,8 +104,9 @@ def gains(codes: np.ndarray, counts: np.ndarray, within: np.ndarray) -> np.ndarr
 
 
 def streamed(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Rows with the same ``key``, which stand together."""
-    return groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row[key])
+    """Rows with the same ``key``, which stand together; one row is unpacked at a time."""
+    rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+    return groupby(rows, lambda row: row[key])
 
 
 def pair_scores(rows: DataFrame, within: np.ndarray) -> DataFrame:
@@ -83,21 +115,21 @@ def pair_scores(rows: DataFrame, within: np.ndarray) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, asked in streamed(batches, "shard"):
-            firsts, codes, counts = zip(*((r["first"], np.cumsum(np.frombuffer(r["pairs"], np.int64)),
-                                           np.frombuffer(r["counts"], np.uint32)) for r in asked))
+            firsts, codes, counts = zip(*((r["first"], np.cumsum(unpacked(r["pairs"], np.int64)),
+                                           unpacked(r["counts"], np.uint32)) for r in asked))
             table, place = np.unique(np.concatenate(codes), return_inverse=True)
-            gain = gains(table, np.bincount(place, np.concatenate(counts)), within).astype(np.float32)
+            gain = gains(table, np.bincount(place, np.concatenate(counts)), within)
+            gain = np.round(gain / GAIN_STEP).astype(np.int16)
             ends = np.cumsum([len(c) for c in codes])
             for first, a, b in zip(firsts, np.append(0, ends), ends):
-                yield pa.RecordBatch.from_pydict({"first": [first], "shard": [shard], "pairs": [gain[place[a:b]].tobytes()],
+                yield pa.RecordBatch.from_pydict({"first": [first], "shard": [shard], "pairs": [packed(gain[place[a:b]])],
                                                   "counts": [None]}, PAIR_ROW)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, parts in streamed(batches, "first"):
             places = next(parts)  # PLACES sorts before every shard
-            times = np.frombuffer(places["counts"], np.uint32)
-            doc = np.frombuffer(places["pairs"], f"u{len(places['pairs']) // int(times.sum())}")
-            gain = np.concatenate([np.frombuffer(r["pairs"], np.float32) for r in parts])
+            doc, times = unpacked(places["pairs"], np.uint32), unpacked(places["counts"], np.uint32)
+            gain = np.concatenate([unpacked(r["pairs"], np.int16) for r in parts]) * GAIN_STEP
             sums = np.bincount(doc, np.repeat(gain, times))
             yield pa.RecordBatch.from_pydict({"row": first + np.arange(len(sums)), "pair_score": sums})
 

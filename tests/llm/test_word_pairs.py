@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edupanel.llm.word_pairs import DISCOUNT, PAIR_ROW_TYPE, pair_scores, pairs_of_batch
+from edupanel.llm.word_pairs import DISCOUNT, GAIN_STEP, PAIR_ROW_TYPE, pair_scores, pairs_of_batch
 
 # Word ids below 6; 6 stands for all rare words. Classes: 0, 1, and 2 for the rare ones.
 CLASSES = np.array([0, 0, 0, 1, 1, 1, 2])
@@ -41,7 +41,7 @@ def test_pair_scores_match_plain_version(spark, n_shards, batch_size):
     counts = Counter(p for text, used in zip(TEXTS, TRAINING) if used for p in pairs(text))
     for row, text in enumerate(TEXTS):
         expected = sum(math.log10(plain_probability(b, w, counts) / SHARE[w]) for b, w in pairs(text))
-        assert got.get(row, 0) == pytest.approx(expected, rel=1e-4, abs=1e-5)
+        assert got.get(row, 0) == pytest.approx(expected, abs=GAIN_STEP / 2 * len(text) + 1e-9)
     for before in [None, *range(7)]:  # the probabilities of a class sum to one after any word
         assert sum(plain_probability(before, w, counts) for w in range(3)) == pytest.approx(1)
 
