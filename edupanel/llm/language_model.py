@@ -15,6 +15,7 @@ A unigram baseline with add-half smoothing is computed along the way.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,11 @@ def word_counts(docs: DataFrame, text_column: str, group_column: str) -> DataFra
         .groupBy("word").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).group.alias("group"))
 
 
+def places(buckets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where the weights of these buckets and classes stand in the flattened table, which numpy adds to much faster."""
+    return (buckets * CLASSES + classes).reshape(-1)
+
+
 class ClassModel:
     """The frequent words, their classes, and the weights of the class softmax."""
 
@@ -77,8 +83,7 @@ class ClassModel:
     def tokens(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         words.append(END.encode())
-        rare = len(self.ids)
-        return words, np.fromiter((self.ids.get(w, rare) for w in words), np.int64, len(words))
+        return words, np.fromiter(map(self.ids.get, words, repeat(len(self.ids))), np.int64, len(words))
 
     @staticmethod
     def contexts(ids: np.ndarray) -> np.ndarray:
@@ -88,19 +93,24 @@ class ClassModel:
         return np.stack([last * 0x9E3779B1, (last * 0x85EBCA6B) ^ (skip * 0xC2B2AE35), skip * 0x27D4EB2F + 1]) >> 9 & BUCKETS - 1
 
     def probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        scores = self.weights[contexts[0]] + self.weights[contexts[1]] + self.weights[contexts[2]]
-        np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-        return scores / scores.sum(axis=1, keepdims=True)
+        scores = self.weights.take(contexts[0], axis=0)
+        scores += self.weights.take(contexts[1], axis=0)
+        scores += self.weights.take(contexts[2], axis=0)
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= np.einsum("ij->i", scores)[:, None]
+        return scores
 
     def learn(self, contexts: np.ndarray, classes: np.ndarray, seen: np.ndarray) -> None:
         """One gradient step; a feature moves by the mean gradient of the words it stands before."""
         gradient = self.probabilities(contexts)
         gradient[np.arange(len(classes)), classes] -= 1
+        weights = self.weights.reshape(-1)
         for feature in contexts:
-            order = np.argsort(feature, kind="stable")
-            found, starts, times = np.unique(feature[order], return_index=True, return_counts=True)
-            seen[found] += times
-            self.weights[found] -= RATE * np.add.reduceat(gradient[order], starts, axis=0) / times[:, None]
+            times = np.bincount(feature, minlength=BUCKETS)
+            seen += times
+            share = (RATE / times[feature]).astype(np.float32)
+            np.subtract.at(weights, places(feature[:, None], np.arange(CLASSES)), (gradient * share[:, None]).reshape(-1))
 
 
 def train_round(model: ClassModel, docs: DataFrame, counting: bool) -> np.ndarray:
@@ -130,8 +140,8 @@ def train_round(model: ClassModel, docs: DataFrame, counting: bool) -> np.ndarra
         change = np.zeros((BUCKETS, CLASSES))
         for contexts, classes in examples(batches):
             if counting:
-                np.add.at(change, (contexts, classes[None]), 1)
-                np.add.at(seen, contexts, 1)
+                np.add.at(change.reshape(-1), places(contexts, classes), 1.0)
+                seen += np.bincount(contexts.reshape(-1), minlength=BUCKETS)
             else:
                 model.learn(contexts, classes, seen)
         if not counting:
