@@ -62,8 +62,12 @@ def current_files(lines: DataFrame) -> DataFrame:
 
 
 def current_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the newest snapshot of each query, from one landing per file (repeats still present)."""
-    return lines.join(current_files(lines), ["file_name", "file_id"])
+    """Lines of the newest snapshot of each query, from one landing per file (repeats still present).
+
+    The current files, about one per query, go to every task, so the lines are filtered where they are read and the
+    outdated ones never move.
+    """
+    return lines.join(F.broadcast(current_files(lines)), ["file_name", "file_id"])
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

@@ -180,3 +180,18 @@ def test_single_queries_leave_their_tables_on_disk(spark, small_dir):
     published = jobs.build_and_publish_panel(spark, small_dir)
     assert published.count() == panel_plans.build_panel(spark, small_dir).count()
     assert len(published.inputFiles()) <= 2 * published.select("year").distinct().count()
+
+
+def steps(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_outdated_lines_are_left_out_where_they_are_read(spark):
+    rows = lines(spark, [(1, "a1", 5, "AA", "F011", "T", "1"), (2, "a1", 9, "AA", "F011", "T", "2")])
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as when sizes are unknown
+    try:
+        current = feed.current_snapshot_lines(rows)
+        assert "BroadcastHashJoin" in steps(current) and [r.obs_value for r in current.collect()] == ["2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
