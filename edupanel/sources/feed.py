@@ -7,7 +7,7 @@ ones whole. A file may land twice under new file ids, and lines may repeat insid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.functions.checks import DataCheckError
@@ -55,10 +55,12 @@ def landed_files(lines: DataFrame) -> DataFrame:
 
 
 def current_files(lines: DataFrame) -> DataFrame:
-    """The files of the newest snapshot of each query, with their parts."""
-    files = landed_files(lines)
-    newest = files.groupBy("fingerprint").agg(F.max("stamp").alias("stamp"))
-    return files.join(newest, ["fingerprint", "stamp"], "left_semi")
+    """The files of the newest snapshot of each query, with their parts.
+
+    The newest stamp is found beside the files, in a window over one row per file, so the lines are scanned once.
+    """
+    newest = F.max("stamp").over(Window.partitionBy("fingerprint"))
+    return landed_files(lines).withColumn("newest", newest).where(F.col("stamp") == F.col("newest")).drop("newest")
 
 
 def current_snapshot_lines(lines: DataFrame) -> DataFrame:

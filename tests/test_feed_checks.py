@@ -195,3 +195,11 @@ def test_outdated_lines_are_left_out_where_they_are_read(spark):
         assert "BroadcastHashJoin" in steps(current) and [r.obs_value for r in current.collect()] == ["2"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
+
+def test_newest_files_are_found_without_sorting_lines(spark):
+    rows = lines(spark, [(1, "a1", 5, "AA", "F011", "T", "1"), (3, "a1", 9, "AA", "F011", "T", "2"), (2, "a1", 9, "AA", "F011", "T", "2"),
+                         (4, "b2", 1, "AA", "F011", "T", "3")])
+    newest = feed.current_files(rows)
+    assert "SortAggregate" not in steps(newest)
+    assert sorted((r.fingerprint, r.stamp, r.file_id) for r in newest.collect()) == [("a1", "20240109T0000", 2), ("b2", "20240101T0000", 4)]
