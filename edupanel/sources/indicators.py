@@ -100,7 +100,8 @@ def indicator_values(pages: DataFrame) -> DataFrame:
     are kept. If the current page is quarantined, that indicator yields no rows.
     """
     chosen = newest_pages(pages)
-    current = with_envelope(pages.join(chosen, ["indicator", "page_id"], "left_semi"))
+    # One row per indicator: broadcast, so that the bodies of outdated pages are never shuffled.
+    current = with_envelope(pages.join(F.broadcast(chosen), ["indicator", "page_id"], "left_semi"))
     # The status decides inside the expression: as a filter it would move below the join and
     # decode every page ever landed.
     records = current.select(

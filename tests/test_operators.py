@@ -225,6 +225,20 @@ def test_indicator_pages_quarantine_and_codes(spark):
     assert [r.page_id for r in indicators.quarantined_pages(pages).collect()] == [3]
 
 
+def test_bodies_of_outdated_pages_are_not_shuffled(spark):
+    rec = {"countryiso3code": "AAA", "date": "2020", "value": 10}
+    pages = spark.createDataFrame([_page(1, "POP.TOTL.X", "20240101", 1, [rec]), _page(2, "POP.TOTL.X", "20240201", 1, [rec | {"value": 11}])],
+                                  "page_id bigint, indicator string, file_name string, landed_at timestamp_ntz, body string")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as when sizes are unknown
+    try:
+        values = indicators.indicator_values(pages)
+        assert "SortMergeJoin" not in values._jdf.queryExecution().executedPlan().toString()
+        assert [r.value for r in values.collect()] == [11.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
+
 def test_hdi_columns_and_values(spark):
     wide = spark.createDataFrame([("AAA", "1", "0.5", "..", "", "0.7")],
                                  "iso3 string, hdi_rank_2021 string, hdi_2020 string, hdi_2021 string, hdi_2022 string, "
