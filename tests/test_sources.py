@@ -77,3 +77,17 @@ def test_sdmx_csv_files_with_different_column_orders(spark, tmp_path):
     assert [(r.geo, r.time_period, r.obs_value, r.isced11, r.iscedf13, r.sex, r.obs_flag, r.dataflow) for r in rows] == [
         ("AA", "2020", "5", "ED6", "F011", "T", None, "FEED:GRAD_FIELD(1.0)"),
         ("BB", "2021", "7", "ED7", "F021", "F", "p", "FEED:GRAD_FIELD(1.0)")]
+
+
+def test_current_lines_of_sdmx_csv_files(spark, tmp_path):
+    # Made-up extracts: the older one is outdated, and a later one holds no line.
+    header = "DATAFLOW,freq,unit,isced11,iscedf13,sex,geo,TIME_PERIOD,OBS_VALUE,OBS_FLAG\n"
+    for day, text in (("01", "F,A,NR,ED6,F011,T,AA,2020,5,\n"), ("02", 'F,A,NR,ED6,F011,T,AA,2020,"6",p\n\n'), ("03", "")):
+        (tmp_path / f"grad_field__aaaaaaaaaa__202401{day}T1000.csv").write_text(header + text)
+    current = feed.read_sdmx_csv(spark, str(tmp_path), current_only=True)
+    expected = feed.current_snapshot_lines(feed.read_sdmx_csv(spark, str(tmp_path)))
+    assert [r.obs_value for r in current.collect()] == ["6"]
+    assert current.select(sorted(current.columns)).collect() == expected.select(sorted(expected.columns)).collect()
+    (tmp_path / "grad_field__aaaaaaaaaa__20230101T1000.csv").write_text("F,A,NR,ED6,F011,T,AA,2020,5,\n")
+    with pytest.raises(Exception, match="no SDMX-CSV header"):
+        feed.read_sdmx_csv(spark, str(tmp_path), current_only=True).collect()
