@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zipfile
 
 import pytest
 
 from edupanel.functions.checks import DataCheckError
 from edupanel.plans import register
-from edupanel.sources.workbooks import read_workbooks
+from edupanel.sources.workbooks import read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -54,3 +55,17 @@ def test_missing_columns_are_named(spark, tmp_path):
     workbook(tmp_path / "bad.xlsx", row(*HEADER[:-1]))
     with pytest.raises(DataCheckError, match="bad.xlsx.*VALOR"):
         register.register_workbook_intake(spark, str(tmp_path))
+
+
+def test_rows_that_were_read_are_not_held(tmp_path):
+    inline = '<row><c t="inlineStr"><is><r><t>a</t></r><rPh><t>aid</t></rPh><r><t>b</t></r></is></c></row>'
+    workbook(tmp_path / "long.xlsx", inline + 50_000 * row(1, 2))
+    content = (tmp_path / "long.xlsx").read_bytes()
+    tracemalloc.start()
+    try:
+        rows = sheet_rows(content)
+        assert next(rows) == {0: "ab"}
+        assert sum(cells == {0: "1", 1: "2"} for cells in rows) == 50_000
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
