feed_revisions: shuffle the feed lines once instead of twice

Symptom: feed_revisions shuffled every landed line twice, 777 MB for 52 MB of Parquet.
Evidence: The lines were joined with the list of landed files before they were grouped by cell. The join moved all 17 M lines by file, and the comparison moved them again by cell; removing repeats then built hash tables over all lines of a task.
Fix: Lines go straight to their cell and are compared there in one sort. Which landings count, and which snapshots follow each other, is looked up afterwards in the sums per pair of landings, so nothing has to be broadcast to the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1608 -> 1278 s, shuffle 7.96 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1846 -> 537 MB; at 6 GB of input CPU 9879 -> 7435 s, shuffle 47.94 -> 22.83 GB, spill 67.35 -> 13.41 GB, read 3.35 -> 3.35 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 3192 -> 975 MB; with hot keys, at 1 GB of input CPU 1510 -> 1228 s, shuffle 7.96 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1846 -> 537 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edupanel.functions.expr import broad_of, is_narrow, plain_number, safe_div
 from edupanel.operators.panel import feed_scope, reported_cells
-from edupanel.sources.feed import CELL_COLUMNS, with_file_parts
+from edupanel.sources.feed import CELL_COLUMNS, landed_files, with_file_parts
 
 BROAD_OR_NARROW_CODE = r"\AF[0-9]{2,3}\z"
 
@@ -43,36 +43,41 @@ def field_reconciliation(snapshot_lines: DataFrame, geo_codes: DataFrame) -> Dat
 def revisions(lines: DataFrame) -> DataFrame:
     """What each snapshot of a feed query changed against the query's snapshot before it.
 
-    Every landed snapshot counts. Of a file name that landed more than once the smallest file
-    id is read. All lines of one cell meet in one partition, ordered by snapshot, where each is
-    compared with its neighbours; a cell has at most one line per snapshot, so no group grows
-    with the size of a snapshot.
+    Every landed snapshot counts. Of a file name, which stands for one query and stamp, that landed more
+    than once the smallest file id is read. All lines of one cell meet in one partition, ordered by snapshot,
+    where each is compared with the snapshot before it that has the cell; no group grows with the size of a
+    snapshot. Which landings count, and which snapshots follow each other, is looked up in the sums of each
+    pair of landings, so the lines themselves are shuffled once and joined with nothing.
     """
-    files = with_file_parts(lines.groupBy("file_name").agg(F.min("file_id").alias("file_id")))
     by_time = Window.partitionBy("fingerprint").orderBy("snapshot_at")
-    numbered = files.select(
-        "file_name", "file_id", "fingerprint", "snapshot_at", F.dense_rank().over(by_time).alias("number"),
-        F.max("snapshot_at").over(Window.partitionBy("fingerprint")).alias("last_at"),
-    )
-    cell = ["fingerprint", *CELL_COLUMNS]
-    values = lines.select("file_name", "file_id", *CELL_COLUMNS, plain_number("obs_value").alias("graduates")) \
-        .join(numbered, ["file_name", "file_id"]).repartition(*cell).dropDuplicates([*cell, "number"])
+    snapshots = landed_files(lines).groupBy("fingerprint", "stamp", "snapshot_at").agg(
+        F.collect_set("file_id").alias("landings")
+    ).withColumn("previous", F.lag(F.struct("stamp", "landings")).over(by_time))
 
-    in_order = Window.partitionBy(*cell).orderBy("number")
-    before = F.lag(F.struct("number", "graduates")).over(in_order)
-    compared = values.withColumns({"before": before, "next": F.lead("number").over(in_order)}).select(
-        "fingerprint", "snapshot_at", "graduates", F.col("before.graduates").alias("old"),
-        F.col("before.number").eqNullSafe(F.col("number") - 1).alias("known"),
-        ((F.col("snapshot_at") < F.col("last_at")) & ~F.col("next").eqNullSafe(F.col("number") + 1)).alias("gone_next"),
-    )
-    per_snapshot = compared.groupBy("fingerprint", "snapshot_at").agg(
+    in_order = Window.partitionBy("fingerprint", *CELL_COLUMNS).orderBy("stamp", "file_id")
+    values = with_file_parts(lines.dropna(subset=["file_name", "file_id"])).select(
+        "fingerprint", *CELL_COLUMNS, "stamp", "file_id", plain_number("obs_value").alias("graduates"))
+    # One line per cell and snapshot: repeats and later landings of the same file follow the first.
+    first = values.withColumn("above", F.lag("stamp").over(in_order)).where(~F.col("stamp").eqNullSafe(F.col("above")))
+    compared = first.withColumn("old", F.lag(F.struct("stamp", "file_id", "graduates")).over(in_order))
+    per_pair = compared.groupBy(
+        "fingerprint", "stamp", "file_id", F.col("old.stamp").alias("old_stamp"), F.col("old.file_id").alias("old_file_id")
+    ).agg(
         F.count("*").alias("cells"),
-        F.count_if(~F.col("known")).alias("added"),
-        F.count_if(F.col("known") & ~F.col("graduates").eqNullSafe(F.col("old"))).alias("revised"),
-        F.max(F.when(F.col("known"), F.abs(F.col("graduates") - F.col("old")))).alias("largest_change"),
-        F.count_if("gone_next").alias("gone_next"),
+        F.count_if(~F.col("graduates").eqNullSafe(F.col("old.graduates"))).alias("differing"),
+        F.max(F.abs(F.col("graduates") - F.col("old.graduates"))).alias("change"),
+    )
+
+    known = (F.col("old_stamp") == F.col("previous.stamp")) & F.array_contains("previous.landings", F.col("old_file_id"))
+    counted = per_pair.join(snapshots, ["fingerprint", "stamp"]).where(F.array_contains("landings", F.col("file_id")))
+    per_snapshot = counted.withColumn("known", known).groupBy("fingerprint", "snapshot_at").agg(
+        F.sum("cells").alias("cells"),
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("cells"))).alias("added"),
+        F.sum(F.when(F.col("known"), F.col("differing")).otherwise(0)).alias("revised"),
+        F.max(F.when(F.col("known"), F.col("change"))).alias("largest_change"),
     )
+    cells_before = F.lag("cells", 1, 0).over(by_time)
     return per_snapshot.select(
         "fingerprint", "snapshot_at", F.lag("snapshot_at").over(by_time).alias("previous_at"), "cells", "added",
-        F.lag("gone_next", 1, 0).over(by_time).alias("dropped"), "revised", "largest_change",
+        (cells_before + F.col("added") - F.col("cells")).alias("dropped"), "revised", "largest_change",
     )

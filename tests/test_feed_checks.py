@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import datetime
 
@@ -63,6 +64,27 @@ def test_revisions_between_snapshots(spark):
                    ("b2", 5, None, 1, 1, 0, 0, None)]
 
 
+def test_revisions_shuffle_lines_once_and_ignore_later_landings(spark):
+    rows = lines(spark, [
+        (1, "a1", 5, "AA", "F011", "T", "1"), (1, "a1", 5, None, "F021", "T", None),
+        (2, "a1", 6, "AA", "F031", "T", "7"), (3, "a1", 6, "AA", "F011", "T", "9"),  # the second landing adds a cell
+        (1, "a1", 7, "AA", "F011", "T", "4"), (1, "a1", 7, None, "F021", "T", None),  # a file id used again
+        (4, "a1", 8, "AA", "F011", "T", "4"), (4, "a1", 8, "AA", "F011", "T", "4"), (4, "a1", 8, None, "F021", "T", "2"),
+    ])
+    unnamed = rows.limit(1).withColumn("file_name", F.lit(None).cast("string"))
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as when there are very many files
+    try:
+        found = feed_checks.revisions(rows.unionByName(unnamed))
+        assert not re.search(r"hashpartitioning\(file_name#\d+, file_id", steps(found))
+        got = [tuple(r)[3:] for r in found.orderBy("snapshot_at").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    # cells, added, dropped, revised, largest change
+    assert got == [(2, 2, 0, 0, None), (1, 1, 2, 0, None), (2, 2, 1, 0, None), (2, 0, 0, 1, 0.0)]
+    assert feed_checks.revisions(rows.limit(0)).count() == 0
+
+
 def test_newer_query_wins_a_shared_cell_and_negatives_are_clamped(spark):
     rows = lines(spark, [(1, "a1", 7, "AA", "F011", "T", "-3"), (2, "b2", 5, "AA", "F011", "T", "90"),
                          (2, "b2", 5, "BB", "F011", "T", "4")])
