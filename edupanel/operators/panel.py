@@ -39,11 +39,15 @@ def reported_cells(scope: DataFrame, code_pattern: str = NARROW_CODE) -> DataFra
     Keeps lines that have a value and a code of the given pattern. Repeated lines collapse, and of
     several current queries reporting the same cell the newest snapshot wins, at equal stamps the larger
     value. Both steps hash the full cell key, so a hot geography does not skew them.
+
+    Cells without a value are dropped after the first step: as a condition on the lines it would be tested
+    where they are read, on every outdated line too.
     """
-    kept = scope.where(F.col("graduates").isNotNull() & F.coalesce(F.col("iscedf13").rlike(code_pattern), F.lit(False)))
+    kept = scope.where(F.coalesce(F.col("iscedf13").rlike(code_pattern), F.lit(False)))
     cell = ["iso3", "year", "isced_level", "code", "sex"]
     named = kept.withColumnsRenamed({"isced11": "isced_level", "iscedf13": "code"})
-    return named.groupBy(*cell, "snapshot_at").agg(F.max("graduates").alias("graduates")) \
+    per_snapshot = named.groupBy(*cell, "snapshot_at").agg(F.max("graduates").alias("graduates"))
+    return per_snapshot.where(F.col("graduates").isNotNull()) \
         .groupBy(*cell).agg(F.max_by("graduates", "snapshot_at").alias("reported"))
 
 

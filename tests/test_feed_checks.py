@@ -93,6 +93,15 @@ def test_newer_query_wins_a_shared_cell_and_negatives_are_clamped(spark):
     assert [(r.iso3, r.reported) for r in panel.negative_cells(cells).collect()] == [("AAA", -3.0)]
 
 
+def test_values_are_read_in_current_lines_only(spark):
+    rows = lines(spark, [(1, "a1", 5, "AA", "F011", "T", "7"), (2, "a1", 6, "AA", "F011", "T", "8"), (2, "a1", 6, "AA", "F011", "T", "8"),
+                         (3, "b2", 7, "AA", "F011", "T", ":"),  # newer, but without a value
+                         (3, "b2", 7, "BB", "F011", "T", None), (3, "b2", 7, "BB", "F02", "T", "5"), (3, "b2", 7, None, "F011", "T", "5")])
+    cells = panel.feed_cells(feed.current_snapshot_lines(rows), codes(spark))
+    assert not [step for step in steps(cells).splitlines() if "Filter" in step and "obs_value" in step]
+    assert [(r.iso3, r.iscedf_narrow, r.reported) for r in cells.collect()] == [("AAA", "F011", 8.0)]
+
+
 def test_every_unmapped_geography_is_reported(spark):
     letters = "ABCDEFGHIJKLMNOP"
     rows = lines(spark, [(1, "a1", 5, a + b, "F011", "T", "1") for a in letters for b in letters])
