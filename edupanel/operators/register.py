@@ -75,6 +75,18 @@ def mapped_disciplines(rows: DataFrame, include_especialidad: bool = True) -> Da
     ).select(F.col("discip_especif").alias("spu_disciplina"))
 
 
+def condensed(rows: DataFrame) -> DataFrame:
+    """Far fewer rows with the same branches, mapped disciplines and graduates by level, for several uses of one scan.
+
+    Graduates that the level map counts are added up per branch, discipline, year and (level, offer) pair. Of all
+    other rows only the branch is left.
+    """
+    counts = (F.col("tipo_alumno") == F.lit(GRADUATES)) & mapped_pair()
+    kept = ["tipo_alumno", "nivel_academ", "of_academ", "discip_especif", "anio"]
+    return rows.groupBy("discip_ocde", *[F.when(counts, F.col(c)).alias(c) for c in kept]).agg(
+        F.sum(F.when(counts, F.col("valor"))).alias("valor"))
+
+
 def exclusions(rows: DataFrame) -> DataFrame:
     """Graduates that the level map drops, per distinct non-null (level, offer) pair."""
     return (

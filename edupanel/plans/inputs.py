@@ -68,6 +68,12 @@ def branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_rows(spark, tables_dir).select(F.col("discip_ocde").alias("branch"))
 
 
+def condensed_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register's branches and its graduates that count in a level, added up, written once per application."""
+    return written_once(spark, "condensed_register", tables_dir, ["register_rows"],
+                        lambda: register.condensed(register_rows(spark, tables_dir)), scratch=True)
+
+
 def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence: str | None = None,
                           include_especialidad: bool = True) -> DataFrame:
     """Register graduates by year, level and narrow field, planned from the raw register if it has
@@ -81,7 +87,7 @@ def register_fields_frame(spark: SparkSession, tables_dir: str, min_confidence:
         counted = found.withColumn("graduates", F.coalesce("graduates", F.lit(0)))
         return crosswalk.apply(counted, mapping, min_confidence=min_confidence,
                                branches=mapping.select(F.col("spu_rama").alias("branch")))
-    rows = register_rows(spark, tables_dir)
+    rows = condensed_register(spark, tables_dir)
     return crosswalk.apply(register.by_level(rows, include_especialidad), mapping, min_confidence=min_confidence,
                            branches=rows.select(F.col("discip_ocde").alias("branch")),
                            disciplines=register.mapped_disciplines(rows))

@@ -54,6 +54,26 @@ def test_level_map_merges_files_and_lists_what_it_leaves_out(spark):
     assert [(r.nivel_academ, r.graduates) for r in register.exclusions(rows).collect()] == [("Pregrado", 4)]
 
 
+def test_condensed_register_counts_like_the_full_one(spark):
+    # Made-up counts, with nulls, repeats, spelling variants, and a branch that only students have.
+    master = {"nivel": "Posgrado", "oferta": "Maestría"}
+    rows = reg(spark, [
+        {**master, "valor": 5}, {**master, "valor": 5}, {**master, "valor": None}, {**master, "disc": None, "valor": 2},
+        {**master, "rama": None, "valor": 1}, {**master, "disc": "E", "valor": None}, {**master, "anio": None, "valor": 4},
+        {"nivel": "Posgrado", "oferta": "Especialidad", "disc": "S", "valor": 8}, {"nivel": "Grado", "oferta": "Otros", "valor": 3},
+        {"nivel": "GRADO", "oferta": "Otros", "disc": "X", "valor": 9}, {"nivel": None, "oferta": None, "disc": "X", "valor": 9},
+        {"nivel": "Grado", "oferta": "Otros", "disc": "X", "tipo": "ESTUDIANTES", "rama": "Q", "valor": 9},
+        {"nivel": "Grado", "oferta": "Otros", "disc": "X", "tipo": None, "valor": 9},
+    ])
+    few = register.condensed(rows)
+    found = lambda df: sorted(map(str, df.collect()))
+    for specialised in (True, False):
+        assert found(register.by_level(few, specialised)) == found(register.by_level(rows, specialised))
+        assert found(register.mapped_disciplines(few, specialised).distinct()) == found(register.mapped_disciplines(rows, specialised).distinct())
+    assert found(few.select("discip_ocde").distinct()) == found(rows.select("discip_ocde").distinct())
+    assert few.count() < rows.count() and register.condensed(rows.limit(0)).count() == 0
+
+
 def test_flow_selection_keeps_null_and_variant_levels(spark):
     rows = reg(spark, [{"nivel": None, "valor": 1}, {"nivel": "PREGRADO", "valor": 2}, {"nivel": "Pregrado", "valor": 3}])
     assert sorted(r.valor for r in register.select_kind(rows).collect()) == [1, 2]

@@ -53,3 +53,9 @@ def test_shared_panel_equals_fresh_build(spark, small_dir):
     fresh = inputs.build_panel_frame(spark, small_dir)
     assert shared.columns == fresh.columns
     assert sorted(shared.collect()) == sorted(fresh.collect())
+
+
+def test_second_panel_does_not_read_the_register_again(spark, small_dir):
+    inputs.register_fields(spark, small_dir)
+    strict = inputs.register_fields_frame(spark, small_dir, include_especialidad=False)
+    assert strict.count() > 0 and not [f for f in strict.inputFiles() if "register_rows" in f]
